@@ -208,9 +208,11 @@ def check_unique_email(db: Tables) -> DataFrame:
 # ---------------------------------------------------------------- references
 
 
-def _fk_parts(db: Tables, skip: tuple[tuple[str, str], ...] = ()) -> list[DataFrame]:
+def _fk_parts(
+    db: Tables, skip: tuple[tuple[str, str], ...] = (), tables: tuple[str, ...] = COURSE_TABLES
+) -> list[DataFrame]:
     parts = []
-    for table in COURSE_TABLES:
+    for table in tables:
         for column, parent in TABLES[table].parents:
             if (table, column) in skip:
                 continue
@@ -433,3 +435,21 @@ CHECK_WATCH_TIME_SQL = _sql_union(_SQL_WATCH)
 VALIDATE_ALL_SQL = _sql_union(
     [s for f in ROW_FAMILIES for s in _sql_family(f)] + _sql_keys() + _sql_emails() + _sql_fks() + _SQL_REVIEW + _SQL_WATCH
 )
+
+
+# ---------------------------------------------------------------- checks of one changed table
+
+
+def table_violations(df: DataFrame, table: str, as_of: dt.date | str = "2024-08-31") -> DataFrame:
+    """Every single-table rule of ``table`` applied to ``df``: row rules, repeated ids,
+    unique keys and e-mail uniqueness.  Used to re-check a table version before it is written."""
+    spec = TABLES[table]
+    parts = [_scan(df, table, row_rules(spec, ROW_FAMILIES, as_date(as_of))), _repeated_ids(df, table)]
+    parts += [_shared_key(df, table, [F.col(k) for k in key], "+".join(key) + ":unico") for key in spec.unique_keys]
+    parts += [_shared_key(df, table, [F.lower(F.col(k))], f"{k}:unico") for k in spec.emails]
+    return _distinct(parts)
+
+
+def reference_violations(df: DataFrame, table: str, db: Tables) -> DataFrame:
+    """Foreign-key violations of ``df`` (a version of ``table``) against the parents in ``db``."""
+    return _distinct(_fk_parts(db.replace(**{table: df}), tables=(table,)))
