@@ -87,15 +87,19 @@ def as_date(value: dt.date | str) -> dt.date:
     return dt.date.fromisoformat(value) if isinstance(value, str) else value
 
 
-def distinct_ids(df: DataFrame, key: str = "id") -> DataFrame:
-    """One row per id.
+def distinct_ids(df: DataFrame, *columns: str, key: str = "id") -> DataFrame:
+    """One row per id, keeping ``key`` and the given columns (all when none given).
 
     Tables that may hold identical copies of a row (enrollments, progress,
     the change feed) are reduced to one copy before anything is counted or
-    summed.  Spark plans this as a partial aggregation, so copies collapse
-    map-side before the shuffle on ``id``, which is evenly spread.
+    summed.  Because copies are identical, a DISTINCT over the id and the
+    columns a report needs is exact; it plans as a hash aggregation with no
+    buffers, so copies collapse map-side before the shuffle, and only the
+    needed columns are read.
     """
-    return df.dropDuplicates([key])
+    if not columns:
+        return df.distinct()
+    return df.select(key, *[c for c in columns if c != key]).distinct()
 
 
 def draw(seed: int, field: str, key: Column, low: int, high: int) -> Column:

@@ -54,9 +54,9 @@ def lesson_watch_quantiles(db: Tables, accuracy: int = 10_000) -> DataFrame:
     Over the distinct progress ids of each course's enrollments (any
     lesson).  The rank error is at most n / accuracy; n is exact.
     """
-    owners = facts.enrollments(db).select(F.col("id").alias("matricula_id"), "curso_id")
+    owners = facts.enrollments(db, "curso_id").select(F.col("id").alias("matricula_id"), "curso_id")
     return (
-        facts.progress(db)
+        facts.progress(db, "matricula_id", "tempo_assistido_minutos")
         .select("matricula_id", "tempo_assistido_minutos")
         .join(owners, "matricula_id")
         .groupBy("curso_id")

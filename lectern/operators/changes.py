@@ -103,7 +103,7 @@ def late_changes(mudancas: DataFrame) -> DataFrame:
     events is before c's own arrival.  The window is over one enrollment's
     distinct changes, after copies have been collapsed.
     """
-    changes = distinct_ids(mudancas).select("id", "matricula_id", "alterado_em", "recebido_em")
+    changes = distinct_ids(mudancas, "matricula_id", "alterado_em", "recebido_em")
     later = (
         Window.partitionBy("matricula_id")
         .orderBy(F.unix_micros("alterado_em"))
@@ -131,7 +131,7 @@ def status_transitions(matriculas: DataFrame, mudancas: DataFrame) -> DataFrame:
     the pair (previous status, its status); the first change pairs with the
     enrollment's status in the base table (NULL when it is not there).
     """
-    changes = distinct_ids(mudancas).select("id", "matricula_id", "alterado_em", "status")
+    changes = distinct_ids(mudancas, "matricula_id", "alterado_em", "status")
     order = Window.partitionBy("matricula_id").orderBy("alterado_em", "id")
     ordered = changes.select(
         "matricula_id",
@@ -139,7 +139,7 @@ def status_transitions(matriculas: DataFrame, mudancas: DataFrame) -> DataFrame:
         F.lag("status").over(order).alias("_anterior"),
         (F.row_number().over(order) == 1).alias("_primeira"),
     )
-    base = distinct_ids(matriculas).select(F.col("id").alias("matricula_id"), F.col("status").alias("_base"))
+    base = distinct_ids(matriculas, "status").select(F.col("id").alias("matricula_id"), F.col("status").alias("_base"))
     firsts = ordered.where("_primeira").join(base, "matricula_id", "left").select(
         F.col("_base").alias("de"), "para"
     )

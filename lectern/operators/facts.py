@@ -18,14 +18,14 @@ from lectern.functions.exprs import distinct_ids, is_revenue
 from lectern.sources.tables import Tables
 
 
-def enrollments(db: Tables) -> DataFrame:
-    """Enrollments with identical copies collapsed to one row per id."""
-    return distinct_ids(db.matriculas)
+def enrollments(db: Tables, *columns: str) -> DataFrame:
+    """Enrollments with identical copies collapsed to one row per id (id plus ``columns``)."""
+    return distinct_ids(db.matriculas, *columns)
 
 
-def progress(db: Tables) -> DataFrame:
-    """Lesson progress with identical copies collapsed to one row per id."""
-    return distinct_ids(db.progresso_aulas)
+def progress(db: Tables, *columns: str) -> DataFrame:
+    """Lesson progress with identical copies collapsed to one row per id (id plus ``columns``)."""
+    return distinct_ids(db.progresso_aulas, *columns)
 
 
 def lesson_course(db: Tables) -> DataFrame:
@@ -57,7 +57,7 @@ def enrollment_stats_per_course(db: Tables) -> DataFrame:
     (NULL when none).
     """
     return (
-        enrollments(db)
+        enrollments(db, "curso_id", "aluno_id", "status", "valor_pago")
         .groupBy("curso_id")
         .agg(
             F.count("*").alias("matriculas"),
@@ -83,7 +83,7 @@ def completed_per_course(db: Tables) -> DataFrame:
     enrollments is enrollment-sized instead of progress-sized.
     """
     per_enrollment = completed_per_enrollment(db)
-    owners = enrollments(db).select(F.col("id").alias("matricula_id"), "curso_id")
+    owners = enrollments(db, "curso_id").select(F.col("id").alias("matricula_id"), "curso_id")
     return (
         per_enrollment.join(owners, "matricula_id")
         .groupBy("curso_id")

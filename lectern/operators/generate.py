@@ -18,7 +18,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lectern.functions.exprs import as_date, draw, draw_unit, utc_midnight
+from lectern.functions.exprs import as_date, distinct_ids, draw, draw_unit, utc_midnight
 from lectern.model import NIVEIS, TIPOS_AULA
 from lectern.operators.maintain import assign_ids
 
@@ -254,7 +254,7 @@ def gen_progress(matriculas: DataFrame, modulos: DataFrame, aulas: DataFrame, se
         modulos.select(F.col("id").alias("modulo_id"), "curso_id"), "modulo_id"
     )
     sizes = lessons.groupBy("curso_id").agg(F.count("*").alias("_l"))
-    enrolled = matriculas.dropDuplicates(["id"]).select(
+    enrolled = distinct_ids(matriculas, "curso_id", "status", "data_matricula").select(
         F.col("id").alias("matricula_id"), "curso_id", "status", "data_matricula"
     ).join(sizes, "curso_id")
     m = F.col("matricula_id")
@@ -301,7 +301,8 @@ def gen_reviews(
     """
     completed = (
         matriculas.where(F.col("status") == "concluida")
-        .dropDuplicates(["id"])
+        .select("id", "curso_id", "data_conclusao")
+        .distinct()
         .select(F.col("id").alias("matricula_id"), "curso_id", "data_conclusao")
         .join(existing.select("matricula_id"), "matricula_id", "left_anti")
     )

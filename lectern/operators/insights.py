@@ -43,7 +43,7 @@ def student_transcript(db: Tables) -> DataFrame:
         F.max_by("nota", "id").alias("nota")
     )
     return (
-        facts.enrollments(db)
+        facts.enrollments(db, "aluno_id", "curso_id", "status", "data_matricula", "data_conclusao")
         .select(
             F.col("id").alias("matricula_id"), "aluno_id", "curso_id", "status", "data_matricula", "data_conclusao"
         )
@@ -78,7 +78,7 @@ LEFT JOIN rv ON rv.matricula_id = m.id
 def student_summary(db: Tables) -> DataFrame:
     """Per student: enrollments, completions, cancellations, amount paid, latest enrollment."""
     per_student = (
-        facts.enrollments(db)
+        facts.enrollments(db, "aluno_id", "status", "valor_pago", "data_matricula")
         .groupBy(F.col("aluno_id").alias("id"))
         .agg(
             F.count("*").alias("matriculas"),
@@ -112,11 +112,12 @@ FROM alunos a LEFT JOIN s ON s.aluno_id = a.id
 
 def cross_course_progress(db: Tables) -> DataFrame:
     """Progress rows on a lesson of another course than the enrollment's."""
-    owners = facts.enrollments(db).select(F.col("id").alias("matricula_id"), F.col("curso_id").alias("curso_matricula"))
+    owners = facts.enrollments(db, "curso_id").select(
+        F.col("id").alias("matricula_id"), F.col("curso_id").alias("curso_matricula")
+    )
     lesson_course = facts.lesson_course(db).withColumnRenamed("curso_id", "curso_aula")
     return (
-        facts.progress(db)
-        .select("id", "matricula_id", "aula_id")
+        facts.progress(db, "matricula_id", "aula_id")
         .join(lesson_course, "aula_id")
         .join(owners, "matricula_id")
         .where(F.col("curso_matricula") != F.col("curso_aula"))
@@ -137,7 +138,7 @@ WHERE m.curso_id <> mo.curso_id
 def completion_over_full(db: Tables) -> DataFrame:
     """Enrollments with more completed lessons than their course has (equality excluded)."""
     return (
-        facts.enrollments(db)
+        facts.enrollments(db, "curso_id")
         .select(F.col("id").alias("matricula_id"), "curso_id")
         .join(facts.lessons_per_course(db), "curso_id")
         .join(facts.completed_per_enrollment(db), "matricula_id")
@@ -164,7 +165,7 @@ def lesson_completion_counts(db: Tables) -> DataFrame:
     the shuffle.
     """
     per_lesson = (
-        facts.progress(db)
+        facts.progress(db, "aula_id", "concluida", "tempo_assistido_minutos")
         .groupBy("aula_id")
         .agg(
             F.count("*").alias("registros"),
@@ -224,7 +225,7 @@ FROM cursos c LEFT JOIN mo ON mo.curso_id = c.id LEFT JOIN a ON a.curso_id = c.i
 def monthly_revenue(db: Tables) -> DataFrame:
     """Revenue and qualifying enrollments per enrollment month, any year."""
     return (
-        facts.enrollments(db)
+        facts.enrollments(db, "status", "valor_pago", "data_matricula")
         .where(is_revenue())
         .groupBy(month_text("data_matricula").alias("mes"))
         .agg(F.sum("valor_pago").cast("decimal(20,2)").alias("receita"), F.count("*").alias("matriculas"))
@@ -244,7 +245,7 @@ GROUP BY mes
 def revenue_by_category_month(db: Tables) -> DataFrame:
     """Revenue per category name and enrollment month, over the whole history."""
     per_course_month = (
-        facts.enrollments(db)
+        facts.enrollments(db, "curso_id", "status", "valor_pago", "data_matricula")
         .where(is_revenue())
         .groupBy("curso_id", month_text("data_matricula").alias("mes"))
         .agg(F.sum("valor_pago").alias("faturamento"))
@@ -401,7 +402,7 @@ def status_date_mismatch(db: Tables) -> DataFrame:
         .when(is_not("status", "concluida") & F.col("data_conclusao").isNotNull(), F.lit("data_sem_conclusao"))
     )
     return (
-        facts.enrollments(db)
+        facts.enrollments(db, "status", "data_conclusao")
         .select("id", "status", "data_conclusao", problem.alias("problema"))
         .where(F.col("problema").isNotNull())
     )
@@ -425,8 +426,7 @@ def payment_anomalies(db: Tables) -> DataFrame:
         )
     )
     return (
-        facts.enrollments(db)
-        .select("id", "curso_id", "valor_pago")
+        facts.enrollments(db, "curso_id", "valor_pago")
         .join(db.cursos.select(F.col("id").alias("curso_id"), "preco"), "curso_id")
         .select("id", "curso_id", "preco", "valor_pago", F.explode(problems).alias("problema"))
     )
@@ -484,7 +484,7 @@ FUTURE_DATED_ROWS_SQL = "SELECT DISTINCT * FROM (\n" + "\nUNION ALL\n".join(
 
 def reviews_without_completion(db: Tables) -> DataFrame:
     """Reviews whose enrollment exists but is not exactly 'concluida'."""
-    owners = facts.enrollments(db).select(F.col("id").alias("matricula_id"), "status")
+    owners = facts.enrollments(db, "status").select(F.col("id").alias("matricula_id"), "status")
     return (
         db.avaliacoes.select("id", "matricula_id")
         .join(owners, "matricula_id")

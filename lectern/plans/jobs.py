@@ -91,13 +91,14 @@ def quarantine_invalid_rows(
         .groupBy("tabela", "id")
         .agg(F.sort_array(F.collect_set("regra")).alias("regras"))
     )
+    quarantined = _counts_by_table(labels)
     rows = []
     for t in COURSE_TABLES:
         bad = labels.where(F.col("tabela") == t).select("id", "regras")
-        clean = db[t].where(F.col("id").isNotNull()).join(bad, "id", "left_anti").dropDuplicates(["id"])
+        clean = db[t].where(F.col("id").isNotNull()).join(bad, "id", "left_anti").distinct()
         valid = write_counted(clean, f"{folder}/validas", t)
-        quarantined = write_counted(db[t].join(bad, "id").dropDuplicates(["id"]), f"{folder}/quarentena", t)
-        rows.append((t, valid, quarantined))
+        write_table(db[t].join(bad, "id").distinct(), f"{folder}/quarentena", t)
+        rows.append((t, valid, quarantined.get(t, 0)))
     return _summary(spark, rows, "tabela string, validas bigint, quarentena bigint", folder, "resumo")
 
 

@@ -114,7 +114,7 @@ def progress_completion_result(spark: SparkSession, db: Tables, out: str) -> Dat
     """Per enrollment whose course has lessons: completed, lessons and percentage."""
     running = latest_by_batch(read_log(spark, out, "matricula_id bigint, concluidas bigint"), ["matricula_id"])
     return (
-        facts.enrollments(db)
+        facts.enrollments(db, "curso_id")
         .select(F.col("id").alias("matricula_id"), "curso_id")
         .join(facts.lessons_per_course(db), "curso_id")
         .join(running, "matricula_id", "left")
