@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from lectern.functions.exprs import utc_instant
 from lectern.model import TABLES
+from lectern.session import shared_root
 from lectern.sources.tables import Tables
 
 # Columns the platform fills when an insert omits them.  "now" is the
@@ -88,14 +89,21 @@ def assign_ids(
     reproducible.  Rows are range-partitioned and sorted on the order, each
     row's position inside its partition comes from its partition-local row
     counter, and each partition's offset is the running total of the
-    partition sizes.  The offsets table has one row per partition, a size
-    bounded by the partition count and not by the data, so it is broadcast.
+    partition sizes.  The tagged rows are checkpointed to the shared
+    checkpoint folder first, so the sizes and the rows are read from the
+    same frozen partitions (a re-planned or re-sampled shuffle could
+    otherwise split them differently).  The offsets table has one row per
+    partition, a size bounded by the partition count and not by the data,
+    so it is broadcast.
     """
+    shared_root(rows.sparkSession)
     keys = [F.col(c) if isinstance(c, str) else c for c in order_by]
     ranged = rows.repartitionByRange(*keys).sortWithinPartitions(*keys)
     part = F.spark_partition_id().cast("long")
-    tagged = ranged.withColumn("_parte", part).withColumn(
-        "_pos", F.monotonically_increasing_id() - F.shiftleft(part, 33)
+    tagged = (
+        ranged.withColumn("_parte", part)
+        .withColumn("_pos", F.monotonically_increasing_id() - F.shiftleft(part, 33))
+        .checkpoint(eager=True)
     )
     sizes = tagged.groupBy("_parte").agg(F.count("*").alias("_n"))
     before = Window.orderBy("_parte").rowsBetween(Window.unboundedPreceding, -1)
