@@ -452,4 +452,7 @@ def table_violations(df: DataFrame, table: str, as_of: dt.date | str = "2024-08-
 
 def reference_violations(df: DataFrame, table: str, db: Tables) -> DataFrame:
     """Foreign-key violations of ``df`` (a version of ``table``) against the parents in ``db``."""
-    return _distinct(_fk_parts(db.replace(**{table: df}), tables=(table,)))
+    parts = _fk_parts(db.replace(**{table: df}), tables=(table,))
+    if not parts:
+        return df.sparkSession.createDataFrame([], "tabela string, id bigint, regra string")
+    return _distinct(parts)

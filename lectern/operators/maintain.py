@@ -53,6 +53,14 @@ CASCADE: dict[str, list[tuple[str, str]]] = {
 }
 
 
+class BatchRejected(Exception):
+    """A checked change broke table rules and was not applied; ``violations`` lists them."""
+
+    def __init__(self, violations: DataFrame) -> None:
+        super().__init__("the change breaks table rules; nothing was applied")
+        self.violations = violations
+
+
 class DeleteBlocked(Exception):
     """Raised when restrict rules forbid a delete; ``blockers`` lists the rows."""
 
@@ -216,3 +224,70 @@ def update_rows(db: Tables, table: str, changes: DataFrame) -> tuple[Tables, Dat
     )
     updated = merged.where(F.col("_alterada")).drop("_alterada")
     return db.replace(**{table: merged.drop("_alterada")}), updated
+
+
+def changed_row_violations(
+    db: Tables, table: str, changed: DataFrame, set_columns: Sequence[str] | None = None,
+    as_of: dt.date | str = "2024-08-31",
+) -> DataFrame:
+    """Violations that new or changed rows of ``table`` would bring, given the rest of ``db``.
+
+    ``db[table]`` must already hold the changed rows.  Single-table rules run
+    on the whole new table version but only the changed ids are reported;
+    references are checked for the changed rows.  The review and watch-time
+    lookups run only when a column they read is set (``set_columns`` None
+    means every column), so shortening a lesson never re-judges old progress.
+    """
+    from lectern.operators import integrity
+
+    ids = changed.select("id").distinct()
+    found = integrity.table_violations(db[table], table, as_of).unionByName(
+        integrity.reference_violations(changed, table, db)
+    )
+    touched = set(set_columns or TABLES[table].columns)
+    scoped = db.replace(**{table: changed})
+    if table == "avaliacoes" and touched & {"curso_id", "matricula_id"}:
+        found = found.unionByName(integrity.check_review_course(scoped))
+    if table == "progresso_aulas" and touched & {"aula_id", "tempo_assistido_minutos"}:
+        found = found.unionByName(integrity.check_watch_time(scoped))
+    return found.join(ids, "id", "left_semi").distinct()
+
+
+def append_rows(
+    db: Tables,
+    table: str,
+    rows: DataFrame,
+    as_of: dt.date | str = "2024-08-31",
+    now: dt.datetime | dt.date | str | None = None,
+    order_by: Sequence[str] | None = None,
+) -> tuple[Tables, DataFrame]:
+    """Checked insert: fill defaults, number rows without ids, check, then append.
+
+    Rows without an ``id`` column get new ids after the table's largest id,
+    in ``order_by`` order.  Any violation rejects the whole batch
+    (:class:`BatchRejected`).  Returns the new dataset and the appended rows.
+    """
+    existing = db[table]
+    if "id" not in rows.columns:
+        if not order_by:
+            raise ValueError("rows without ids need an order_by to number them")
+        start = (existing.agg(F.max("id")).first()[0] or 0) + 1
+        rows = assign_ids(rows, list(order_by), start=start)
+    new = apply_defaults(rows, table, now or as_of)
+    changed = db.replace(**{table: existing.unionByName(new)})
+    problems = changed_row_violations(changed, table, new, None, as_of)
+    if problems.limit(1).count():
+        raise BatchRejected(problems)
+    return changed, new
+
+
+def checked_update(
+    db: Tables, table: str, changes: DataFrame, as_of: dt.date | str = "2024-08-31"
+) -> tuple[Tables, DataFrame]:
+    """Keyed update that re-checks the changed rows and is rejected whole on any violation."""
+    changed, updated = update_rows(db, table, changes)
+    set_columns = [c for c in changes.columns if c != "id"]
+    problems = changed_row_violations(changed, table, updated, set_columns, as_of)
+    if problems.limit(1).count():
+        raise BatchRejected(problems)
+    return changed, updated

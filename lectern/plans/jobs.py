@@ -137,14 +137,6 @@ def import_students_csv(
     return screened
 
 
-class BatchRejected(Exception):
-    """A checked batch broke rules; nothing was written.  ``violations`` lists them."""
-
-    def __init__(self, violations: DataFrame) -> None:
-        super().__init__("the batch breaks table rules; nothing was appended")
-        self.violations = violations
-
-
 def append_students_checked(
     spark: SparkSession, root: str, out: str | None = None, as_of: dt.date = REPORT_DATE
 ) -> DataFrame:
@@ -161,13 +153,8 @@ def append_students_checked(
     next_id = (alunos.agg(F.max("id")).first()[0] or 0) + 1
     write_table(intake.accepted_students(raw, alunos, as_of, next_id), folder, "novos")
     new_rows = spark.read.parquet(table_path(folder, "novos"))
-    combined = alunos.unionByName(new_rows.drop("linha"))
-    problems = integrity.table_violations(combined, "alunos", as_of).join(
-        new_rows.select("id"), "id", "left_semi"
-    )
-    if problems.limit(1).count():
-        raise BatchRejected(problems)
-    write_table(combined, folder, "alunos")
+    changed, _ = maintain.append_rows(Tables({"alunos": alunos}, names=["alunos"]), "alunos", new_rows.drop("linha"), as_of)
+    write_table(changed.alunos, folder, "alunos")
     return new_rows
 
 

@@ -182,3 +182,51 @@ def test_status_transitions(golden, spark):
     feed = _feed(spark, [(1, 4, "concluida", 1, 1), (2, 4, "cancelada", 2, 2), (3, 99, "ativa", 1, 1)])
     got = sorted(rows(changes.status_transitions(golden.matriculas, feed)), key=repr)
     assert got == sorted([("ativa", "concluida", 1), ("concluida", "cancelada", 1), (None, "ativa", 1)], key=repr)
+
+
+# ---------------------------------------------------------------- checked appends, updates and CSV ingest
+
+
+def test_append_rows_numbers_checks_and_rejects_whole_batches(golden, spark):
+    from lectern.operators.maintain import BatchRejected, append_rows
+
+    rows_in = spark.createDataFrame([(4, 5), (5, 4)], "matricula_id long, aula_id long")
+    changed, added = append_rows(golden, "progresso_aulas", rows_in, order_by=["matricula_id", "aula_id"])
+    assert rows(added, "id", "concluida", "tempo_assistido_minutos") == [(7, False, 0), (8, False, 0)]
+    assert changed.progresso_aulas.count() == 8
+    too_long = spark.createDataFrame([(5, 5, 11)], "matricula_id long, aula_id long, tempo_assistido_minutos int")
+    with pytest.raises(BatchRejected):
+        append_rows(golden, "progresso_aulas", too_long, order_by=["matricula_id"])
+    duplicate = spark.createDataFrame([(1, 1)], "matricula_id long, aula_id long")
+    with pytest.raises(BatchRejected):
+        append_rows(golden, "progresso_aulas", duplicate, order_by=["matricula_id"])
+
+
+def test_checked_update_rechecks_only_what_changed(golden, spark):
+    from lectern.operators.maintain import BatchRejected, checked_update
+
+    shorter = spark.createDataFrame([(1, 5)], "id long, duracao_minutos smallint")
+    checked_update(golden, "aulas", shorter)  # old progress may exceed a shortened lesson
+    moved = spark.createDataFrame([(1, 2)], "id long, curso_id long")
+    with pytest.raises(BatchRejected):
+        checked_update(golden, "avaliacoes", moved)
+    more = spark.createDataFrame([(1, 11)], "id long, tempo_assistido_minutos int")
+    with pytest.raises(BatchRejected):
+        checked_update(golden, "progresso_aulas", more)
+
+
+def test_read_csv_checked(spark, scratch):
+    from lectern.sources.csv_ingest import read_csv_checked
+
+    path = f"{scratch}/cursos.csv"
+    # Made-up course lines: one valid, one with a bad price, one with a blank title and a bad level.
+    with open(path, "w", encoding="utf-8") as out:
+        out.write("id,titulo,descricao,categoria_id,instrutor_id,preco,carga_horaria,nivel,data_criacao\n")
+        out.write("1,Curso A,,1,1,10.50,8,iniciante,2024-01-01 00:00:00\n")
+        out.write("2,Curso B,,1,1,dez,8,iniciante,2024-01-01 00:00:00\n")
+        out.write('3,"  ",,1,1,1.00,8,Avancado,2024-01-01 00:00:00\n')
+    valid, rejected = read_csv_checked(spark, path, "cursos")
+    assert rows(valid, "id", "preco") == [(1, D("10.50"))]
+    assert sorted((r["id"], list(r["regras"])) for r in rejected.collect()) == [
+        ("2", ["preco:tipo"]), ("3", ["nivel:enum", "titulo:vazio"]),
+    ]
