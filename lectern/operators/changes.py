@@ -15,11 +15,12 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lectern.functions.exprs import distinct_ids, utc_instant
 from lectern.model import ENROLLMENT_COLUMNS
+from lectern.operators.ordered import min_after_in_group, previous_in_group
 
 STATE_COLUMNS = ENROLLMENT_COLUMNS[1:]
 
@@ -100,19 +101,14 @@ def late_changes(mudancas: DataFrame) -> DataFrame:
     Change c is late when some change d of its enrollment has a later
     alterado_em and an earlier recebido_em.  Per enrollment, ordered by
     event time, that is: the smallest arrival time among strictly later
-    events is before c's own arrival.  The window is over one enrollment's
-    distinct changes, after copies have been collapsed.
+    events is before c's own arrival.  Copies are collapsed first, and the
+    ordered scan is split over partitions even for an enrollment with a very
+    large number of changes (:mod:`lectern.operators.ordered`).
     """
     changes = distinct_ids(mudancas, "matricula_id", "alterado_em", "recebido_em")
-    later = (
-        Window.partitionBy("matricula_id")
-        .orderBy(F.unix_micros("alterado_em"))
-        .rangeBetween(1, Window.unboundedFollowing)
-    )
-    return (
-        changes.withColumn("_primeira_chegada_posterior", F.min("recebido_em").over(later))
-        .where(F.col("_primeira_chegada_posterior") < F.col("recebido_em"))
-        .select("id", "matricula_id", "alterado_em", "recebido_em")
+    scanned = min_after_in_group(changes, "matricula_id", "alterado_em", "recebido_em", "_primeira_chegada_posterior")
+    return scanned.where(F.col("_primeira_chegada_posterior") < F.col("recebido_em")).select(
+        "id", "matricula_id", "alterado_em", "recebido_em"
     )
 
 
@@ -129,15 +125,13 @@ def status_transitions(matriculas: DataFrame, mudancas: DataFrame) -> DataFrame:
 
     Each distinct change, in (alterado_em, id) order per enrollment, makes
     the pair (previous status, its status); the first change pairs with the
-    enrollment's status in the base table (NULL when it is not there).
+    enrollment's status in the base table (NULL when it is not there).  The
+    previous change is found by an ordered scan that stays parallel within
+    a single enrollment (:mod:`lectern.operators.ordered`).
     """
     changes = distinct_ids(mudancas, "matricula_id", "alterado_em", "status")
-    order = Window.partitionBy("matricula_id").orderBy("alterado_em", "id")
-    ordered = changes.select(
-        "matricula_id",
-        F.col("status").alias("para"),
-        F.lag("status").over(order).alias("_anterior"),
-        (F.row_number().over(order) == 1).alias("_primeira"),
+    ordered = previous_in_group(changes, "matricula_id", ["alterado_em", "id"], "status", "_anterior", "_primeira").select(
+        "matricula_id", F.col("status").alias("para"), "_anterior", "_primeira"
     )
     base = distinct_ids(matriculas, "status").select(F.col("id").alias("matricula_id"), F.col("status").alias("_base"))
     firsts = ordered.where("_primeira").join(base, "matricula_id", "left").select(

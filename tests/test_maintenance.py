@@ -230,3 +230,34 @@ def test_read_csv_checked(spark, scratch):
     assert sorted((r["id"], list(r["regras"])) for r in rejected.collect()) == [
         ("2", ["preco:tipo"]), ("3", ["nivel:enum", "titulo:vazio"]),
     ]
+
+
+def test_ordered_scans_split_a_hot_enrollment(spark):
+    """One enrollment with most of the feed: results equal a brute-force answer."""
+    import random
+
+    rnd = random.Random(7)
+    entries = []
+    for cid in range(1, 1201):
+        mid = 1 if cid <= 1000 else rnd.randint(2, 40)
+        changed = rnd.randint(0, 300)
+        entries.append((cid, mid, rnd.choice(["ativa", "concluida", "cancelada"]), changed, changed + rnd.randint(0, 50)))
+    out = []
+    base = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
+    for cid, mid, status, changed, received in entries:
+        out.append((cid, mid, 1, 1, d("2024-01-01"), None, status, D("1.00"),
+                    base + dt.timedelta(minutes=changed), base + dt.timedelta(minutes=received)))
+    feed = spark.createDataFrame(out, FEED_SCHEMA)
+    late = sorted(r["id"] for r in changes.late_changes(feed).collect())
+    expected_late = sorted({c[0] for c in entries for o in entries if o[1] == c[1] and o[3] > c[3] and o[4] < c[4]})
+    assert late == expected_late
+    empty_base = spark.createDataFrame([], TABLES["matriculas"].schema)
+    got = sorted(rows(changes.status_transitions(empty_base, feed)), key=repr)
+    counts: dict = {}
+    for mid in {e[1] for e in entries}:
+        seq = sorted((e for e in entries if e[1] == mid), key=lambda e: (e[3], e[0]))
+        prev = None
+        for e in seq:
+            counts[(prev, e[2])] = counts.get((prev, e[2]), 0) + 1
+            prev = e[2]
+    assert got == sorted(((a, b, n) for (a, b), n in counts.items()), key=repr)
