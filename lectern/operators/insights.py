@@ -518,3 +518,108 @@ SELECT lower(email) AS email_normalizado, CAST(count(DISTINCT id) AS BIGINT) AS
 FROM alunos WHERE email IS NOT NULL
 GROUP BY 1 HAVING count(DISTINCT id) > 1
 """
+
+
+# ---------------------------------------------------------------- funnels and cohorts
+
+
+def course_funnel(db: Tables) -> DataFrame:
+    """Per course: enrollments, those with any progress, with a completed lesson, and completed.
+
+    Shows where students drop out.  Progress is reduced to one flag pair per
+    enrollment before it meets the enrollments; progress of unknown
+    enrollments is ignored.
+    """
+    flags = db.progresso_aulas.groupBy(F.col("matricula_id").alias("id")).agg(
+        F.max(F.col("concluida").cast("int")).alias("_aula_concluida")
+    )
+    per_course = (
+        facts.enrollments(db, "curso_id", "status")
+        .join(flags, "id", "left")
+        .groupBy("curso_id")
+        .agg(
+            F.count("*").alias("matriculas"),
+            F.count("_aula_concluida").alias("iniciadas"),
+            F.count_if(F.col("_aula_concluida") == 1).alias("com_aula_concluida"),
+            F.count_if(F.col("status") == "concluida").alias("concluidas"),
+        )
+    )
+    return db.cursos.select(F.col("id").alias("curso_id"), "titulo").join(per_course, "curso_id", "left").select(
+        "curso_id", "titulo", *[_count(c).alias(c) for c in ("matriculas", "iniciadas", "com_aula_concluida", "concluidas")]
+    )
+
+
+COURSE_FUNNEL_SQL = """
+WITH m AS (SELECT DISTINCT id, curso_id, status FROM matriculas),
+p AS (SELECT matricula_id, bool_or(concluida) AS done FROM progresso_aulas GROUP BY matricula_id),
+s AS (SELECT m.curso_id, count(*) AS n, count(p.matricula_id) AS started,
+             count(*) FILTER (WHERE p.done) AS lesson_done, count(*) FILTER (WHERE m.status = 'concluida') AS done
+      FROM m LEFT JOIN p ON p.matricula_id = m.id GROUP BY m.curso_id)
+SELECT c.id AS curso_id, c.titulo, CAST(coalesce(s.n, 0) AS BIGINT) AS matriculas,
+       CAST(coalesce(s.started, 0) AS BIGINT) AS iniciadas, CAST(coalesce(s.lesson_done, 0) AS BIGINT) AS com_aula_concluida,
+       CAST(coalesce(s.done, 0) AS BIGINT) AS concluidas
+FROM cursos c LEFT JOIN s ON s.curso_id = c.id
+"""
+
+COHORT_DAYS = (30, 90, 180)
+
+
+def cohort_completion(db: Tables) -> DataFrame:
+    """Per enrollment month: enrollments, and those completed within 30, 90 and 180 days.
+
+    A completion counts when the status is exactly 'concluida' and the
+    completion date is 0 to N days after the enrollment date.  perc_180d is
+    the 180-day share in percent, rounded half away from zero.
+    """
+    lag_days = F.datediff("data_conclusao", "data_matricula")
+    done = (F.col("status") == "concluida") & F.col("data_conclusao").isNotNull() & (lag_days >= 0)
+    per_month = (
+        facts.enrollments(db, "data_matricula", "data_conclusao", "status")
+        .groupBy(month_text("data_matricula").alias("mes"))
+        .agg(
+            F.count("*").alias("matriculas"),
+            *[F.count_if(done & (lag_days <= n)).alias(f"concluidas_{n}d") for n in COHORT_DAYS],
+        )
+    )
+    return per_month.withColumn("perc_180d", ratio2(F.col("concluidas_180d") * 100, "matriculas")).orderBy("mes")
+
+
+COHORT_COMPLETION_SQL = f"""
+WITH m AS (SELECT DISTINCT id, data_matricula, data_conclusao, status FROM matriculas),
+x AS (SELECT strftime(data_matricula, '%Y-%m') AS mes, count(*) AS n,
+             {", ".join(f"count(*) FILTER (WHERE status = 'concluida' AND data_conclusao IS NOT NULL AND data_conclusao - data_matricula BETWEEN 0 AND {n}) AS c{n}" for n in COHORT_DAYS)}
+      FROM m GROUP BY 1)
+SELECT mes, CAST(n AS BIGINT) AS matriculas, {", ".join(f"CAST(c{n} AS BIGINT) AS concluidas_{n}d" for n in COHORT_DAYS)},
+       {ratio2_sql('100 * c180', 'n')} AS perc_180d
+FROM x
+"""
+
+
+def instructor_revenue_monthly(db: Tables) -> DataFrame:
+    """Revenue per instructor id and enrollment month, for payout reports.
+
+    Revenue is aggregated per course and month first, then attributed to the
+    course's instructor; enrollments of unknown courses drop out.
+    """
+    per_course_month = (
+        facts.enrollments(db, "curso_id", "status", "valor_pago", "data_matricula")
+        .where(is_revenue())
+        .groupBy("curso_id", month_text("data_matricula").alias("mes"))
+        .agg(F.sum("valor_pago").alias("faturamento"), F.count("*").alias("matriculas"))
+    )
+    return (
+        per_course_month.join(db.cursos.select(F.col("id").alias("curso_id"), "instrutor_id"), "curso_id")
+        .groupBy("instrutor_id", "mes")
+        .agg(F.sum("faturamento").cast("decimal(20,2)").alias("faturamento"), F.sum("matriculas").cast("long").alias("matriculas"))
+        .orderBy("instrutor_id", "mes")
+    )
+
+
+INSTRUCTOR_REVENUE_MONTHLY_SQL = """
+SELECT c.instrutor_id, strftime(m.data_matricula, '%Y-%m') AS mes,
+       CAST(sum(m.valor_pago) AS DECIMAL(20,2)) AS faturamento, CAST(count(*) AS BIGINT) AS matriculas
+FROM (SELECT DISTINCT id, curso_id, status, valor_pago, data_matricula FROM matriculas) m
+JOIN cursos c ON c.id = m.curso_id
+WHERE m.status IS DISTINCT FROM 'cancelada'
+GROUP BY 1, 2
+"""

@@ -75,3 +75,15 @@ def reviews_without_completion(spark: SparkSession, root: str) -> DataFrame:
 
 def email_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
     return insights.email_duplicate_groups(_db(spark, root))
+
+
+def course_funnel(spark: SparkSession, root: str) -> DataFrame:
+    return insights.course_funnel(_db(spark, root))
+
+
+def cohort_completion(spark: SparkSession, root: str) -> DataFrame:
+    return insights.cohort_completion(_db(spark, root))
+
+
+def instructor_revenue_monthly(spark: SparkSession, root: str) -> DataFrame:
+    return insights.instructor_revenue_monthly(_db(spark, root))
