@@ -18,14 +18,21 @@ from lectern.functions.exprs import distinct_ids, is_revenue
 from lectern.sources.tables import Tables
 
 
+def _one_per_id(db: Tables, table: str, columns: tuple[str, ...]) -> DataFrame:
+    if table in db.unique:
+        df = db[table]
+        return df.select("id", *[c for c in columns if c != "id"]) if columns else df
+    return distinct_ids(db[table], *columns)
+
+
 def enrollments(db: Tables, *columns: str) -> DataFrame:
     """Enrollments with identical copies collapsed to one row per id (id plus ``columns``)."""
-    return distinct_ids(db.matriculas, *columns)
+    return _one_per_id(db, "matriculas", columns)
 
 
 def progress(db: Tables, *columns: str) -> DataFrame:
     """Lesson progress with identical copies collapsed to one row per id (id plus ``columns``)."""
-    return distinct_ids(db.progresso_aulas, *columns)
+    return _one_per_id(db, "progresso_aulas", columns)
 
 
 def lesson_course(db: Tables) -> DataFrame:

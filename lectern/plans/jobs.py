@@ -12,6 +12,7 @@ which also cuts the lineage of the plan that produced it.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -73,14 +74,16 @@ def load_dataset(
 
 
 def quarantine_invalid_rows(
-    spark: SparkSession, root: str, out: str | None = None, as_of: dt.date = REPORT_DATE
+    spark: SparkSession, root: str, out: str | None = None, as_of: dt.date = REPORT_DATE, parallel: int = 4
 ) -> DataFrame:
     """Split each table into valid rows and quarantined rows with their rule labels.
 
     A row is quarantined when its (tabela, id) has any violation, judged on
     the original tables.  Valid rows are written one copy per id as clean
     tables; quarantined rows are written with the sorted list of their rules.
-    Returns (tabela, validas, quarentena), counting distinct ids.
+    The violation list is written once and read back, and the nine tables
+    are split from ``parallel`` threads.  Returns (tabela, validas,
+    quarentena), counting distinct ids.
     """
     folder = _folder(spark, "quarantine_invalid_rows", out)
     db = Tables.read(spark, root)
@@ -92,29 +95,44 @@ def quarantine_invalid_rows(
         .agg(F.sort_array(F.collect_set("regra")).alias("regras"))
     )
     quarantined = _counts_by_table(labels)
-    rows = []
-    for t in COURSE_TABLES:
+
+    def split(t: str) -> tuple[str, int, int]:
         bad = labels.where(F.col("tabela") == t).select("id", "regras")
         clean = db[t].where(F.col("id").isNotNull()).join(bad, "id", "left_anti").distinct()
         valid = write_counted(clean, f"{folder}/validas", t)
         write_table(db[t].join(bad, "id").distinct(), f"{folder}/quarentena", t)
-        rows.append((t, valid, quarantined.get(t, 0)))
+        return t, valid, quarantined.get(t, 0)
+
+    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+        rows = list(pool.map(split, COURSE_TABLES))
     return _summary(spark, rows, "tabela string, validas bigint, quarentena bigint", folder, "resumo")
 
 
 # ---------------------------------------------------------------- nightly reports
 
 
-def reporting_batch(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+def reporting_batch(spark: SparkSession, root: str, out: str | None = None, parallel: int = 4) -> DataFrame:
     """Run the eighteen standard reports, write each as a table, and summarize row counts.
 
-    Row counts are measured while each report is written (no second pass).
+    Enrollments and progress are reduced to one row per id once and written
+    to the batch folder; every report then reads those tables, marked as
+    unique, so none repeats the de-duplication shuffle.  Reports are
+    submitted from ``parallel`` threads so independent jobs share the
+    cluster, and row counts are measured while each report is written.
     """
     folder = _folder(spark, "reporting_batch", out)
-    rows = []
-    for name in REPORTS:
-        report = getattr(standard_reports, name)(spark, root)
-        rows.append((name, write_counted(report, folder, name)))
+    raw = Tables.read(spark, root)
+    staged = {}
+    for t in ("matriculas", "progresso_aulas"):
+        write_table(raw[t].distinct(), f"{folder}/_base", t)
+        staged[t] = spark.read.parquet(table_path(f"{folder}/_base", t))
+    db = raw.with_unique(**staged)
+
+    def run(name: str) -> tuple[str, int]:
+        return name, write_counted(standard_reports.standard_report(name, db), folder, name)
+
+    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+        rows = list(pool.map(run, REPORTS))
     return _summary(spark, rows, "relatorio string, linhas bigint", folder, "resumo")
 
 

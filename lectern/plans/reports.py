@@ -12,7 +12,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lectern.operators import insights, reports
+from lectern.operators import reports
 from lectern.sources.tables import Tables
 
 REPORT_DATE = dt.date(2024, 8, 31)
@@ -20,6 +20,25 @@ REPORT_COURSE = 1
 REPORT_TITLE_SEARCH = "PRÁTICO"
 
 
+# The standard parameters of each report (reports not listed take none).
+STANDARD_PARAMETERS = {
+    "course_roster": {"curso_id": REPORT_COURSE},
+    "course_roster_by_title": {"titulo": REPORT_TITLE_SEARCH},
+    "course_syllabus": {"curso_id": REPORT_COURSE},
+    "course_report": {"curso_id": REPORT_COURSE},
+    "top_revenue_courses": {"k": 5},
+    "students_without_recent_completion": {"as_of": REPORT_DATE, "months": 6},
+    "low_completion_courses": {"threshold": "0.30"},
+    "top_rated_instructors": {"min_avg": "4.5"},
+    "monthly_enrollments": {"as_of": REPORT_DATE},
+}
+
+
+def standard_report(name: str, db: Tables) -> DataFrame:
+    """One of the eighteen reports over ``db`` with its standard parameters."""
+    return reports.REPORTS[name](db, **STANDARD_PARAMETERS.get(name, {}))
+
+
 def _db(spark: SparkSession, root: str) -> Tables:
     return Tables.read(spark, root)
 

@@ -38,11 +38,13 @@ class Tables(Mapping[str, DataFrame]):
         spark: SparkSession | None = None,
         root: str | None = None,
         names: Iterable[str] = COURSE_TABLES,
+        unique: Iterable[str] = (),
     ) -> None:
         self._frames: dict[str, DataFrame] = dict(frames or {})
         self._spark = spark
         self._root = root
         self._names = list(dict.fromkeys([*names, *self._frames]))
+        self._unique = frozenset(unique)
 
     @classmethod
     def read(cls, spark: SparkSession, root: str, names: Iterable[str] = COURSE_TABLES) -> Tables:
@@ -52,6 +54,11 @@ class Tables(Mapping[str, DataFrame]):
     def root(self) -> str | None:
         return self._root
 
+    @property
+    def unique(self) -> frozenset[str]:
+        """Tables known to hold one row per id already (no copies to collapse)."""
+        return self._unique
+
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._frames:
             if self._spark is None or self._root is None:
@@ -74,6 +81,13 @@ class Tables(Mapping[str, DataFrame]):
         return len(self._names)
 
     def replace(self, **frames: DataFrame) -> Tables:
+        """A new mapping with some tables swapped; swapped tables lose the one-row-per-id mark."""
         merged = {n: self[n] for n in self._names if n not in frames}
         merged.update(frames)
-        return Tables(merged, names=[*self._names, *frames])
+        return Tables(merged, names=[*self._names, *frames], unique=self._unique - set(frames))
+
+    def with_unique(self, **frames: DataFrame) -> Tables:
+        """A new mapping with tables swapped for versions known to hold one row per id."""
+        out = self.replace(**frames)
+        out._unique = self._unique | set(frames)
+        return out
