@@ -456,3 +456,28 @@ def reference_violations(df: DataFrame, table: str, db: Tables) -> DataFrame:
     if not parts:
         return df.sparkSession.createDataFrame([], "tabela string, id bigint, regra string")
     return _distinct(parts)
+
+
+def batch_violations(table_df: DataFrame, table: str, batch: DataFrame, as_of: dt.date | str = "2024-08-31") -> DataFrame:
+    """Single-table rule violations of the ``batch`` rows inside the table version ``table_df``.
+
+    Row rules run on the batch only.  Key rules look only at table rows that
+    share an id or a key value with the batch (semi-joins on the batch's
+    keys, which Spark can broadcast when the batch is small), so checking a
+    batch costs in proportion to the batch and its matches, not the table.
+    """
+    spec = TABLES[table]
+    ids = batch.select("id").distinct()
+    parts = [
+        _scan(batch, table, row_rules(spec, ROW_FAMILIES, as_date(as_of))),
+        _repeated_ids(table_df.join(ids, "id", "left_semi"), table),
+    ]
+    for key in spec.unique_keys:
+        cols = list(key)
+        near = table_df.join(batch.select(*cols).distinct(), cols, "left_semi")
+        parts.append(_shared_key(near, table, [F.col(k) for k in cols], "+".join(key) + ":unico"))
+    for k in spec.emails:
+        lowered = batch.select(F.lower(k).alias("_email")).distinct()
+        near = table_df.join(lowered, F.lower(table_df[k]) == lowered["_email"], "left_semi")
+        parts.append(_shared_key(near, table, [F.lower(F.col(k))], f"{k}:unico"))
+    return _distinct(parts).join(ids, "id", "left_semi")

@@ -232,16 +232,16 @@ def changed_row_violations(
 ) -> DataFrame:
     """Violations that new or changed rows of ``table`` would bring, given the rest of ``db``.
 
-    ``db[table]`` must already hold the changed rows.  Single-table rules run
-    on the whole new table version but only the changed ids are reported;
-    references are checked for the changed rows.  The review and watch-time
+    ``db[table]`` must already hold the changed rows.  Row rules run on the
+    changed rows; key rules on the table rows sharing an id or key value
+    with them; references for the changed rows only.  The review and watch-time
     lookups run only when a column they read is set (``set_columns`` None
     means every column), so shortening a lesson never re-judges old progress.
     """
     from lectern.operators import integrity
 
     ids = changed.select("id").distinct()
-    found = integrity.table_violations(db[table], table, as_of).unionByName(
+    found = integrity.batch_violations(db[table], table, changed, as_of).unionByName(
         integrity.reference_violations(changed, table, db)
     )
     touched = set(set_columns or TABLES[table].columns)

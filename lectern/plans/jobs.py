@@ -192,9 +192,10 @@ def apply_enrollment_changes(spark: SparkSession, root: str, out: str | None = N
     write_table(changes.apply_enrollment_changes(db.matriculas, feed), folder, "matriculas")
     table = spark.read.parquet(table_path(folder, "matriculas"))
     touched = feed.select(F.col("matricula_id").alias("id")).distinct()
-    side = integrity.table_violations(table, "matriculas").unionByName(
-        integrity.reference_violations(table, "matriculas", db)
-    ).join(touched, "id", "left_semi")
+    changed = table.join(touched, "id", "left_semi")
+    side = integrity.batch_violations(table, "matriculas", changed).unionByName(
+        integrity.reference_violations(changed, "matriculas", db)
+    )
     write_table(side, folder, "violacoes")
     return table
 
