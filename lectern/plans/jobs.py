@@ -25,7 +25,7 @@ from lectern.operators.reports import REPORTS
 from lectern.plans import reports as standard_reports
 from lectern.plans.reports import REPORT_DATE
 from lectern.session import job_folder
-from lectern.sources.storage import write_counted, write_dataset, write_table
+from lectern.sources.storage import dataset_is_complete, write_counted, write_dataset, write_table
 from lectern.sources.tables import Tables, read_table, table_path
 
 # Courses created before this instant are candidates for retirement, and
@@ -51,20 +51,33 @@ def _counts_by_table(df: DataFrame) -> dict[str, int]:
 
 
 def load_dataset(
-    spark: SparkSession, root: str, out: str | None = None, as_of: dt.date = REPORT_DATE
+    spark: SparkSession,
+    root: str,
+    out: str | None = None,
+    as_of: dt.date = REPORT_DATE,
+    base: str | None = None,
 ) -> DataFrame:
     """All-or-nothing load of the nine tables with a row-count report.
 
     Reads every table with its declared schema, runs the full validation
     before writing anything, and writes all nine tables (plus a manifest)
-    into a new folder only when there is no violation.  Returns
-    (tabela, linhas, violacoes, gravada) for the nine tables.
+    into a new folder only when there is no violation.  With ``base`` (a
+    complete dataset folder) the new rows are added to it and the union is
+    validated and written; without, the load replaces everything.  Returns
+    (tabela, linhas, violacoes, gravada) for the nine tables, ``linhas``
+    counting the rows read from ``root``.
     """
     folder = _folder(spark, "load_dataset", out)
-    db = Tables.read(spark, root)
+    incoming = Tables.read(spark, root)
     read_counts = _counts_by_table(
-        reduce(DataFrame.unionByName, [db[t].select(F.lit(t).alias("tabela")) for t in COURSE_TABLES])
+        reduce(DataFrame.unionByName, [incoming[t].select(F.lit(t).alias("tabela")) for t in COURSE_TABLES])
     )
+    if base is None:
+        db = incoming
+    else:
+        if not dataset_is_complete(spark, base):
+            raise ValueError(f"{base} is not a complete dataset (no manifest)")
+        db = Tables({t: read_table(spark, base, t).unionByName(incoming[t]) for t in COURSE_TABLES})
     violations = _counts_by_table(integrity.validate_all(db, as_of))
     ok = sum(violations.values()) == 0
     if ok:

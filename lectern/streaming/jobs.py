@@ -80,17 +80,36 @@ def start_enrollment_changes(
     return writer.start()
 
 
-def enrollment_changes_result(spark: SparkSession, matriculas: DataFrame, out: str) -> DataFrame:
-    """The enrollment table now: the starting table with every applied upsert."""
-    log_schema = "id bigint, alterado_em timestamp, _mudanca_id bigint, " + ", ".join(
-        f"{f.name} {f.dataType.simpleString()}" for f in schema_of("matriculas").fields if f.name != "id"
-    )
-    log = read_log(spark, out, log_schema).drop("lote")
-    applied = log.select(
-        "id", F.lit(1).alias("_fonte"), "alterado_em", "_mudanca_id", *STATE_COLUMNS
-    )
+UPSERT_LOG_SCHEMA = "id bigint, alterado_em timestamp, _mudanca_id bigint, " + ", ".join(
+    f"{f.name} {f.dataType.simpleString()}" for f in schema_of("matriculas").fields if f.name != "id"
+)
+
+
+def _applied(spark: SparkSession, sinks: tuple[str, ...]) -> DataFrame:
+    logs = [read_log(spark, s, UPSERT_LOG_SCHEMA).drop("lote") for s in sinks]
+    log = logs[0]
+    for other in logs[1:]:
+        log = log.unionByName(other)
+    return log.select("id", F.lit(1).alias("_fonte"), "alterado_em", "_mudanca_id", *STATE_COLUMNS)
+
+
+def enrollment_changes_result(spark: SparkSession, matriculas: DataFrame, *sinks: str) -> DataFrame:
+    """The enrollment table now: the starting table with every upsert in the given sinks."""
     base = versioned(matriculas, spark.createDataFrame([], schema_of("mudancas_matricula")))
-    return latest_versions(base.unionByName(applied)).select(*ENROLLMENT_COLUMNS)
+    return latest_versions(base.unionByName(_applied(spark, sinks))).select(*ENROLLMENT_COLUMNS)
+
+
+def compact_enrollment_changes(spark: SparkSession, sinks: tuple[str, ...], out: str) -> str:
+    """Merge upsert logs into one row per enrollment, version kept, written as batch 0 of ``out``.
+
+    Restart the stream with a new sink folder (same checkpoint) and read
+    results from ``out`` plus that folder.  Because the version is kept, a
+    change that arrives after compaction still loses to a newer compacted
+    state.
+    """
+    merged = latest_versions(_applied(spark, sinks)).drop("_fonte")
+    append_batch(merged, out, 0)
+    return out
 
 
 # ---------------------------------------------------------------- running aggregates

@@ -261,3 +261,26 @@ def test_ordered_scans_split_a_hot_enrollment(spark):
             counts[(prev, e[2])] = counts.get((prev, e[2]), 0) + 1
             prev = e[2]
     assert got == sorted(((a, b, n) for (a, b), n in counts.items()), key=repr)
+
+
+def test_load_dataset_writes_all_or_nothing_and_adds_to_a_base(golden, spark, scratch):
+    from lectern.plans.jobs import load_dataset
+    from lectern.sources.storage import dataset_is_complete, write_dataset
+
+    write_dataset(spark, dict(golden.items()), f"{scratch}/atual")
+    summary = {r["tabela"]: tuple(r)[1:] for r in load_dataset(spark, f"{scratch}/atual", f"{scratch}/carga").collect()}
+    assert summary["alunos"] == (4, 0, True) and all(v[2] for v in summary.values())
+    assert dataset_is_complete(spark, f"{scratch}/carga/dados")
+    extra = make_db(spark, {t: [] for t in GOLDEN_ROWS},
+                    alunos=[(5, "Eva", "eva@example.com", d("1995-05-05"), ts("2024-01-01"))])
+    write_dataset(spark, dict(extra.items()), f"{scratch}/novos")
+    added = {r["tabela"]: tuple(r)[1:] for r in
+             load_dataset(spark, f"{scratch}/novos", f"{scratch}/carga2", base=f"{scratch}/carga/dados").collect()}
+    assert added["alunos"] == (1, 0, True)
+    assert spark.read.parquet(f"{scratch}/carga2/dados/alunos.parquet").count() == 5
+    clash = make_db(spark, {t: [] for t in GOLDEN_ROWS},
+                    alunos=[(5, "Eva", "ALICE@example.com", d("1995-05-05"), ts("2024-01-01"))])
+    write_dataset(spark, dict(clash.items()), f"{scratch}/conflito")
+    refused = {r["tabela"]: tuple(r)[1:] for r in
+               load_dataset(spark, f"{scratch}/conflito", f"{scratch}/carga3", base=f"{scratch}/carga/dados").collect()}
+    assert refused["alunos"] == (1, 2, False) and not dataset_is_complete(spark, f"{scratch}/carga3/dados")

@@ -68,3 +68,15 @@ def test_progress_and_review_streams(spark, scratch):
     _append(spark, reviews[:1], TABLES["avaliacoes"].schema, f"{scratch}/r")
     _run(jobs.start_review_ratings(spark, f"{scratch}/r", f"{scratch}/ratings", f"{scratch}/c2"))
     assert sorted(rows(jobs.review_ratings_result(spark, f"{scratch}/ratings"))) == [(1, 2, D("5.00")), (2, 1, D("4.00"))]
+
+
+def test_compacted_upsert_log_keeps_versions(spark, golden, scratch):
+    feed, ckpt = f"{scratch}/feed", f"{scratch}/ckpt"
+    _append(spark, [_change(1, 4, "concluida", 10, 10)], MUDANCAS_MATRICULA, feed)
+    _run(jobs.start_enrollment_changes(spark, feed, f"{scratch}/sink1", ckpt))
+    jobs.compact_enrollment_changes(spark, (f"{scratch}/sink1",), f"{scratch}/compacted")
+    _append(spark, [_change(2, 4, "cancelada", 9, 11)], MUDANCAS_MATRICULA, feed)  # older event, arrives later
+    _run(jobs.start_enrollment_changes(spark, feed, f"{scratch}/sink2", ckpt))
+    table = dict((r[0], r[5]) for r in rows(
+        jobs.enrollment_changes_result(spark, golden.matriculas, f"{scratch}/compacted", f"{scratch}/sink2")))
+    assert table[4] == "concluida"
