@@ -46,3 +46,56 @@ def test_course_filter_reaches_every_scan(spark, root):
 def test_scans_read_only_needed_columns(spark, root):
     plan = _plan(reports.course_catalog(spark, root))
     assert "descricao" not in plan and "data_criacao" not in plan
+
+
+def test_a_hot_lesson_is_split_by_skew_join(spark):
+    """One lesson holding most progress rows: adaptive execution splits its join partition.
+
+    The thresholds are lowered so that a few hundred kilobytes count as skew;
+    on a cluster the defaults (256 MB and 5x the median) play the same role.
+    """
+    from pyspark.sql import functions as F
+
+    from lectern.operators import integrity
+    from lectern.sources.tables import Tables
+
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    saved = {k: spark.conf.get(k, None) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        n = 200_000
+        progress = spark.range(n).select(
+            "id",
+            (F.col("id") % 1000).alias("matricula_id"),
+            F.when(F.col("id") % 10 < 8, F.lit(1)).otherwise(F.col("id") % 500 + 2).cast("long").alias("aula_id"),
+            F.lit(False).alias("concluida"),
+            F.lit(None).cast("timestamp").alias("data_conclusao"),
+            (F.col("id") % 7).cast("int").alias("tempo_assistido_minutos"),
+        )
+        aulas = spark.range(1, 600).select(
+            "id",
+            F.lit(1).cast("long").alias("modulo_id"),
+            F.lit("A").alias("titulo"),
+            F.col("id").cast("smallint").alias("ordem"),
+            F.lit(5).cast("smallint").alias("duracao_minutos"),
+            F.lit("video").alias("tipo"),
+        )
+        result = integrity.check_watch_time(Tables({"progresso_aulas": progress, "aulas": aulas}))
+        # Minutes watched run 0-6 against 5-minute lessons: only 6 exceeds (equal passes).
+        expected = sum(1 for i in range(n) if i % 7 > 5)
+        assert len(result.collect()) == expected
+        plan = result._jdf.queryExecution().executedPlan().toString()
+        assert "isFinalPlan=true" in plan and "skew=true" in plan
+    finally:
+        for k, v in saved.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
