@@ -15,9 +15,10 @@ from decimal import Decimal
 from functools import reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from lectern.functions.exprs import as_date, is_not, is_revenue, month_text, ratio2, utc_instant
+from lectern.functions.exprs import as_date, distinct_ids, is_not, is_revenue, month_text, ratio2, utc_instant
 from lectern.operators import facts
 from lectern.operators.reports import course_completion_rates, ratio2_sql
 from lectern.sources.tables import Tables
@@ -623,3 +624,186 @@ JOIN cursos c ON c.id = m.curso_id
 WHERE m.status IS DISTINCT FROM 'cancelada'
 GROUP BY 1, 2
 """
+
+
+# ---------------------------------------------------------------- drop-off, review lag, category mix
+
+
+def lesson_dropoff(db: Tables) -> DataFrame:
+    """Per module: how many of its course's enrollments have progress on any of its lessons.
+
+    Read in module order, the share shows the module where students stop.
+    Progress counts only when its enrollment belongs to the module's course.
+    Progress is first reduced to distinct (enrollment, module) pairs, so the
+    check against the enrollments and the final count are pair-sized, and
+    the count per module is a partial aggregation: a module that most
+    enrollments reach never sends its raw rows to one task.
+    """
+    modules = db.modulos.select(F.col("id").alias("modulo_id"), "curso_id", F.col("ordem").alias("ordem_modulo")).distinct()
+    owners = facts.enrollments(db, "curso_id").select(F.col("id").alias("matricula_id"), "curso_id")
+    reached = (
+        db.progresso_aulas.select("matricula_id", "aula_id")
+        .join(db.aulas.select(F.col("id").alias("aula_id"), "modulo_id"), "aula_id")
+        .select("matricula_id", "modulo_id")
+        .distinct()
+        .join(modules.select("modulo_id", "curso_id").distinct(), "modulo_id")
+        .join(owners, ["matricula_id", "curso_id"], "left_semi")
+        .groupBy("modulo_id", "curso_id")
+        .agg(F.count("*").alias("com_progresso"))
+    )
+    per_course = owners.groupBy("curso_id").agg(F.count("*").alias("matriculas"))
+    return (
+        modules.join(per_course, "curso_id", "left")
+        .join(reached, ["modulo_id", "curso_id"], "left")
+        .select("curso_id", "modulo_id", "ordem_modulo", _count("matriculas").alias("matriculas"),
+                _count("com_progresso").alias("com_progresso"))
+        .withColumn("perc_com_progresso", ratio2(F.col("com_progresso") * 100, "matriculas"))
+        .orderBy("curso_id", "ordem_modulo", "modulo_id")
+    )
+
+
+LESSON_DROPOFF_SQL = f"""
+WITH mo AS (SELECT DISTINCT id AS modulo_id, curso_id, ordem AS ordem_modulo FROM modulos),
+m AS (SELECT DISTINCT id, curso_id FROM matriculas),
+pairs AS (SELECT DISTINCT p.matricula_id, a.modulo_id FROM progresso_aulas p JOIN aulas a ON a.id = p.aula_id),
+r AS (SELECT mc.modulo_id, mc.curso_id, count(*) AS n
+      FROM pairs JOIN (SELECT DISTINCT modulo_id, curso_id FROM mo) mc ON mc.modulo_id = pairs.modulo_id
+      WHERE EXISTS (SELECT 1 FROM m WHERE m.id = pairs.matricula_id AND m.curso_id = mc.curso_id)
+      GROUP BY 1, 2),
+e AS (SELECT curso_id, count(*) AS n FROM m GROUP BY 1)
+SELECT mo.curso_id, mo.modulo_id, mo.ordem_modulo, CAST(coalesce(e.n, 0) AS BIGINT) AS matriculas,
+       CAST(coalesce(r.n, 0) AS BIGINT) AS com_progresso, {ratio2_sql('100 * coalesce(r.n, 0)', 'e.n')} AS perc_com_progresso
+FROM mo LEFT JOIN e ON e.curso_id = mo.curso_id
+LEFT JOIN r ON r.modulo_id = mo.modulo_id AND r.curso_id = mo.curso_id
+"""
+
+
+def utc_day(ts: str) -> F.Column:
+    """The UTC calendar date of a timestamp, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(F.col(ts)) / 86400).cast("int"))
+
+
+def review_lag(db: Tables) -> DataFrame:
+    """Per course: how many days after completing a course students review it.
+
+    Counts each review (by id) that has a date and whose enrollment exists
+    for the same course with status 'concluida' and a completion date.  The
+    lag is the review's UTC calendar date minus the completion date, so a
+    review written before the recorded completion gives a negative lag.
+
+    The median is exact without gathering a course's lags in one place: the
+    lags are first counted per (course, day) -- a partial aggregation, so a
+    course with most of the reviews still spreads over all tasks -- and the
+    median is read off the running counts of that small histogram, whose
+    size per course is bounded by the number of distinct lags.  For an even
+    count it is the mean of the two middle lags.
+    """
+    reviews = distinct_ids(db.avaliacoes, "matricula_id", "curso_id", "data_avaliacao").where(
+        F.col("data_avaliacao").isNotNull()
+    )
+    done = (
+        facts.enrollments(db, "curso_id", "status", "data_conclusao")
+        .where((F.col("status") == "concluida") & F.col("data_conclusao").isNotNull())
+        .select(F.col("id").alias("matricula_id"), "curso_id", "data_conclusao")
+    )
+    histogram = (
+        reviews.join(done, ["matricula_id", "curso_id"])
+        .select("curso_id", F.datediff(utc_day("data_avaliacao"), "data_conclusao").alias("dias"))
+        .groupBy("curso_id", "dias")
+        .agg(F.count("*").alias("n"))
+    )
+    course = Window.partitionBy("curso_id")
+    running = histogram.select(
+        "curso_id", "dias", "n",
+        F.sum("n").over(course.orderBy("dias").rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("ate"),
+        F.sum("n").over(course).alias("total"),
+    )
+    # 0-based positions of the middle lags in the sorted list: equal for an odd count.
+    low = F.floor((F.col("total") - 1) / 2)
+    high = F.ceil((F.col("total") - 1) / 2)
+
+    def holds(position: F.Column) -> F.Column:
+        return (F.col("ate") - F.col("n") <= position) & (position < F.col("ate"))
+
+    return (
+        running.groupBy("curso_id")
+        .agg(
+            F.max("total").alias("avaliacoes"),
+            F.sum(F.when(holds(low), F.col("dias"))).alias("_baixo"),
+            F.sum(F.when(holds(high), F.col("dias"))).alias("_alto"),
+            F.min("dias").alias("min_dias"),
+            F.max("dias").alias("max_dias"),
+        )
+        .select(
+            "curso_id",
+            F.col("avaliacoes").cast("long").alias("avaliacoes"),
+            ((F.col("_baixo") + F.col("_alto")).cast("decimal(12,0)") / 2).cast("decimal(12,1)").alias("mediana_dias"),
+            "min_dias",
+            "max_dias",
+        )
+        .orderBy("curso_id")
+    )
+
+
+REVIEW_LAG_SQL = """
+WITH r AS (SELECT DISTINCT id, matricula_id, curso_id, data_avaliacao FROM avaliacoes WHERE data_avaliacao IS NOT NULL),
+m AS (SELECT DISTINCT id, curso_id, status, data_conclusao FROM matriculas
+      WHERE status = 'concluida' AND data_conclusao IS NOT NULL),
+l AS (SELECT r.curso_id,
+             CAST(floor(epoch(r.data_avaliacao) / 86400) AS BIGINT) - (m.data_conclusao - DATE '1970-01-01') AS dias
+      FROM r JOIN m ON m.id = r.matricula_id AND m.curso_id = r.curso_id)
+SELECT curso_id, CAST(count(*) AS BIGINT) AS avaliacoes, CAST(quantile_cont(dias, 0.5) AS DECIMAL(12,1)) AS mediana_dias,
+       CAST(min(dias) AS INTEGER) AS min_dias, CAST(max(dias) AS INTEGER) AS max_dias
+FROM l GROUP BY curso_id
+"""
+
+
+def category_mix_by_student(db: Tables) -> DataFrame:
+    """Per student and category: enrollments, revenue, and the category's share of the student's revenue.
+
+    Enrollments of any status count; revenue is valor_pago of those not
+    exactly 'cancelada'.  categorias is the number of distinct categories
+    the student has enrolled in.  Enrollments of unknown courses drop out.
+    Enrollments are reduced to (student, category) pairs by a partial
+    aggregation, and the per-student totals come from a window over those
+    pairs, whose size per student is bounded by the number of categories.
+    """
+    pairs = (
+        facts.enrollments(db, "aluno_id", "curso_id", "status", "valor_pago")
+        .join(db.cursos.select(F.col("id").alias("curso_id"), "categoria_id").distinct(), "curso_id")
+        .groupBy("aluno_id", "categoria_id")
+        .agg(F.count("*").alias("matriculas"), F.sum(F.when(is_revenue(), F.col("valor_pago"))).alias("_receita"))
+        .withColumn("faturamento", _money("_receita"))
+    )
+    student = Window.partitionBy("aluno_id")
+    cents = (F.col("faturamento") * 100).cast("long")
+    names = db.categorias.select(F.col("id").alias("categoria_id"), F.col("nome").alias("categoria")).distinct()
+    return (
+        pairs.select(
+            "aluno_id", "categoria_id",
+            F.count("categoria_id").over(student).alias("categorias"),
+            "matriculas", "faturamento",
+            ratio2(cents * 100, F.sum(cents).over(student)).alias("perc_faturamento"),
+        )
+        .join(names, "categoria_id", "left")
+        .select("aluno_id", "categoria_id", "categoria", "categorias", "matriculas", "faturamento", "perc_faturamento")
+        .orderBy("aluno_id", "categoria_id")
+    )
+
+
+CATEGORY_MIX_BY_STUDENT_SQL = """
+WITH m AS (SELECT DISTINCT id, aluno_id, curso_id, status, valor_pago FROM matriculas),
+c AS (SELECT DISTINCT id, categoria_id FROM cursos),
+p AS (SELECT m.aluno_id, c.categoria_id, count(*) AS matriculas,
+             CAST(coalesce(sum(m.valor_pago) FILTER (WHERE m.status IS DISTINCT FROM 'cancelada'), 0) AS DECIMAL(20,2)) AS faturamento
+      FROM m JOIN c ON c.id = m.curso_id GROUP BY 1, 2),
+s AS (SELECT *, CAST(faturamento * 100 AS BIGINT) AS cents,
+             count(categoria_id) OVER (PARTITION BY aluno_id) AS categorias,
+             sum(CAST(faturamento * 100 AS BIGINT)) OVER (PARTITION BY aluno_id) AS total
+      FROM p)
+SELECT s.aluno_id, s.categoria_id, n.nome AS categoria, CAST(s.categorias AS BIGINT) AS categorias,
+       CAST(s.matriculas AS BIGINT) AS matriculas, s.faturamento,
+       CASE WHEN s.total > 0 THEN CAST(CAST(sign(s.cents) * ((200 * abs(s.cents * 100) + s.total) // (2 * s.total)) AS DECIMAL(38,0))
+                                  * 0.01 AS DECIMAL(10,2)) END AS perc_faturamento
+FROM s LEFT JOIN (SELECT DISTINCT id, nome FROM categorias) n ON n.id = s.categoria_id
+"""

@@ -87,3 +87,15 @@ def cohort_completion(spark: SparkSession, root: str) -> DataFrame:
 
 def instructor_revenue_monthly(spark: SparkSession, root: str) -> DataFrame:
     return insights.instructor_revenue_monthly(_db(spark, root))
+
+
+def lesson_dropoff(spark: SparkSession, root: str) -> DataFrame:
+    return insights.lesson_dropoff(_db(spark, root))
+
+
+def review_lag(spark: SparkSession, root: str) -> DataFrame:
+    return insights.review_lag(_db(spark, root))
+
+
+def category_mix_by_student(spark: SparkSession, root: str) -> DataFrame:
+    return insights.category_mix_by_student(_db(spark, root))

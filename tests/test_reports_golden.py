@@ -149,3 +149,52 @@ def test_student_transcript_unknown_course_has_null_completion(spark):
     db = make_db(spark, matriculas=enrollments)
     row = insights.student_transcript(db).where(F.col("matricula_id") == 8).first()
     assert row["titulo"] is None and row["perc_conclusao"] is None
+
+
+def test_review_lag_median_equals_a_brute_force_one(spark):
+    """Exact medians from the per-day histogram, against statistics.median on the raw lags."""
+    import datetime as dt
+    import random
+    import statistics
+
+    from conftest import d, ts
+
+    rnd = random.Random(11)
+    enrollments, reviews, lags = [], [], {}
+    rid = 0
+    for mid in range(1, 401):
+        course = 1 if mid <= 300 else rnd.randint(2, 6)
+        done = dt.date(2024, 1, 1) + dt.timedelta(days=rnd.randint(0, 200))
+        status = "concluida" if mid % 9 else "ativa"
+        enrollments.append((mid, mid, course, d("2023-06-01"), done, status, Decimal("10.00")))
+        for _ in range(rnd.randint(0, 2)):
+            rid += 1
+            lag = rnd.randint(-3, 60)
+            when = dt.datetime.combine(done + dt.timedelta(days=lag), dt.time(23, 59)).replace(tzinfo=dt.timezone.utc)
+            review_course = course if rid % 13 else course + 100
+            row = (rid, mid, review_course, 5, None, when)
+            reviews.append(row)
+            if rid % 17 == 0:
+                reviews.append(row)  # an identical copy counts once
+            if status == "concluida" and review_course == course:
+                lags.setdefault(course, []).append(lag)
+    reviews.append((rid + 1, 1, 1, 5, None, None))  # no date: not counted
+    db = make_db(spark, matriculas=enrollments, avaliacoes=reviews)
+    got = {r["curso_id"]: (r["avaliacoes"], r["mediana_dias"], r["min_dias"], r["max_dias"])
+           for r in insights.review_lag(db).collect()}
+    expected = {c: (len(v), Decimal(str(statistics.median(v))).quantize(Decimal("0.1")), min(v), max(v))
+                for c, v in lags.items()}
+    assert got == expected
+    assert any(v[1] % 1 for v in got.values()) and min(v[2] for v in got.values()) < 0
+
+
+def test_category_mix_shares_add_up_per_student(golden):
+    result = insights.category_mix_by_student(golden).collect()
+    per_student = {}
+    for r in result:
+        per_student.setdefault(r["aluno_id"], []).append(r)
+    for shares in per_student.values():
+        assert {r["categorias"] for r in shares} == {len(shares)}
+        paid = [r["perc_faturamento"] for r in shares if r["perc_faturamento"] is not None]
+        if paid:
+            assert abs(sum(paid) - 100) <= Decimal("0.01") * len(paid)
