@@ -65,3 +65,24 @@ def shared_root(spark: SparkSession) -> str:
 def job_folder(spark: SparkSession, job: str) -> str:
     """A new, unique output folder for one run of ``job`` under the shared root."""
     return f"{shared_root(spark)}/lectern/{job}/{uuid.uuid4().hex}"
+
+
+def size_shuffle_partitions(
+    spark: SparkSession, root: str, target_bytes: int = 256 * 1024 * 1024, expansion: float = 3.0
+) -> int:
+    """Set ``spark.sql.shuffle.partitions`` from the size of the dataset folder and return it.
+
+    Compressed Parquet grows when decoded and shuffled, so the folder size is
+    scaled by ``expansion`` and divided into ``target_bytes`` pieces.  The
+    count never drops below the cluster's default parallelism, so every core
+    has work; adaptive execution then coalesces partitions that turn out
+    small.  Only file-system metadata is read, not the data.
+    """
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(root)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    size = fs.getContentSummary(path).getLength()
+    partitions = max(spark.sparkContext.defaultParallelism, -(-int(size * expansion) // target_bytes))
+    spark.conf.set("spark.sql.shuffle.partitions", str(partitions))
+    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", str(target_bytes))
+    return partitions

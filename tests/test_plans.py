@@ -100,3 +100,24 @@ def test_a_hot_lesson_is_split_by_skew_join(spark):
                 spark.conf.unset(k)
             else:
                 spark.conf.set(k, v)
+
+
+def test_shuffle_partitions_follow_the_dataset_size(spark, data_dir):
+    from lectern.session import size_shuffle_partitions
+
+    keys = ("spark.sql.shuffle.partitions", "spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    saved = {k: spark.conf.get(k, None) for k in keys}
+    try:
+        root = os.path.join(data_dir, "sf0.1")
+        size = sum(os.path.getsize(os.path.join(dirpath, f)) for dirpath, _, files in os.walk(root) for f in files)
+        target = 64 * 1024
+        n = size_shuffle_partitions(spark, root, target_bytes=target, expansion=1.0)
+        assert n == max(spark.sparkContext.defaultParallelism, -(-size // target))
+        assert spark.conf.get("spark.sql.shuffle.partitions") == str(n)
+        assert size_shuffle_partitions(spark, os.path.join(data_dir, "sf0.001")) == spark.sparkContext.defaultParallelism
+    finally:
+        for k, v in saved.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
