@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from lectern.functions.exprs import as_date, distinct_ids, is_not, is_revenue, month_text, ratio2, utc_instant
 from lectern.operators import facts
+from lectern.operators.medians import median_days
 from lectern.operators.reports import course_completion_rates, ratio2_sql
 from lectern.sources.tables import Tables
 
@@ -691,12 +692,10 @@ def review_lag(db: Tables) -> DataFrame:
     lag is the review's UTC calendar date minus the completion date, so a
     review written before the recorded completion gives a negative lag.
 
-    The median is exact without gathering a course's lags in one place: the
-    lags are first counted per (course, day) -- a partial aggregation, so a
-    course with most of the reviews still spreads over all tasks -- and the
-    median is read off the running counts of that small histogram, whose
-    size per course is bounded by the number of distinct lags.  For an even
-    count it is the mean of the two middle lags.
+    The median is exact and comes from a per-(course, day) histogram, so a
+    course with most of the reviews is never gathered in one task (see
+    :func:`lectern.operators.medians.median_days`).  For an even count it is
+    the mean of the two middle lags.
     """
     reviews = distinct_ids(db.avaliacoes, "matricula_id", "curso_id", "data_avaliacao").where(
         F.col("data_avaliacao").isNotNull()
@@ -706,43 +705,10 @@ def review_lag(db: Tables) -> DataFrame:
         .where((F.col("status") == "concluida") & F.col("data_conclusao").isNotNull())
         .select(F.col("id").alias("matricula_id"), "curso_id", "data_conclusao")
     )
-    histogram = (
-        reviews.join(done, ["matricula_id", "curso_id"])
-        .select("curso_id", F.datediff(utc_day("data_avaliacao"), "data_conclusao").alias("dias"))
-        .groupBy("curso_id", "dias")
-        .agg(F.count("*").alias("n"))
-    )
-    course = Window.partitionBy("curso_id")
-    running = histogram.select(
-        "curso_id", "dias", "n",
-        F.sum("n").over(course.orderBy("dias").rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("ate"),
-        F.sum("n").over(course).alias("total"),
-    )
-    # 0-based positions of the middle lags in the sorted list: equal for an odd count.
-    low = F.floor((F.col("total") - 1) / 2)
-    high = F.ceil((F.col("total") - 1) / 2)
-
-    def holds(position: F.Column) -> F.Column:
-        return (F.col("ate") - F.col("n") <= position) & (position < F.col("ate"))
-
-    return (
-        running.groupBy("curso_id")
-        .agg(
-            F.max("total").alias("avaliacoes"),
-            F.sum(F.when(holds(low), F.col("dias"))).alias("_baixo"),
-            F.sum(F.when(holds(high), F.col("dias"))).alias("_alto"),
-            F.min("dias").alias("min_dias"),
-            F.max("dias").alias("max_dias"),
-        )
-        .select(
-            "curso_id",
-            F.col("avaliacoes").cast("long").alias("avaliacoes"),
-            ((F.col("_baixo") + F.col("_alto")).cast("decimal(12,0)") / 2).cast("decimal(12,1)").alias("mediana_dias"),
-            "min_dias",
-            "max_dias",
-        )
-        .orderBy("curso_id")
+    lags = reviews.join(done, ["matricula_id", "curso_id"]).select(
+        "curso_id", F.datediff(utc_day("data_avaliacao"), "data_conclusao").alias("dias")
     )
+    return median_days(lags, "curso_id", "dias", "avaliacoes").orderBy("curso_id")
 
 
 REVIEW_LAG_SQL = """
@@ -807,3 +773,71 @@ SELECT s.aluno_id, s.categoria_id, n.nome AS categoria, CAST(s.categorias AS BIG
                                   * 0.01 AS DECIMAL(10,2)) END AS perc_faturamento
 FROM s LEFT JOIN (SELECT DISTINCT id, nome FROM categorias) n ON n.id = s.categoria_id
 """
+
+
+def course_completion_time(db: Tables) -> DataFrame:
+    """Per course: completed enrollments and the exact median, minimum and maximum days to complete.
+
+    Counts enrollments (one per id) with status 'concluida' and a completion
+    date; the time is the completion date minus the enrollment date.  The
+    median comes from a per-(course, day) histogram, so a course holding
+    most enrollments is never gathered in one task.
+    """
+    days = (
+        facts.enrollments(db, "curso_id", "status", "data_matricula", "data_conclusao")
+        .where((F.col("status") == "concluida") & F.col("data_conclusao").isNotNull())
+        .select("curso_id", F.datediff("data_conclusao", "data_matricula").alias("dias"))
+    )
+    return median_days(days, "curso_id", "dias", "concluidas").orderBy("curso_id")
+
+
+COURSE_COMPLETION_TIME_SQL = """
+WITH m AS (SELECT DISTINCT id, curso_id, status, data_matricula, data_conclusao FROM matriculas
+           WHERE status = 'concluida' AND data_conclusao IS NOT NULL AND data_matricula IS NOT NULL),
+l AS (SELECT curso_id, data_conclusao - data_matricula AS dias FROM m)
+SELECT curso_id, CAST(count(*) AS BIGINT) AS concluidas, CAST(quantile_cont(dias, 0.5) AS DECIMAL(12,1)) AS mediana_dias,
+       CAST(min(dias) AS INTEGER) AS min_dias, CAST(max(dias) AS INTEGER) AS max_dias
+FROM l GROUP BY curso_id
+"""
+
+
+def monthly_active_students(db: Tables) -> DataFrame:
+    """Per month: students and enrollments that completed at least one lesson, and lessons completed.
+
+    The month is the UTC calendar month of the lesson's completion time.
+    Completed progress is reduced to one row per (enrollment, month) before
+    it meets the enrollments, so that join is enrollment-sized; progress of
+    unknown enrollments drops out.  The distinct-student count is exact.
+    """
+    per_enrollment = (
+        facts.progress(db, "matricula_id", "concluida", "data_conclusao")
+        .where(F.col("concluida") & F.col("data_conclusao").isNotNull())
+        .groupBy("matricula_id", month_text(utc_day("data_conclusao")).alias("mes"))
+        .agg(F.count("*").alias("aulas"))
+    )
+    owners = facts.enrollments(db, "aluno_id").select(F.col("id").alias("matricula_id"), "aluno_id")
+    return (
+        per_enrollment.join(owners, "matricula_id")
+        .groupBy("mes")
+        .agg(
+            F.count_distinct("aluno_id").alias("alunos_ativos"),
+            F.count_distinct("matricula_id").alias("matriculas_ativas"),
+            F.sum("aulas").alias("aulas_concluidas"),
+        )
+        .orderBy("mes")
+    )
+
+
+MONTHLY_ACTIVE_STUDENTS_SQL = """
+WITH p AS (SELECT DISTINCT id, matricula_id, concluida, data_conclusao FROM progresso_aulas
+           WHERE concluida AND data_conclusao IS NOT NULL),
+pm AS (SELECT matricula_id,
+              strftime(DATE '1970-01-01' + CAST(floor(epoch(data_conclusao) / 86400) AS INTEGER), '%Y-%m') AS mes,
+              count(*) AS aulas
+       FROM p GROUP BY 1, 2),
+m AS (SELECT DISTINCT id, aluno_id FROM matriculas)
+SELECT pm.mes, CAST(count(DISTINCT m.aluno_id) AS BIGINT) AS alunos_ativos,
+       CAST(count(DISTINCT pm.matricula_id) AS BIGINT) AS matriculas_ativas, CAST(sum(pm.aulas) AS BIGINT) AS aulas_concluidas
+FROM pm JOIN m ON m.id = pm.matricula_id
+GROUP BY pm.mes
+"""

@@ -99,3 +99,11 @@ def review_lag(spark: SparkSession, root: str) -> DataFrame:
 
 def category_mix_by_student(spark: SparkSession, root: str) -> DataFrame:
     return insights.category_mix_by_student(_db(spark, root))
+
+
+def course_completion_time(spark: SparkSession, root: str) -> DataFrame:
+    return insights.course_completion_time(_db(spark, root))
+
+
+def monthly_active_students(spark: SparkSession, root: str) -> DataFrame:
+    return insights.monthly_active_students(_db(spark, root))

@@ -198,3 +198,23 @@ def test_category_mix_shares_add_up_per_student(golden):
         paid = [r["perc_faturamento"] for r in shares if r["perc_faturamento"] is not None]
         if paid:
             assert abs(sum(paid) - 100) <= Decimal("0.01") * len(paid)
+
+
+def test_median_days_with_a_hot_group_equals_brute_force(spark):
+    """One group holds most rows, spread over many partitions; NULL values are ignored."""
+    import random
+    import statistics
+
+    from lectern.operators.medians import median_days
+
+    rnd = random.Random(5)
+    data = [(1 if i % 4 else rnd.randint(2, 9), rnd.randint(-30, 400) if i % 50 else None) for i in range(20000)]
+    df = spark.createDataFrame(data, "g long, v int").repartition(16)
+    got = {r["g"]: (r["n"], r["mediana_dias"], r["min_dias"], r["max_dias"]) for r in median_days(df, "g", "v", "n").collect()}
+    groups = {}
+    for g, v in data:
+        if v is not None:
+            groups.setdefault(g, []).append(v)
+    expected = {g: (len(v), Decimal(str(statistics.median(v))).quantize(Decimal("0.1")), min(v), max(v))
+                for g, v in groups.items()}
+    assert got == expected
