@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from lectern.functions.exprs import as_date, distinct_ids, is_not, is_revenue, month_text, ratio2, utc_instant
 from lectern.operators import facts
 from lectern.operators.medians import median_days
+from lectern.operators.ordered import min_after_in_group
 from lectern.operators.reports import course_completion_rates, ratio2_sql
 from lectern.sources.tables import Tables
 
@@ -841,3 +842,47 @@ SELECT pm.mes, CAST(count(DISTINCT m.aluno_id) AS BIGINT) AS alunos_ativos,
 FROM pm JOIN m ON m.id = pm.matricula_id
 GROUP BY pm.mes
 """
+
+
+REPEAT_WINDOW_DAYS = 90
+
+
+def repeat_enrollments(db: Tables, days: int = REPEAT_WINDOW_DAYS) -> DataFrame:
+    """Per enrollment month: enrollments, and those followed by the same student's next enrollment within ``days``.
+
+    The next enrollment is the student's earliest one on a strictly later
+    date, so several enrollments on one day do not count as repeats of each
+    other.  Enrollments without a student or a date are left out.  The next
+    date comes from an ordered scan over range partitions (no window per
+    student and no pairs within a student), so a student with a large share
+    of all enrollments is still split over many tasks.
+    """
+    rows = (
+        facts.enrollments(db, "aluno_id", "data_matricula")
+        .where(F.col("aluno_id").isNotNull() & F.col("data_matricula").isNotNull())
+        .withColumn("_ordem", F.col("data_matricula").cast("timestamp"))
+    )
+    scanned = min_after_in_group(rows, "aluno_id", "_ordem", "data_matricula", "_proxima")
+    followed = F.datediff("_proxima", "data_matricula") <= days
+    return (
+        scanned.groupBy(month_text("data_matricula").alias("mes"))
+        .agg(F.count("*").alias("matriculas"), F.count_if(followed).alias(f"seguidas_{days}d"))
+        .withColumn(f"perc_seguidas_{days}d", ratio2(F.col(f"seguidas_{days}d") * 100, "matriculas"))
+        .orderBy("mes")
+    )
+
+
+REPEAT_ENROLLMENTS_SQL = f"""
+WITH m AS (SELECT DISTINCT id, aluno_id, data_matricula FROM matriculas
+           WHERE aluno_id IS NOT NULL AND data_matricula IS NOT NULL),
+n AS (SELECT a.data_matricula,
+             (SELECT min(b.data_matricula) FROM m b
+              WHERE b.aluno_id = a.aluno_id AND b.data_matricula > a.data_matricula) AS prox
+      FROM m a),
+g AS (SELECT strftime(data_matricula, '%Y-%m') AS mes, count(*) AS n,
+             count(*) FILTER (WHERE prox - data_matricula <= {REPEAT_WINDOW_DAYS}) AS r
+      FROM n GROUP BY 1)
+SELECT mes, CAST(n AS BIGINT) AS matriculas, CAST(r AS BIGINT) AS seguidas_{REPEAT_WINDOW_DAYS}d,
+       {ratio2_sql('100 * r', 'n')} AS perc_seguidas_{REPEAT_WINDOW_DAYS}d
+FROM g
+"""

@@ -107,3 +107,7 @@ def course_completion_time(spark: SparkSession, root: str) -> DataFrame:
 
 def monthly_active_students(spark: SparkSession, root: str) -> DataFrame:
     return insights.monthly_active_students(_db(spark, root))
+
+
+def repeat_enrollments(spark: SparkSession, root: str) -> DataFrame:
+    return insights.repeat_enrollments(_db(spark, root))

@@ -24,7 +24,7 @@ PER_ROW_QUERIES = [
     insights.cross_course_progress, insights.lesson_completion_counts, changes.late_changes,
     changes.status_transitions, audits.validate_all, insights.email_duplicate_groups, insights.lesson_dropoff,
     insights.review_lag, insights.category_mix_by_student, insights.course_completion_time,
-    insights.monthly_active_students,
+    insights.monthly_active_students, insights.repeat_enrollments,
 ]
 
 

@@ -218,3 +218,32 @@ def test_median_days_with_a_hot_group_equals_brute_force(spark):
     expected = {g: (len(v), Decimal(str(statistics.median(v))).quantize(Decimal("0.1")), min(v), max(v))
                 for g, v in groups.items()}
     assert got == expected
+
+
+def test_repeat_enrollments_with_a_hot_student_equals_brute_force(spark):
+    """One student holds most enrollments, several on the same day; results equal a brute-force count."""
+    import datetime as dt
+    import random
+
+    rnd = random.Random(3)
+    start = dt.date(2024, 1, 1)
+    enrollments = []
+    for mid in range(1, 3001):
+        student = 1 if mid <= 2000 else rnd.randint(2, 200)
+        when = start + dt.timedelta(days=rnd.randint(0, 700) if student == 1 else rnd.randint(0, 400))
+        enrollments.append((mid, student, 1, when, None, "ativa", Decimal("1.00")))
+    enrollments.append((3001, None, 1, start, None, "ativa", Decimal("1.00")))  # no student: left out
+    enrollments.append(enrollments[5])  # an identical copy counts once
+    db = make_db(spark, matriculas=enrollments)
+    got = {r["mes"]: (r["matriculas"], r["seguidas_90d"]) for r in insights.repeat_enrollments(db).collect()}
+    unique = {r[0]: r for r in enrollments if r[1] is not None}
+    dates = {}
+    for _, student, _, when, *_ in unique.values():
+        dates.setdefault(student, []).append(when)
+    expected = {}
+    for _, student, _, when, *_ in unique.values():
+        later = [x for x in dates[student] if x > when]
+        month = when.strftime("%Y-%m")
+        n, r = expected.get(month, (0, 0))
+        expected[month] = (n + 1, r + (1 if later and (min(later) - when).days <= 90 else 0))
+    assert got == expected
