@@ -8,10 +8,14 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings every job relies on: adaptive execution (runtime re-planning,
-# partition coalescing and skew-join splitting), UTC session time, and no
-# web UI.  Shuffle partitions are sized for the cluster by the caller.
+# partition coalescing and skew-join splitting), UTC session time, no web
+# UI, and streaming state kept in RocksDB (off the JVM heap), because the
+# de-duplication state of the streaming jobs grows with the number of ids.
+# Shuffle partitions are sized for the cluster by the caller.
 DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",

@@ -12,7 +12,8 @@ Repeated rows are dropped with a streaming ``dropDuplicates`` on the row id,
 so a copy counts once even when it arrives in a later batch.  There is no
 watermark: nothing is dropped for arriving late, and the de-duplication
 state holds one entry per distinct id, spread over the state store's
-partitions.  For large tables use the RocksDB state store provider.
+partitions.  Sessions from ``build_session`` keep it in the RocksDB state
+store, off the JVM heap.
 
 The ``*_result`` functions read the current result, joining the running
 values with the static tables where a report needs them.
