@@ -121,7 +121,7 @@ def label_model(votes: np.ndarray, marked: np.ndarray, rounds: int = 20) -> np.n
     return toxic
 
 
-def linear_classifier(features: np.ndarray, target: np.ndarray, penalty: float = 0.02, rounds: int = 400) -> np.ndarray:
+def linear_classifier(features: np.ndarray, target: np.ndarray, penalty: float = 0.005, rounds: int = 1000) -> np.ndarray:
     """Weights, the constant last, of a logistic regression on probabilities."""
     x = np.hstack([features, np.ones((len(features), 1), np.float32)])
     weights, speed = np.zeros(x.shape[1]), np.zeros(x.shape[1])
