@@ -28,7 +28,7 @@ from lectern.session import shared_root
 ORDER = 6  # a byte and the five before it
 NODES = 1 << 21
 WORDS = 1 << 20  # words that make up one in so many of all tokens are sent to all tasks
-HELD = 1 << 20  # counts that a task holds before it hands them on
+HELD = 1 << 19  # counts that a task holds before it hands them on
 SYMBOLS = 257
 END = np.uint64(0)
 
@@ -144,7 +144,7 @@ class Trie:
 class Scorer:
     """Remembers the probabilities of grams it has met, one for each slot of a fixed table."""
 
-    def __init__(self, trie: Trie, bits: int = 22) -> None:
+    def __init__(self, trie: Trie, bits: int = 21) -> None:
         self.trie, self.shift = trie, np.uint64(64 - bits)
         self.keys, self.values = np.full(1 << bits, ~np.uint64(0)), np.zeros(1 << bits)
 
