@@ -41,7 +41,7 @@ def near_duplicate(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 def decontamination(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Cut benchmark passages out of the texts."""
-    clean = find_overlaps(docs, spark.read.parquet(f"{folder}/benchmark.parquet"), cut=True).drop("overlap")
+    clean = find_overlaps(docs, spark.read.parquet(f"{folder}/benchmark.parquet"), cut=True, name="_overlap")
     if "n_chars" in docs.columns:
         clean = clean.withColumn("n_chars", F.length("text").cast("long"))
     return clean.select(*docs.columns)

@@ -84,8 +84,8 @@ def _cut(column: pa.Array, spans: list[list[tuple[int, int]]]) -> pa.Array:
     return pa.array(texts, column.type)
 
 
-def find_overlaps(docs: DataFrame, benchmark: DataFrame, window: int = 10, cut: bool = False) -> DataFrame:
-    """Add ``overlap`` to ``docs``: n_words, n_hit, items (sorted ids as text) and spans of bytes to remove.
+def find_overlaps(docs: DataFrame, benchmark: DataFrame, window: int = 10, cut: bool = False, name: str = "overlap") -> DataFrame:
+    """Add the column ``name`` to ``docs``: n_words, n_hit, items (sorted ids as text) and spans of bytes to remove.
 
     Words are runs of letters, digits and characters outside ASCII, compared with A-Z
     lower-cased.  A phrase is ``window`` consecutive words of a benchmark item, or
@@ -93,7 +93,7 @@ def find_overlaps(docs: DataFrame, benchmark: DataFrame, window: int = 10, cut:
     Spans (start, stop exclusive, in the UTF-8 text) join hit words that follow each
     other.  The column ``text`` is left out, or with ``cut`` returned without the
     spans.  Null and wordless texts have no words and lose nothing.  Items without id
-    hit words but are not listed.  An earlier column ``overlap`` is replaced.
+    hit words but are not listed.  An earlier column ``name`` is replaced.
 
     The benchmark is broadcast; one over 256 MB is refused, to be given in parts.
     """
@@ -104,7 +104,7 @@ def find_overlaps(docs: DataFrame, benchmark: DataFrame, window: int = 10, cut:
     shared = docs.sparkSession.sparkContext.broadcast(_phrases(items.distinct().toArrow(), window))
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, phrases, owner, names = shared.value
+        known, phrases, owner, ids = shared.value
         shortest = int((phrases > 0).sum(1).min()) if len(phrases) else 0
         for batch in batches:
             if not batch.num_rows:
@@ -127,7 +127,7 @@ def find_overlaps(docs: DataFrame, benchmark: DataFrame, window: int = 10, cut:
                 hit = np.cumsum(change)[:-1] > 0
                 doc = np.searchsorted(starts, at, "right") - 1
                 for d, i in np.unique(np.stack([doc, owner[phrase]]), axis=1).T.tolist():
-                    items[d].append(names[i])
+                    items[d].append(ids[i])
             n_hit = np.diff(np.concatenate([[0], np.cumsum(hit)])[starts])
             spans = [[] for _ in items]
             for d in np.flatnonzero(n_hit):
@@ -141,9 +141,9 @@ def find_overlaps(docs: DataFrame, benchmark: DataFrame, window: int = 10, cut:
             columns = dict(zip(batch.schema.names, batch.columns))
             text = columns.pop("text")
             columns |= {"text": _cut(text, spans)} if cut else {}
-            yield pa.RecordBatch.from_pydict(columns | {"overlap": overlap})
+            yield pa.RecordBatch.from_pydict(columns | {name: overlap})
 
-    docs = docs.drop("overlap").withColumn("text", F.col("text").cast("string"))
+    docs = docs.drop(name).withColumn("text", F.col("text").cast("string"))
     fields = [f for f in docs.schema if f.name != "text"] + [T.StructField("text", T.StringType())] * cut
     overlap = "n_words long, n_hit long, items array<string>, spans array<struct<start: long, stop: long>>"
-    return docs.mapInArrow(task, T.StructType([*fields, T.StructField("overlap", T._parse_datatype_string(overlap))]))
+    return docs.mapInArrow(task, T.StructType([*fields, T.StructField(name, T._parse_datatype_string(overlap))]))
