@@ -71,14 +71,15 @@ def min_after_in_group(df: DataFrame, group: str, order: str, value: str, out: s
     ``order`` is strictly greater (NULL when there is none).  ``order`` is a timestamp."""
     key = F.unix_micros(order)
     rows = _frozen(df, [group, order])
-    after = Window.partitionBy(PART, group).orderBy(key).rangeBetween(1, Window.unboundedFollowing)
+    # From the latest row on, so that the frame only grows and each row is added once.
+    after = Window.partitionBy(PART, group).orderBy(key.desc()).rangeBetween(Window.unboundedPreceding, -1)
     scanned = rows.withColumn("_local", F.min(value).over(after))
     slices = rows.groupBy(PART, group).agg(F.min(value).alias("_fatia"))
     later = slices.select(
         PART,
         group,
         F.min("_fatia")
-        .over(Window.partitionBy(group).orderBy(PART).rowsBetween(1, Window.unboundedFollowing))
+        .over(Window.partitionBy(group).orderBy(F.desc(PART)).rowsBetween(Window.unboundedPreceding, -1))
         .alias("_seguintes"),
     )
     return scanned.join(later, [PART, group]).select(*df.columns, F.least("_local", "_seguintes").alias(out))

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lectern.model import COURSE_TABLES
-from lectern.operators import changes, generate, integrity, intake, maintain
+from lectern.operators import changes, corrections, course_pages, generate, integrity, intake, maintain
 from lectern.operators import reports as report_ops
 from lectern.operators.reports import REPORTS
 from lectern.plans import reports as standard_reports
@@ -189,6 +189,40 @@ def append_students_checked(
     return new_rows
 
 
+# ---------------------------------------------------------------- progress corrections
+
+
+def apply_progress_corrections(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Apply the correction batches that break no rule and write the new progress table.
+
+    The corrections of refused batches are written with their rule labels.
+    """
+    folder = _folder(spark, "apply_progress_corrections", out)
+    db = Tables.read(spark, root)
+    write_table(corrections.judge_corrections(db, spark.read.parquet(table_path(root, "correcoes_progresso"))), folder, "correcoes")
+    judged = spark.read.parquet(table_path(folder, "correcoes"))
+    write_table(judged.where(~F.col("aplicada")).select("lote_id", "progresso_id", "regras"), folder, "lotes_recusados")
+    write_table(corrections.apply_corrections(db.progresso_aulas, judged), folder, "progresso_aulas")
+    return judged
+
+
+# ---------------------------------------------------------------- course pages
+
+
+def course_documents(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Write one JSON document per course, ready for a web API to serve."""
+    folder = _folder(spark, "course_documents", out)
+    write_table(course_pages.course_documents(Tables.read(spark, root)), folder, "documentos")
+    documents = spark.read.parquet(table_path(folder, "documentos"))
+    documents.write.option("ignoreNullFields", False).json(f"{folder}/json")
+    return documents
+
+
+def related_courses(spark: SparkSession, root: str) -> DataFrame:
+    """The five courses related most closely to each course."""
+    return course_pages.related_courses(Tables.read(spark, root))
+
+
 # ---------------------------------------------------------------- enrollment changes
 
 
@@ -320,10 +354,6 @@ SELECT t.tabela, CAST(t.ids - coalesce(q.n, 0) AS BIGINT) AS validas, CAST(coale
 FROM t LEFT JOIN q ON q.tabela = t.tabela
 """
 
-REPORTING_BATCH_SQL = "\nUNION ALL\n".join(
-    f"SELECT '{name}' AS relatorio, CAST(count(*) AS BIGINT) AS linhas FROM ({getattr(report_ops, name.upper() + '_SQL')}) r"
-    for name in REPORTS
-)
 
 APPLY_ENROLLMENT_CHANGES_SQL = changes.APPLY_ENROLLMENT_CHANGES_SQL
 IMPORT_STUDENTS_CSV_SQL = intake.IMPORT_STUDENTS_CSV_SQL

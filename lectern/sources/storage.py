@@ -15,6 +15,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from lectern.session import path_exists
 from lectern.sources.tables import table_path
 
 MANIFEST = "_manifest"
@@ -44,8 +45,4 @@ def write_dataset(spark: SparkSession, tables: Mapping[str, DataFrame], folder:
 
 def dataset_is_complete(spark: SparkSession, folder: str) -> bool:
     """True when the folder's manifest was written (the load finished)."""
-    try:
-        spark.read.parquet(table_path(folder, MANIFEST)).limit(1).collect()
-    except Exception:
-        return False
-    return True
+    return path_exists(spark, f"{table_path(folder, MANIFEST)}/_SUCCESS")

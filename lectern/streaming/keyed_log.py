@@ -17,6 +17,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lectern.session import path_exists
+
 BATCH = "lote"
 
 
@@ -26,11 +28,14 @@ def append_batch(df: DataFrame, folder: str, batch_id: int) -> None:
 
 
 def read_log(spark: SparkSession, folder: str, schema: str) -> DataFrame:
-    """All appended rows with their batch id; empty (with the schema) before the first batch."""
-    try:
-        return spark.read.parquet(folder)
-    except Exception:
+    """All appended rows with their batch id; empty before the first batch.
+
+    Only a folder that does not exist counts as empty; any other failure to read
+    it is an error.
+    """
+    if not path_exists(spark, folder):
         return spark.createDataFrame([], f"{schema}, {BATCH} int")
+    return spark.read.schema(f"{schema}, {BATCH} int").parquet(folder)
 
 
 def latest_by_batch(log: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -232,6 +232,62 @@ def test_read_csv_checked(spark, scratch):
     ]
 
 
+def test_csv_columns_follow_the_header_and_surplus_fields_are_refused(spark, scratch):
+    from lectern.sources.csv_ingest import read_csv_checked
+
+    # Made-up category lines: one fits, one has an unquoted comma, one lacks a field.
+    with open(f"{scratch}/categorias.csv", "w", encoding="utf-8") as out:
+        out.write("id,descricao,nome\n1,\"pintura, desenho\",Artes\n2,pintura, desenho,Artes\n3,curto\n")
+    valid, rejected = read_csv_checked(spark, f"{scratch}/categorias.csv", "categorias")
+    assert rows(valid, "id", "nome", "descricao") == [(1, "Artes", "pintura, desenho")]
+    assert sorted(rows(rejected, "linha_original", "regras")) == [
+        ("2,pintura, desenho,Artes", ["linha:campos"]), ("3,curto", ["linha:campos"])]
+    for number, header in enumerate(("id,nome,nome", "id,descricao", "id,nome,outra")):
+        path = f"{scratch}/bad{number}.csv"
+        with open(path, "w", encoding="utf-8") as out:
+            out.write(f"{header}\n1,a,b\n")
+        with pytest.raises(ValueError, match="header"):
+            read_csv_checked(spark, path, "categorias")
+
+
+def test_unreadable_stream_results_are_an_error(spark, scratch):
+    from lectern.streaming.keyed_log import read_log
+
+    assert read_log(spark, f"{scratch}/none", "id bigint").count() == 0
+    with open(f"{scratch}/part.parquet", "w") as out:
+        out.write("not a table")
+    with pytest.raises(Exception, match="(?i)parquet"):
+        read_log(spark, scratch, "id bigint").collect()
+
+
+def test_corrections_are_applied_by_whole_batches(spark, golden):
+    from lectern.operators.corrections import apply_corrections, judge_corrections
+
+    new = [(1, 1, None, None, 9), (2, 1, False, None, None), (3, 2, None, None, 31), (4, 2, None, None, 1), (99, 3, True, None, None),
+           (5, 4, True, None, -1)]
+    schema = "progresso_id bigint, lote_id bigint, concluida boolean, data_conclusao timestamp, tempo_assistido_minutos int"
+    judged = judge_corrections(golden, spark.createDataFrame(new, schema))
+    got = {r.progresso_id: (r.aplicada, r.regras, r.concluida, r.tempo_assistido_minutos) for r in judged.collect()}
+    assert got == {
+        1: (True, [], True, 9), 2: (True, [], False, 20), 3: (False, ["tempo_assistido_minutos:excede"], True, 30),
+        4: (False, [], True, 10), 99: (False, ["progresso_id:inexistente"], None, None),
+        5: (False, ["concluida:data", "tempo_assistido_minutos:faixa"], False, 5)}
+    table = {r.id: (r.concluida, r.data_conclusao is None, r.tempo_assistido_minutos)
+             for r in apply_corrections(golden.progresso_aulas, judged).collect()}
+    assert table == {1: (True, False, 9), 2: (False, True, 20), 3: (True, False, 30), 4: (True, False, 10), 5: (False, True, 5),
+                     6: (True, False, 10)}
+
+
+def test_course_pages(golden):
+    from lectern.operators.course_pages import course_documents, related_courses
+
+    page = {r.curso_id: r for r in course_documents(golden).collect()}
+    assert [(m.id, [a.id for a in m.aulas]) for m in page[1].modulos] == [(2, [3, 2]), (1, [1])]
+    assert (page[1].total_minutos, page[1].media_avaliacoes, page[1].qtd_avaliacoes) == (60, D("5.00"), 2)
+    assert [(m.id, m.aulas) for m in page[3].modulos] == [(5, [])] and page[3].media_avaliacoes is None
+    assert sorted(rows(related_courses(golden))) == [(1, 1, 2, 2, 2 / 3), (1, 2, 3, 1, 1 / 3), (2, 1, 1, 2, 2 / 3), (3, 1, 1, 1, 1 / 3)]
+
+
 def test_ordered_scans_split_a_hot_enrollment(spark):
     """One enrollment with most of the feed: results equal a brute-force answer."""
     import random
