@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lectern.functions.exprs import distinct_ids, is_revenue
+from lectern.session import shared_root
 from lectern.sources.tables import Tables
 
 
@@ -47,6 +48,17 @@ def lessons_per_course(db: Tables) -> DataFrame:
     return lesson_course(db).groupBy("curso_id").agg(F.count_distinct("aula_id").alias("aulas"))
 
 
+def course_sizes(db: Tables) -> DataFrame:
+    """(curso_id, titulo, aulas) of every course, ``aulas`` NULL without lessons.
+
+    Written out first: joined as a stored table, and once, a course with a large
+    share of all enrollments can be split over tasks.
+    """
+    shared_root(db.cursos.sparkSession)
+    courses = db.cursos.select(F.col("id").alias("curso_id"), "titulo")
+    return courses.join(lessons_per_course(db), "curso_id", "left").checkpoint()
+
+
 def completed_per_enrollment(db: Tables) -> DataFrame:
     """(matricula_id, concluidas): distinct completed progress ids, on any lesson."""
     return (

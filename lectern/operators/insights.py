@@ -51,8 +51,7 @@ def student_transcript(db: Tables) -> DataFrame:
             F.col("id").alias("matricula_id"), "aluno_id", "curso_id", "status", "data_matricula", "data_conclusao"
         )
         .join(db.alunos.select(F.col("id").alias("aluno_id"), "nome"), "aluno_id")
-        .join(db.cursos.select(F.col("id").alias("curso_id"), "titulo"), "curso_id", "left")
-        .join(facts.lessons_per_course(db), "curso_id", "left")
+        .join(facts.course_sizes(db), "curso_id", "left")
         .join(facts.completed_per_enrollment(db), "matricula_id", "left")
         .join(latest_review, "matricula_id", "left")
         .select(
@@ -72,7 +71,7 @@ SELECT m.id AS matricula_id, m.aluno_id, al.nome, m.curso_id, c.titulo, m.status
        {ratio2_sql('100 * coalesce(done.d, 0)', 'tot.total')} AS perc_conclusao, rv.nota
 FROM m JOIN alunos al ON al.id = m.aluno_id
 LEFT JOIN cursos c ON c.id = m.curso_id
-LEFT JOIN tot ON tot.curso_id = m.curso_id
+LEFT JOIN tot ON tot.curso_id = c.id
 LEFT JOIN done ON done.matricula_id = m.id
 LEFT JOIN rv ON rv.matricula_id = m.id
 """

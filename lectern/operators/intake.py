@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from lectern.functions.exprs import as_date, utc_instant
 from lectern.operators.integrity import EARLIEST_BIRTH, EMAIL_PATTERN, EMAIL_PATTERN_FULL
 from lectern.operators.maintain import assign_ids
+from lectern.session import shared_root
 
 DATE_TEXT = r"^\d{4}-\d{2}-\d{2}\z"
 TIME_TEXT = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\z"
@@ -60,19 +61,20 @@ def screen_student_signups(raw: DataFrame, alunos: DataFrame, as_of: dt.date | s
     day = as_date(as_of)
     email, nome, birth_text = F.col("email"), F.col("nome"), F.col("data_nascimento")
     has_email = email.isNotNull() & (email != "")
-    first_line = (
-        raw.where(has_email).groupBy(F.lower("email").alias("_email")).agg(F.min("linha").alias("_primeira"))
-    )
-    known = (
-        alunos.where(F.col("email").isNotNull())
-        .select(F.lower("email").alias("_email"))
-        .distinct()
-        .withColumn("_existente", F.lit(True))
+    # One row per address, written out first: joined as a stored table, and once, an
+    # address on a large share of all lines can be split over tasks.
+    shared_root(raw.sparkSession)
+    addresses = (
+        raw.where(has_email).select(F.lower("email").alias("_email"), "linha", F.lit(None).cast("boolean").alias("existente"))
+        .unionByName(alunos.where(F.col("email").isNotNull()).select(
+            F.lower("email").alias("_email"), F.lit(None).cast("bigint").alias("linha"), F.lit(True).alias("existente")))
+        .groupBy("_email").agg(F.min("linha").alias("_primeira"), F.max("existente").alias("_existente"))
+        .where("_primeira is not null")
+        .checkpoint()
     )
     lines = (
         raw.withColumn("_email", F.lower("email"))
-        .join(first_line, "_email", "left")
-        .join(known, "_email", "left")
+        .join(addresses, "_email", "left")
         .withColumn("_nascimento", _parsed_birth())
     )
     birth_missing = birth_text.isNull() | (F.btrim(birth_text, F.lit(" ")) == "")
@@ -99,13 +101,18 @@ def screen_student_signups(raw: DataFrame, alunos: DataFrame, as_of: dt.date | s
 def accepted_students(
     raw: DataFrame, alunos: DataFrame, as_of: dt.date | str = "2024-08-31", next_id: int = 1
 ) -> DataFrame:
+    """The lines that the screening accepts, as ``typed_students``."""
+    accepted = screen_student_signups(raw, alunos, as_of).where("aceita").select("linha")
+    return typed_students(raw.join(accepted, "linha", "left_semi"), as_of, next_id)
+
+
+def typed_students(accepted: DataFrame, as_of: dt.date | str = "2024-08-31", next_id: int = 1) -> DataFrame:
     """Accepted lines as typed student rows: (linha, id, nome, email, data_nascimento, data_cadastro).
 
     Ids are next_id, next_id+1, ... in ascending linha; a line without a
     sign-up time gets as_of at 00:00 UTC.
     """
-    accepted = screen_student_signups(raw, alunos, as_of).where("aceita").select("linha")
-    rows = raw.join(accepted, "linha", "left_semi").select(
+    rows = accepted.select(
         "linha",
         "nome",
         "email",

@@ -156,15 +156,14 @@ def check_row_consistency(db: Tables) -> DataFrame:
 def _shared_key(df: DataFrame, table: str, key: list[Column], label: str) -> DataFrame:
     """Every id whose key value is also held by another id (NULL keys skipped)."""
     names = [f"_k{i}" for i in range(len(key))]
-    pairs = (
-        df.select(*[k.alias(n) for k, n in zip(key, names)], "id")
-        .where(reduce(lambda a, b: a & b, [F.col(n).isNotNull() for n in [*names, "id"]]))
-        .distinct()
+    held = df.select(*[k.alias(n) for k, n in zip(key, names)], "id").where(
+        reduce(lambda a, b: a & b, [F.col(n).isNotNull() for n in [*names, "id"]])
     )
-    shared = pairs.groupBy(*names).count().where(F.col("count") > 1).select(*names)
-    return pairs.join(shared, names, "left_semi").select(
+    # One grouping finds the few shared keys; only their rows are then looked up.
+    shared = held.groupBy(*names).agg(F.min("id").alias("_a"), F.max("id").alias("_b")).where("_a <> _b").select(*names)
+    return held.join(shared, names, "left_semi").select(
         F.lit(table).alias("tabela"), "id", F.lit(label).alias("regra")
-    )
+    ).distinct()
 
 
 def _repeated_ids(df: DataFrame, table: str) -> DataFrame:

@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lectern.operators import integrity
 from lectern.plans.reports import REPORT_DATE
-from lectern.sources.tables import Tables
+from lectern.session import job_folder
+from lectern.sources.storage import write_table
+from lectern.sources.tables import Tables, table_path
 
 
 def _db(spark: SparkSession, root: str) -> Tables:
@@ -61,5 +63,8 @@ def check_watch_time(spark: SparkSession, root: str) -> DataFrame:
     return integrity.check_watch_time(_db(spark, root))
 
 
-def validate_all(spark: SparkSession, root: str) -> DataFrame:
-    return integrity.validate_all(_db(spark, root), REPORT_DATE)
+def validate_all(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Write the list of all violations as the table ``violacoes`` and return it."""
+    folder = out or job_folder(spark, "validate_all")
+    write_table(integrity.validate_all(_db(spark, root), REPORT_DATE), folder, "violacoes")
+    return spark.read.parquet(table_path(folder, "violacoes"))

@@ -171,7 +171,7 @@ def import_students_csv(
 def append_students_checked(
     spark: SparkSession, root: str, out: str | None = None, as_of: dt.date = REPORT_DATE
 ) -> DataFrame:
-    """Append the accepted sign-up lines to the students as one checked batch.
+    """Import the sign-up file and append its accepted lines to the students as one checked batch.
 
     New ids continue after the largest existing id, in line order, without
     gaps.  The batch is re-checked together with the existing students
@@ -180,9 +180,10 @@ def append_students_checked(
     """
     folder = _folder(spark, "append_students_checked", out)
     alunos = read_table(spark, root, "alunos")
-    raw = read_table(spark, root, "importacao_alunos")
+    import_students_csv(spark, root, f"{folder}/importacao")
+    accepted = spark.read.parquet(table_path(f"{folder}/importacao", "aceitas"))
     next_id = (alunos.agg(F.max("id")).first()[0] or 0) + 1
-    write_table(intake.accepted_students(raw, alunos, as_of, next_id), folder, "novos")
+    write_table(intake.typed_students(accepted, as_of, next_id), folder, "novos")
     new_rows = spark.read.parquet(table_path(folder, "novos"))
     changed, _ = maintain.append_rows(Tables({"alunos": alunos}, names=["alunos"]), "alunos", new_rows.drop("linha"), as_of)
     write_table(changed.alunos, folder, "alunos")

@@ -10,7 +10,8 @@ from lectern.plans import audits, changes, insights, reports
 
 
 def _plan(df) -> str:
-    df.write.format("noop").mode("overwrite").save()
+    """The plan that ran: the frame's own, final after it has been collected."""
+    df.collect()
     return df._jdf.queryExecution().executedPlan().toString()
 
 
@@ -122,3 +123,37 @@ def test_shuffle_partitions_follow_the_dataset_size(spark, data_dir):
                 spark.conf.unset(k)
             else:
                 spark.conf.set(k, v)
+
+
+def test_a_hot_course_is_split_in_the_transcript(spark, golden):
+    """Most enrollments are of one course: the join with the courses spreads them over tasks."""
+    from pyspark.sql import functions as F
+
+    from lectern.operators import insights as insight_ops
+    from lectern.operators import reports as report_ops
+
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    saved = {k: spark.conf.get(k, None) for k in settings}
+    n = 100_000
+    enrollments = spark.range(n).repartition(6).select(
+        "id", (F.col("id") % 4 + 1).alias("aluno_id"), F.when(F.col("id") % 10 < 8, 1).otherwise(F.col("id") % 3 + 2).cast("long").alias("curso_id"),
+        F.lit("2024-01-01").cast("date").alias("data_matricula"), F.lit(None).cast("date").alias("data_conclusao"),
+        F.lit("ativa").alias("status"), F.lit(1).cast("decimal(10,2)").alias("valor_pago"))
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        db = golden.replace(matriculas=enrollments)
+        for report in (insight_ops.student_transcript, report_ops.enrollment_completion):
+            plan = _plan(report(db))
+            joins = [line for line in plan.split("== Initial Plan ==")[0].splitlines() if "SortMergeJoin" in line and "curso_id" in line]
+            assert joins and all("skew=true" in line for line in joins), report
+    finally:
+        for k, v in saved.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)
