@@ -17,7 +17,9 @@ threshold; linked documents form components.
 4. Each cluster's texts are read again and compared on their full sets.  A
    search outwards from one document visits every document that it reaches,
    so no link that matters is missed.  Clusters beyond ``CHUNK`` documents are
-   compared in pairs of chunks, spread over tasks.
+   compared in chunks, each with the same few probes, which joins most of a
+   group of copies in time linear to its size.  What stays apart from the largest
+   part is then compared with all of the cluster, in pairs of chunks.
 """
 
 from __future__ import annotations
@@ -40,7 +42,8 @@ BITS = 4  # low bits kept of a minimum
 MISS = 1e-6  # chance that a pair at the threshold shares no band
 SLACK = 0.2  # an estimate may fall short by so much: over four standard errors
 RUN = 2000  # a bucket with more documents counts as one candidate cluster
-CHUNK = 1000
+CHUNK = 1000  # documents of a cluster that are compared in one task
+PROBES = 16  # documents of a larger cluster that are compared with all its others
 
 
 def bands_for(threshold: float) -> int:
@@ -153,17 +156,37 @@ def confirmed_components(docs: DataFrame, clusters: DataFrame, shingle_words: in
                 moved = label != ids[a:b]
                 yield pa.RecordBatch.from_arrays([pa.array(ids[a:b][moved]), pa.array(label[moved])], ["a", "b"])
 
+    texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+
+    def compare(dealt: DataFrame) -> DataFrame:
+        return texts.join(dealt, "doc_id").repartition("task").sortWithinPartitions("task", "doc_id").mapInArrow(task, "a long, b long")
+
     sizes = clusters.groupBy("cluster").agg(F.ceil(F.count("*") / CHUNK).alias("chunks"))
-    own = F.pmod(F.xxhash64("doc_id"), "chunks")
-    other = F.explode(F.sequence(F.lit(0), F.col("chunks") - 1))
-    dealt = clusters.join(sizes, "cluster").select("doc_id", "cluster", own.alias("own"), other.alias("other")).select(
+    placed = clusters.join(sizes, "cluster")
+    probe = F.pmod(F.xxhash64("doc_id", F.lit("probe")), F.greatest(F.lit(1), F.expr(f"chunks * {CHUNK} div {PROBES}"))) == 0
+    chunks = F.when(probe, F.sequence(F.lit(0), F.col("chunks") - 1)).otherwise(F.array(F.pmod(F.xxhash64("doc_id"), "chunks")))
+    found = connected_components(compare(placed.select("doc_id", "cluster", F.explode(chunks).alias("chunk")).select(
+        "doc_id", F.xxhash64("cluster", "chunk").alias("task")))).toDF("doc_id", "component")
+    rest = _between_parts(placed.where("chunks > 1").join(found, "doc_id", "left").select(
+        "doc_id", "cluster", F.coalesce("component", "doc_id").alias("part")))
+    if rest.isEmpty():
+        return found
+    return connected_components(found.toDF("a", "b").union(compare(rest))).toDF("doc_id", "component")
+
+
+def _between_parts(parts: DataFrame) -> DataFrame:
+    """doc_id, task: every two documents of a cluster meet in a task, unless both are in its largest part.
+
+    ``parts`` has doc_id, cluster and part.  A cluster of one part has no rows.
+    """
+    sizes = parts.groupBy("cluster", "part").count().groupBy("cluster").agg(
+        F.max_by("part", F.struct("count", "part")).alias("main"),
+        F.ceil((F.sum("count") - F.max("count")) / CHUNK).alias("loose"), F.ceil(F.max("count") / CHUNK).alias("firm"))
+    is_loose, place = F.col("part") != F.col("main"), F.xxhash64("doc_id")
+    own = F.when(is_loose, F.pmod(place, "loose")).otherwise(F.col("loose") + F.pmod(place, "firm"))
+    others = F.sequence(F.lit(0), F.col("loose") - 1 + F.when(is_loose, F.col("firm")).otherwise(0))
+    return parts.join(sizes.where("loose > 0"), "cluster").select("doc_id", "cluster", own.alias("own"), F.explode(others).alias("other")).select(
         "doc_id", F.xxhash64("cluster", F.least("own", "other"), F.greatest("own", "other")).alias("task"))
-    texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    links = (
-        texts.join(dealt, "doc_id").repartition("task").sortWithinPartitions("task", "doc_id")
-        .mapInArrow(task, "a long, b long")
-    )
-    return connected_components(links).toDF("doc_id", "component")
 
 
 def _linked(sets: list[np.ndarray], threshold: float):

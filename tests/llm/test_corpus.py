@@ -95,8 +95,8 @@ def test_overlaps_are_those_of_a_plain_search(spark, docs):
         assert LETTERS.findall((got[doc].text or "").translate(LOWER)) == left
 
 
-@pytest.mark.parametrize(("size", "percent"), [(3, 85), (5, 80)])
-def test_near_duplicates_are_the_components_of_all_links(docs, size, percent):
+def linked(docs, size, percent):
+    """doc_id to (set size, smallest linked doc_id), by comparing all pairs."""
     sets = {}
     for doc, text in pairs(docs):
         words = SPACED.findall(text.translate(LOWER))
@@ -107,12 +107,29 @@ def test_near_duplicates_are_the_components_of_all_links(docs, size, percent):
             if a < b and sets[a] and 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b]):
                 old, new = max(first[a], first[b]), min(first[a], first[b])
                 first = {k: new if v == old else v for k, v in first.items()}
+    return {k: (len(s), first[k]) for k, s in sets.items()}
+
+
+@pytest.mark.parametrize(("size", "percent"), [(3, 85), (5, 80)])
+def test_near_duplicates_are_the_components_of_all_links(docs, size, percent):
     got = near_duplicates(docs, size, percent / 100).collect()
-    assert {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in got} == {
-        k: (len(s), first[k], first[k] == k) for k, s in sets.items()}
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in got} == linked(docs, size, percent)
+    assert all(r.kept == (r.doc_id == r.component_id) for r in got)
     assert sum(not r.kept for r in got) >= 30
 
 
+@pytest.mark.parametrize("chunk", [1, 5])
+def test_large_clusters_lose_no_link_between_chunks(spark, monkeypatch, chunk):
+    monkeypatch.setattr("lectern.llm.near_duplicates.CHUNK", chunk)
+    monkeypatch.setattr("lectern.llm.near_duplicates.PROBES", 1)
+    words = [f"w{k}" for k in range(400)]
+    chains = [words[at:at + 100] for start in (0, 200) for at in range(start, start + 60, 3)]  # only near neighbours are linked
+    docs = make_docs(spark, [" ".join(w) for w in chains])
+    got = near_duplicates(docs, 3, 0.85).collect()
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in got} == linked(docs, 3, 85)
+    assert {r.component_id for r in got} == {0, 20}
+
+
 def test_word_counts_and_probabilities(docs):
     learn = F.col("doc_id") % 4 != 0
     counts: dict[str, int] = {}
