@@ -49,7 +49,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     grows with the logarithm of the longest path.
     """
     shared_root(links.sparkSession)
-    stars = links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
+    stars = links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct().checkpoint()
     state = None
     while True:
         both = stars.union(stars.select(F.col("b").alias("a"), F.col("a").alias("b")))
