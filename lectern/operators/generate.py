@@ -15,12 +15,13 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lectern.functions.exprs import as_date, distinct_ids, draw, draw_unit, utc_midnight
 from lectern.model import NIVEIS, TIPOS_AULA
 from lectern.operators.maintain import assign_ids
+from lectern.session import shared_root
 
 # Vocabularies for names, specialties, categories, titles and comments.
 FIRST_NAMES = (
@@ -243,33 +244,35 @@ def gen_enrollments(
 def gen_progress(matriculas: DataFrame, modulos: DataFrame, aulas: DataFrame, seed: int = 1) -> DataFrame:
     """3 to min(10, L) distinct lessons of its course per enrollment (all of them when L < 3).
 
-    Lessons are sampled without replacement by ranking the course's lessons
-    on a hash per enrollment; the window holds one enrollment's candidate
-    lessons, a set bounded by the course's curriculum.  Minutes watched run
-    from 0 to the lesson length; a lesson is completed only when fully
-    watched and the enrollment is not cancelled, at 00:00 UTC 1-90 days
-    after enrolling.
+    Lessons are sampled without replacement by sorting the course's lessons
+    on a hash per enrollment.  Each course's lessons are one list, bounded by
+    its curriculum and written out first: joined once as a stored table, a
+    course with a large share of all enrollments can be split over tasks.
+    Minutes watched run from 0 to the lesson length; a lesson is completed
+    only when fully watched and the enrollment is not cancelled, at 00:00 UTC
+    1-90 days after enrolling.
     """
-    lessons = aulas.select(F.col("id").alias("aula_id"), "modulo_id", "duracao_minutos").join(
-        modulos.select(F.col("id").alias("modulo_id"), "curso_id"), "modulo_id"
+    shared_root(aulas.sparkSession)
+    lessons = (
+        aulas.select(F.col("id").alias("aula_id"), "modulo_id", "duracao_minutos")
+        .join(modulos.select(F.col("id").alias("modulo_id"), "curso_id"), "modulo_id")
+        .groupBy("curso_id")
+        .agg(F.collect_list(F.struct("aula_id", "duracao_minutos")).alias("_aulas"))
+        .checkpoint()
     )
-    sizes = lessons.groupBy("curso_id").agg(F.count("*").alias("_l"))
     enrolled = distinct_ids(matriculas, "curso_id", "status", "data_matricula").select(
         F.col("id").alias("matricula_id"), "curso_id", "status", "data_matricula"
-    ).join(sizes, "curso_id")
-    m = F.col("matricula_id")
-    wanted = F.when(F.col("_l") < 3, F.col("_l")).otherwise(
-        F.lit(3) + F.pmod(F.xxhash64(F.lit(seed), F.lit("quantas"), m), F.least(F.col("_l"), F.lit(10)) - 2)
-    )
-    rank = F.row_number().over(
-        Window.partitionBy("matricula_id").orderBy(F.xxhash64(F.lit(seed), m, F.col("aula_id")), "aula_id")
     )
-    picked = (
-        enrolled.withColumn("_k", wanted)
-        .join(lessons.select("curso_id", "aula_id", "duracao_minutos"), "curso_id")
-        .withColumn("_r", rank)
-        .where(F.col("_r") <= F.col("_k"))
+    m, n = F.col("matricula_id"), F.size("_aulas")
+    wanted = F.when(n < 3, n).otherwise(
+        F.lit(3) + F.pmod(F.xxhash64(F.lit(seed), F.lit("quantas"), m), F.least(n, F.lit(10)) - 2)
     )
+    shuffled = F.sort_array(F.transform("_aulas", lambda a: F.struct(
+        F.xxhash64(F.lit(seed), m, a["aula_id"]), a["aula_id"].alias("aula_id"), a["duracao_minutos"].alias("duracao_minutos")
+    )))
+    picked = enrolled.join(lessons, "curso_id").select(
+        "matricula_id", "status", "data_matricula", F.posexplode(F.slice(shuffled, F.lit(1), wanted.cast("int"))).alias("_r", "_aula")
+    ).select("matricula_id", "status", "data_matricula", (F.col("_r") + 1).alias("_r"), "_aula.aula_id", "_aula.duracao_minutos")
     key = m * 100 + F.col("_r")
     watched = F.pmod(F.xxhash64(F.lit(seed), F.lit("minutos"), key), F.col("duracao_minutos") + 1).cast("int")
     done = (watched == F.col("duracao_minutos")) & (F.col("status") != "cancelada")
