@@ -6,10 +6,11 @@ never seen there escapes to the context shortened by a byte.  Symbols that the
 longer context knows are excluded from the shorter one, since the escape rules
 them out.  Half a count of each known symbol pays for the escape.
 
-The counts cover every training text.  A node enters the trie when it makes up
-at least one in ``NODES`` of all training bytes, so each depth has at most that
-many nodes however large the corpus is, and the trie can be sent to all tasks;
-rarer followers are part of the escape.
+The trie holds every byte gram of every training text, so it grows with the corpus.
+It is sharded by the two bytes before the last one: all contexts of a gram that are
+at least two bytes long lie in the gram's shard, and the shorter ones, few for any
+corpus, belong to each.  The probabilities of frequent grams are worked out once and
+sent to all tasks; the other grams of every document are looked up in their shards.
 """
 
 from __future__ import annotations
@@ -26,7 +27,10 @@ from lectern.llm.text import SPACED, byte_grams, find_words, slices
 from lectern.session import shared_root
 
 ORDER = 6  # a byte and the five before it
-NODES = 1 << 21
+GRAMS = 1 << 23  # grams that make up one in so many of all bytes are sent to all tasks
+SHARD = 1 << 19  # counts in a shard of the trie
+ASKED = 1 << 21  # grams that are looked up in a shard at once
+PAIR = (1 << 18) - 1
 WORDS = 1 << 20  # words that make up one in so many of all tokens are sent to all tasks
 HELD = 1 << 19  # counts that a task holds before it hands them on
 SYMBOLS = 257
@@ -88,30 +92,27 @@ def count_corpus(docs: DataFrame) -> DataFrame:
 class Trie:
     """The context trie as sorted arrays, one set for each depth."""
 
-    def __init__(self, grams: dict[int, tuple[np.ndarray, np.ndarray]], texts: int) -> None:
+    def __init__(self, grams: dict[int, tuple[np.ndarray, np.ndarray]]) -> None:
         self.grams = {k: (np.append(keys, ~np.uint64(0)), np.append(n, 0)) for k, (keys, n) in grams.items()}
         self.contexts = {}
-        total = int(grams[1][1].sum()) if len(grams[1][1]) else 0
         for depth in range(ORDER):
             keys, n = grams[depth + 1]
             context = keys >> np.uint64(9)
             first = np.flatnonzero(np.concatenate([[True], context[1:] != context[:-1]])[:len(keys)])
             known = np.diff(np.append(first, len(keys)))
             context = context[first]
-            seen = self.count(depth, context) if depth else np.full(len(context), total)
-            if depth:
-                seen = np.where(context == 0, texts, seen)
             add = lambda x: np.add.reduceat(x, first) if len(first) else x[:0]
             shorter = add(self.count(depth, keys & _mask(depth))) if depth else np.zeros(len(first), np.int64)
             self.contexts[depth] = tuple(np.append(x, x.dtype.type(fill)) for x, fill in (
-                (context, np.iinfo(np.uint64).max), (seen, 0), (known, 0), (add(n), 0), (shorter, 0)))
+                (context, np.iinfo(np.uint64).max), (add(n), 0), (known, 0), (shorter, 0)))
 
     @classmethod
-    def restore(cls, tables: dict) -> Trie:
-        """A trie from the ``vars`` of another, which travel as plain arrays."""
-        trie = cls.__new__(cls)
-        vars(trie).update(tables)
-        return trie
+    def of(cls, short: pa.Table, shard: pa.Table) -> Trie:
+        """The part of the trie in a shard, from kind, key and n of the ``short`` grams and of its own."""
+        kind, key, n = (np.concatenate([t.column(c).to_numpy() for t in (short, shard)]) for c in ("kind", "key", "n"))
+        order = np.lexsort((key, kind))
+        key, n, ends = key[order].view(np.uint64), n[order], np.searchsorted(kind[order], np.arange(1, ORDER + 2))
+        return cls({k: (key[ends[k - 1]:ends[k]], n[ends[k - 1]:ends[k]]) for k in range(1, ORDER + 1)})
 
     def count(self, order: int, keys: np.ndarray) -> np.ndarray:
         known, n = self.grams[order]
@@ -125,14 +126,14 @@ class Trie:
         for depth in reversed(range(ORDER)):
             rows = np.flatnonzero(open_)
             gram = grams[rows] & _mask(depth + 1)
-            keys, seen, known, kept, shorter = self.contexts[depth]
+            keys, seen, known, shorter = self.contexts[depth]
             at = np.searchsorted(keys, gram >> np.uint64(9))
             met = (keys[at] == gram >> np.uint64(9)) & (known[at] > 0)
             rows, gram, at = rows[met], gram[met], at[met]
-            room = seen[at] - ruled_out[rows]
-            mass = kept[at] - ruled_out[rows] - (known[at] - symbols[rows]) / 2
+            left = seen[at] - ruled_out[rows]
+            mass = left - (known[at] - symbols[rows]) / 2
             n = self.count(depth + 1, gram)
-            room = np.maximum(room, 1e-9)
+            room = np.maximum(left, 1e-9)
             hit = n > 0
             out[rows] += np.log10(np.where(hit, (n - 0.5) / room, np.clip(1 - mass / room, 1e-12, 1)))
             open_[rows[hit]] = False
@@ -142,10 +143,10 @@ class Trie:
 
 
 class Scorer:
-    """Remembers the probabilities of grams it has met, one for each slot of a fixed table."""
+    """Probabilities of the frequent grams, NaN for others; remembers those it has met in a table of fixed size."""
 
-    def __init__(self, trie: Trie, bits: int = 21) -> None:
-        self.trie, self.shift = trie, np.uint64(64 - bits)
+    def __init__(self, grams: np.ndarray, logs: np.ndarray, bits: int = 21) -> None:
+        self.grams, self.logs, self.shift = np.append(grams, ~np.uint64(0)), np.append(logs, np.nan), np.uint64(64 - bits)
         self.keys, self.values = np.full(1 << bits, ~np.uint64(0)), np.zeros(1 << bits)
 
     def __call__(self, grams: np.ndarray) -> np.ndarray:
@@ -154,12 +155,23 @@ class Scorer:
         new = np.flatnonzero(self.keys[slots] != grams)
         if len(new):
             own, where = np.unique(grams[new], return_inverse=True)
-            values = self.trie.log10(own)
-            out[new] = values[where]
+            at = np.searchsorted(self.grams, own)
+            out[new] = np.where(self.grams[at] == own, self.logs[at], np.nan)[where]
             self.keys[slots[new]], self.values[slots[new]] = grams[new], out[new]
         return out
 
 
+def _by_shard(grams: np.ndarray, doc: np.ndarray, size: int, shards: int) -> pa.ListArray:
+    """For each of ``size`` documents, its grams in a list for each shard that they need."""
+    place = doc * shards + (grams >> np.uint64(9) & np.uint64(PAIR)).astype(np.int64) % shards
+    order = np.argsort(place, kind="stable")
+    place = place[order]
+    first = np.flatnonzero(np.concatenate([[True], place[1:] != place[:-1]])[:len(place)])
+    lists = pa.ListArray.from_arrays(np.append(first, len(place)).astype(np.int32), pa.array(grams[order].view(np.int64)))
+    rows = pa.StructArray.from_arrays([pa.array((place[first] % shards).astype(np.int32)), lists], ["shard", "grams"])
+    return pa.ListArray.from_arrays(np.searchsorted(place[first], np.arange(size + 1) * shards).astype(np.int32), rows)
+
+
 def score_texts(docs: DataFrame, learn: Column) -> DataFrame:
     """Log10 probability of every text under the trie, beside that under counts of words.
 
@@ -177,22 +189,28 @@ def score_texts(docs: DataFrame, learn: Column) -> DataFrame:
     totals = {kind: (int(n), types) for kind, n, types in counts.groupBy("kind").agg(F.sum("n"), F.count("*")).collect()}
     n_words, n_types = totals.get(0, (0, 0))
     n_bytes = totals.get(1, (0, 0))[0]
-    frequent = F.when(F.col("kind") == 0, F.col("n") * WORDS >= n_words).otherwise(F.col("n") * NODES >= n_bytes)
-    table = counts.where(frequent).toArrow()  # at most WORDS words, and NODES nodes at each depth
-    kind, key, n = (table.column(c).to_numpy() for c in ("kind", "key", "n"))
-    grams = {}
-    for k in range(ORDER + 1):
-        keys, own = key[kind == k].view(np.uint64), n[kind == k]
-        order = np.argsort(keys)
-        grams[k] = keys[order], own[order]
-    words, texts = grams.pop(0), 0
-    if len(words[0]):
-        texts = int(counts.where("kind = 0 and key = 0").agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0])
-    shared = spark.sparkContext.broadcast((np.append(words[0], ~np.uint64(0)), np.append(words[1], 0), vars(Trie(grams, texts))))
+    frequent = F.col("n") * WORDS >= n_words
+    words = counts.where("kind = 0").where(frequent).select("key", "n").toArrow()  # at most WORDS
+    key = words.column("key").to_numpy().view(np.uint64)
+    order = np.argsort(key)
+    short = counts.where("kind in (1, 2)").toArrow()  # at most one for each pair of symbols
+    shards = sum(types for kind, (_, types) in totals.items() if kind > 2) // SHARD + 3 | 1  # odd, so that both bytes of a pair count
+    long = counts.where("kind > 2").withColumn("shard", F.expr(f"cast((shiftright(key, 9) & {PAIR}) % {shards} as int)"))
+    least = n_bytes / GRAMS
+
+    def score_frequent(shard: pa.Table) -> pa.Table:
+        kind, key, n = (shard.column(c).to_numpy() for c in ("kind", "key", "n"))
+        key = key[(kind == ORDER) & (n >= least)]
+        return pa.table({"key": key, "log": Trie.of(short, shard).log10(key.view(np.uint64))})
+
+    often = long.groupBy("shard").applyInArrow(score_frequent, "key long, log double").toArrow().sort_by("key")  # at most GRAMS
+    shared = spark.sparkContext.broadcast((
+        np.append(key[order], ~np.uint64(0)), np.append(words.column("n").to_numpy()[order], 0),
+        often.column("key").to_numpy().view(np.uint64), often.column("log").to_numpy()))
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, often, tables = shared.value
-        scorer, row = Scorer(Trie.restore(tables)), TaskContext.get().partitionId() << 33
+        known, often, grams, logs = shared.value
+        scorer, row = Scorer(grams, logs), TaskContext.get().partitionId() << 33
         for batch in batches:
             for texts in slices(batch.column(0)):
                 words = find_words(texts, SPACED)
@@ -203,24 +221,45 @@ def score_texts(docs: DataFrame, learn: Column) -> DataFrame:
                 n = np.where(known[at] == tokens, often[at], 0)
                 rare = n == 0
                 chars, first = byte_grams(texts, ORDER)
+                score = scorer(chars)
+                asked = np.flatnonzero(np.isnan(score))
+                score[asked] = 0
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(np.arange(row, row + size)), pa.array(np.diff(starts)),
                      pa.array(np.add.reduceat(~rare, starts[:-1], dtype=np.int64)), pa.array(np.add.reduceat(np.log10(n + 1.0), starts[:-1])),
-                     pa.array(np.add.reduceat(scorer(chars), first[:-1])),
+                     pa.array(np.add.reduceat(score, first[:-1])),
                      pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum(rare)])[starts].astype(np.int32), pa.array(tokens[rare].view(np.int64))),
+                     _by_shard(chars[asked], np.searchsorted(first, asked, "right") - 1, size, shards),
                      *(batch.column(k).slice(texts.first, size) for k in (1, 2))],
-                    ["row", "n_tokens", "known", "logs", "score", "rare", "doc_id", "learned"])
+                    ["row", "n_tokens", "known", "logs", "score", "rare", "asked", "doc_id", "learned"])
                 row += size
 
     scored = docs.select("text", "doc_id", "learned").mapInArrow(
-        task, "row long, n_tokens long, known long, logs double, score double, rare array<long>, doc_id long, learned boolean"
+        task, "row long, n_tokens long, known long, logs double, score double, rare array<long>, "
+              "asked array<struct<shard: int, grams: array<long>>>, doc_id long, learned boolean"
     ).checkpoint()
+
+    def score_rest(shard: pa.Table, asked: pa.Table) -> pa.Table:
+        lists = asked.column("grams").combine_chunks()
+        own, where = np.unique(lists.flatten().to_numpy().view(np.uint64), return_inverse=True)
+        first = np.cumsum([0, *lists.value_lengths().to_numpy()])[:-1]
+        logs = Trie.of(short, shard).log10(own)[where]
+        return pa.table({"row": asked.column("row"), "gram_logs": np.add.reduceat(logs, first) if len(first) else logs})
+
+    asked = scored.select("row", F.inline("asked"))
+    parts = (asked.agg(F.sum(F.size("grams"))).first()[0] or 0) // (shards * ASKED) + 1
+    asked = asked.withColumn("part", F.pmod(F.xxhash64("row"), F.lit(parts)))
+    spread = long.withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(parts - 1).cast("long"))))
+    grams = spread.groupBy("shard", "part").cogroup(asked.groupBy("shard", "part")).applyInArrow(score_rest, "row long, gram_logs double")
+    words = scored.select("row", F.explode("rare").alias("key")).join(
+        counts.where("kind = 0").where(~frequent).select("key", "n"), "key")
     rest = (
-        scored.select("row", F.explode("rare").alias("key"))
-        .join(counts.where("kind = 0").where(~frequent).select("key", "n"), "key")
-        .groupBy("row").agg(F.count("*").alias("more"), F.sum(F.log10(F.col("n") + 1)).alias("more_logs"))
+        words.select("row", F.lit(1).alias("more"), F.log10(F.col("n") + 1).alias("more_logs"), F.lit(0.0).alias("gram_logs"))
+        .union(grams.select("row", F.lit(0), F.lit(0.0), "gram_logs"))
+        .groupBy("row").agg(*(F.sum(c).alias(c) for c in ("more", "more_logs", "gram_logs")))
     )
     part = lambda a, b: F.col(a) + F.coalesce(F.col(b), F.lit(0))
-    return scored.join(rest, "row", "left").select(
+    return scored.drop("rare", "asked").join(rest, "row", "left").select(
         "doc_id", "learned", "n_tokens", part("known", "more").alias("n_known"), F.lit(n_words).cast("long").alias("train_tokens"),
-        (part("logs", "more_logs") - F.col("n_tokens") * float(np.log10(n_words + n_types + 1))).alias("base_score"), "score")
+        (part("logs", "more_logs") - F.col("n_tokens") * float(np.log10(n_words + n_types + 1))).alias("base_score"),
+        part("score", "gram_logs").alias("score"))

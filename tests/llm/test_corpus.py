@@ -17,7 +17,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from lectern.llm import queries
+from lectern.llm import ppm, queries
 from lectern.llm.decontamination import find_overlaps
 from lectern.llm.dialogues import rotate_perspectives
 from lectern.llm.fm_index import FMIndex
@@ -161,6 +161,20 @@ def test_next_byte_probabilities_add_up_to_one(spark):
     assert got[0] > got[303]
 
 
+def test_rare_contexts_count_however_large_the_corpus_is(spark):
+    rows = [(0, "plain words " * 200_000), (1, "zqxjkv"), (2, "zqxjkv"), (3, "zqxjkw")]
+    got = {r.doc_id: r.score for r in score_texts(spark.createDataFrame(rows, "doc_id long, text string"), F.col("doc_id") < 2).collect()}
+    assert got[1] == pytest.approx(got[2]) and got[2] > got[3] + 1
+
+
+def test_probabilities_do_not_depend_on_what_is_shared_or_sharded(docs, monkeypatch):
+    score = lambda: {r.doc_id: r.score for r in score_texts(docs, F.col("doc_id") % 4 != 0).collect()}
+    whole = score()
+    for name, value in (("GRAMS", 50), ("SHARD", 1000), ("ASKED", 100)):
+        monkeypatch.setattr(ppm, name, value)
+    assert score() == pytest.approx(whole)
+
+
 def test_shards_are_even_and_keep_equal_texts_together(spark):
     texts = [f"text {k % 900}" * (1 + k % 7) for k in range(3000)] + ["copy"] * 3000 + [None]
     rows = make_docs(spark, texts).select("doc_id", F.length("text").alias("size"), "text", *sort_keys("text", "doc_id"))
