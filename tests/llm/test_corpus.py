@@ -221,6 +221,22 @@ def test_each_speaker_learns_from_their_own_words(spark):
     assert [got[1, "Bo"].text[s.start:s.stop] for s in got[1, "Bo"].loss_spans] == ["Hi é"]
 
 
+@pytest.mark.parametrize("numbered", [True, False])
+def test_long_dialogues_are_whole_for_every_participant(spark, numbered):
+    # Made-up turns: Al speaks only once, at the start.
+    turns = [(1, 0, "system", "Be kind."), (1, 1, "Al", "Hello")] + [(1, k, "BC"[k % 2], f"turn {k:03}") for k in range(2, 600)]
+    turns = [(c, t if numbered or k < 2 else 2, who, text) for k, (c, t, who, text) in enumerate(turns)]
+    got = rotate_perspectives(spark.createDataFrame(turns, "conv_id long, turn long, role string, text string")).collect()
+    assert sorted((r.part, r.speaker) for r in got) == [(part, who) for part in range(3) for who in ("Al", "B", "C")]
+    for who in ("Al", "B", "C"):
+        own = sorted((r for r in got if r.speaker == who), key=lambda r: r.part)
+        assert [r.n_turns for r in own] == [256, 256, 88]
+        assert all(r.text.startswith("<|im_start|>system\nBe kind.<|im_end|>\n") for r in own)
+        assert [r.text[s.start:s.stop] for r in own for s in r.loss_spans] == [text for _, _, role, text in turns if role == who]
+    if numbered:
+        assert all("turn 255" in r.text for r in got if r.part == 1)
+
+
 def test_first_fit_decreasing_takes_the_first_bin_with_room():
     sizes = np.random.default_rng(2).integers(1, 101, 300)
     bins, offsets = first_fit_decreasing(sizes, 100)
