@@ -24,7 +24,7 @@ from lectern.llm.fm_index import FMIndex
 from lectern.llm.near_duplicates import near_duplicates
 from lectern.llm.packing import first_fit_decreasing, pack_documents
 from lectern.llm.ppm import score_texts
-from lectern.llm.quality import judge_quality, keep_good
+from lectern.llm.quality import deal, document_trigrams, judge_quality, keep_good
 from lectern.llm.sharding import even_shards, sort_keys
 from lectern.llm.toxicity import score_held_out
 from lectern.llm.vector_search import nearest_neighbours
@@ -300,6 +300,11 @@ def test_toxicity_and_quality_on_held_out_labels(spark, data_dir):
     assert table.get((1, False), 0) <= 0.01 * table[1, True] and table[0, False] >= 0.7 * (table[0, False] + table.get((0, True), 0))
 
 
+def test_copies_of_a_text_are_spread_over_the_parts(spark):
+    rows = deal(document_trigrams(make_docs(spark, ["the same text"] * 400)), 4).groupBy("part", "shard").count().collect()
+    assert {r.part for r in rows} == {0, 1, 2, 3} and max(r["count"] for r in rows) < 150
+
+
 def test_stages_take_odd_and_empty_tables(spark, scratch):
     rows = [(1, "One text of good words, twice.", "en", "a", 5), (1, "One text of good words, twice.", "en", "a", 5), (2, None, None, None, None),
             (3, "", "en", None, 0), (None, "no id", "xx", None, None), (4, "y" * 200_000, "en", None, None)]
