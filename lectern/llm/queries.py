@@ -89,7 +89,7 @@ def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
 def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity of every document; a third of the labels is held out of training."""
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
-    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    docs = _table(spark, folder, "documents").select("doc_id", "text", "lang")
     scored = score_held_out(docs, _table(spark, folder, "labels"), ~held_out)
     return scored.select("doc_id", held_out.alias("held_out"), F.col("toxicity").alias("score"),
                          (F.col("toxicity") >= 0.7).cast("int").alias("predicted"))

@@ -2,7 +2,7 @@
 
 Insults are named by lexicons and patterns, each a voter that speaks up or stays
 silent on a document.  The lexicons are word stems that labelled toxic documents
-use far more often than others, in whatever language.  A generative label model
+use far more often than others of their language.  A generative label model
 then estimates how often each voter, annotators included, speaks on toxic and on
 clean documents, and how far voters repeat each other; that gives every document of
 the sample a probability of being toxic.  A linear classifier trained on those
@@ -15,7 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -24,7 +24,8 @@ from lectern.session import shared_root
 
 STEMS = (4, 5, 6, 8)  # bytes of a word's start that count as its stem
 LEXICONS = 24
-TERMS = 480  # stems in all lexicons together
+TERMS = 480  # stems in all lexicons together, or more when there are many languages
+OWN_TERMS = 120  # stems that each language may have at least
 AMOUNTS = np.array([1, 2, 4])  # of known stems in a text
 
 # General English insults, a lexicon of its own.
@@ -53,26 +54,31 @@ def _patterns(texts) -> np.ndarray:
 
 
 def stem_counts(docs: DataFrame) -> DataFrame:
-    """stem, toxic, clean: how many documents of each label (toxic 0 or 1) hold each stem."""
+    """stem, lang, toxic, clean: how many documents of each language and label (toxic 0 or 1) hold each stem."""
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             toxic = batch.column(1).to_numpy(zero_copy_only=False) == 1
+            names = batch.column(2).dictionary_encode()
+            lang = names.indices.to_numpy()
             for texts in slices(batch.column(0)):
                 doc, stem = _stems(texts)
-                order = np.lexsort((doc, stem))
+                order = np.lexsort((doc, lang[texts.first + doc], stem))
                 doc, stem = doc[order], stem[order]
                 new = np.concatenate([[True], (stem[1:] != stem[:-1]) | (doc[1:] != doc[:-1])])[:len(stem)]
                 doc, stem = doc[new], stem[new]
-                first = np.flatnonzero(np.concatenate([[True], stem[1:] != stem[:-1]])[:len(stem)])
+                own = lang[texts.first + doc]
+                first = np.flatnonzero(np.concatenate([[True], (stem[1:] != stem[:-1]) | (own[1:] != own[:-1])])[:len(stem)])
                 if len(first):
                     bad = toxic[texts.first + doc].astype(np.int64)
                     yield pa.RecordBatch.from_arrays(
-                        [pa.array(stem[first].view(np.int64)), pa.array(np.add.reduceat(bad, first)),
-                         pa.array(np.add.reduceat(1 - bad, first))], ["stem", "toxic", "clean"])
+                        [pa.array(stem[first].view(np.int64)), names.dictionary.take(pa.array(own[first])),
+                         pa.array(np.add.reduceat(bad, first)), pa.array(np.add.reduceat(1 - bad, first))],
+                        ["stem", "lang", "toxic", "clean"])
 
-    rows = docs.select(F.col("text").cast("string"), F.col("toxic").cast("int")).mapInArrow(task, "stem long, toxic long, clean long")
-    return rows.groupBy("stem").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
+    rows = docs.select(F.col("text").cast("string"), F.col("toxic").cast("int"), "lang").mapInArrow(
+        task, "stem long, lang string, toxic long, clean long")
+    return rows.groupBy("stem", "lang").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
 
 
 class Features:
@@ -139,20 +145,27 @@ def train(docs: DataFrame, labels: DataFrame, sample: int = 20_000) -> tuple[np.
     """Stems and weights of the classifier, from about ``sample`` labelled documents.
 
     ``labels`` has doc_id and toxic (0 or 1; other rows are ignored).  Without any toxic
-    or clean label, only the general lexicon is used.
+    or clean label, only the general lexicon is used.  Stems are chosen within each
+    language, ``lang`` of ``docs`` if it is there, so that small ones have theirs too.
     """
     shared_root(docs.sparkSession)
     marked = labels.where("toxic in (0, 1) and doc_id is not null").groupBy(F.col("doc_id").cast("long")).agg(
         F.max("toxic").cast("int").alias("toxic"))
     rate = min(1.0, sample / max(1, marked.count()))
     marked = marked.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < rate * (1 << 20))
-    rows = docs.select(F.col("doc_id").cast("long"), "text").join(marked, "doc_id").select("text", "toxic").checkpoint()
+    lang = F.coalesce(F.col("lang").cast("string"), F.lit("")) if "lang" in docs.columns else F.lit("")
+    rows = docs.select(F.col("doc_id").cast("long"), "text", lang.alias("lang")).join(marked, "doc_id").select(
+        "text", "toxic", "lang").checkpoint()
     n = {r.toxic: r["count"] for r in rows.groupBy("toxic").count().collect()}
     toxic, clean = n.get(1, 0), n.get(0, 0)
     general = np.unique(hash_words(INSULTS, ALPHANUMERIC))
-    lean = F.log((F.col("toxic") + 0.1) / (toxic + 1)) - F.log((F.col("clean") + 0.1) / (clean + 1))
-    best = stem_counts(rows).where(F.col("toxic") >= max(3, 0.02 * toxic)).withColumn("lean", lean * F.sqrt("toxic")).where(lean > 3).orderBy(
-        F.desc("lean"), "stem").limit(TERMS)
+    sizes = rows.groupBy("lang").agg(F.sum("toxic").alias("all_toxic"), F.sum(1 - F.col("toxic")).alias("all_clean"))
+    lean = F.log((F.col("toxic") + 0.1) / (F.col("all_toxic") + 1)) - F.log((F.col("clean") + 0.1) / (F.col("all_clean") + 1))
+    typical = stem_counts(rows).join(F.broadcast(sizes), "lang").where(  # a row for each language
+        (F.col("toxic") >= 3) & (F.col("toxic") >= 0.02 * F.col("all_toxic")) & (lean > 3)).withColumn("lean", lean * F.sqrt("toxic"))
+    place = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("lean"), "stem"))  # few stems are in 2 % of a language's texts
+    best = typical.withColumn("place", place).groupBy("stem").agg(F.min("place").alias("place"), F.max("lean").alias("lean")).orderBy(
+        "place", F.desc("lean"), "stem").limit(max(TERMS, OWN_TERMS * sizes.count()))
     mined = np.array([r.stem for r in best.collect()], dtype=np.int64).view(np.uint64)
     stems = np.unique(np.concatenate([mined, general]))
     place = np.searchsorted(stems, mined)

@@ -26,7 +26,8 @@ from lectern.llm.packing import first_fit_decreasing, pack_documents
 from lectern.llm.ppm import score_texts
 from lectern.llm.quality import deal, document_trigrams, judge_quality, keep_good
 from lectern.llm.sharding import even_shards, sort_keys
-from lectern.llm.toxicity import score_held_out
+from lectern.llm.text import ALPHANUMERIC, hash_words
+from lectern.llm.toxicity import score_held_out, train
 from lectern.llm.vector_search import nearest_neighbours
 from lectern.llm.warc import archive_folder, read_archives, write_archives
 
@@ -300,6 +301,15 @@ def test_toxicity_and_quality_on_held_out_labels(spark, data_dir):
     assert table.get((1, False), 0) <= 0.01 * table[1, True] and table[0, False] >= 0.7 * (table[0, False] + table.get((0, True), 0))
 
 
+def test_small_languages_have_toxic_stems_of_their_own(spark):
+    # Made-up insults: "blarg" in the large language, "zurk" in the small one.
+    kinds = [("en", 1, "you blarg", 300), ("en", 0, "a fine day", 300), ("es", 1, "eres zurk", 5), ("es", 0, "eres amable", 40)]
+    rows = [(lang, toxic, text) for lang, toxic, text, n in kinds for _ in range(n)]
+    table = spark.createDataFrame([(i, *r) for i, r in enumerate(rows)], "doc_id long, lang string, toxic int, text string")
+    stems, _ = train(table.select("doc_id", "text", "lang"), table.select("doc_id", "toxic"))
+    assert set(hash_words(["blarg", "zurk"], ALPHANUMERIC)) <= set(stems)
+
+
 def test_copies_of_a_text_are_spread_over_the_parts(spark):
     rows = deal(document_trigrams(make_docs(spark, ["the same text"] * 400)), 4).groupBy("part", "shard").count().collect()
     assert {r.part for r in rows} == {0, 1, 2, 3} and max(r["count"] for r in rows) < 150
