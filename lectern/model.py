@@ -167,6 +167,15 @@ TABLES: dict[str, TableSpec] = {
     ),
 }
 
+
+def load_levels() -> list[list[str]]:
+    """The nine tables in groups: a table's parents are all in earlier groups."""
+    level: dict[str, int] = {}
+    for name in COURSE_TABLES:
+        level[name] = 1 + max((level[parent] for _, parent in TABLES[name].parents), default=0)
+    return [[name for name in COURSE_TABLES if level[name] == k] for k in range(1, max(level.values()) + 1)]
+
+
 # The enrollment change feed: each row is the full new state of one
 # enrollment as of alterado_em (event time); recebido_em is arrival time.
 MUDANCAS_MATRICULA = _schema(
@@ -183,6 +192,14 @@ IMPORTACAO_ALUNOS = _schema(
 EXTRA_SCHEMAS: dict[str, T.StructType] = {
     "mudancas_matricula": MUDANCAS_MATRICULA,
     "importacao_alunos": IMPORTACAO_ALUNOS,
+    # Enrollments that were deleted, as of excluido_em; recebido_em is arrival time.
+    "exclusoes_matricula": _schema("id bigint, matricula_id bigint, excluido_em timestamp, recebido_em timestamp"),
+    # New values of single progress rows, in batches (lote_id).
+    "correcoes_progresso": _schema(
+        "progresso_id bigint, lote_id bigint, concluida boolean, data_conclusao timestamp, tempo_assistido_minutos int"),
+    # Lines of uploaded CSV files: student sign-ups, and whole platforms.
+    "linhas_cadastro": _schema("id bigint, arquivo_id bigint, recebido_em timestamp, texto string"),
+    "linhas_carga": _schema("id bigint, arquivo_id bigint, texto string"),
 }
 
 # The seven columns an enrollment state is made of.

@@ -21,46 +21,56 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lectern.functions.exprs import as_date, utc_instant
+from lectern.functions.texts import date_from_text, time_from_text
 from lectern.operators.integrity import EARLIEST_BIRTH, EMAIL_PATTERN, EMAIL_PATTERN_FULL
 from lectern.operators.maintain import assign_ids
 from lectern.session import shared_root
+from lectern.sources.csv_lines import field
 
-DATE_TEXT = r"^\d{4}-\d{2}-\d{2}\z"
-TIME_TEXT = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\z"
 NAME_LIMIT = 100
 
 
 def _parsed_birth() -> F.Column:
-    return F.when(F.col("data_nascimento").rlike(DATE_TEXT), F.try_to_date("data_nascimento", "yyyy-MM-dd"))
+    return date_from_text(F.col("data_nascimento"))
 
 
 def _parsed_signup() -> F.Column:
-    """The sign-up time read as UTC, whatever the session time zone; NULL when invalid."""
-    text = F.col("data_cadastro")
-    well_formed = text.rlike(TIME_TEXT) & F.try_to_timestamp(text, F.lit("yyyy-MM-dd HH:mm:ss")).isNotNull()
+    return time_from_text(F.col("data_cadastro"))
 
-    def part(start: int, length: int) -> F.Column:
-        return F.substring(text, start, length).cast("int")
 
-    utc = F.try_make_timestamp(
-        part(1, 4), part(6, 2), part(9, 2), part(12, 2), part(15, 2), part(18, 2).cast("decimal(8,6)"), F.lit("UTC")
-    )
-    return F.when(well_formed, utc)
+def signup_rules(as_of: dt.date | str, repeated: F.Column) -> F.Column:
+    """The ascending list of rules that a sign-up line breaks.
+
+    nome (nulo, vazio, tamanho), email (nulo for an empty value, then no other e-mail
+    rule; formato; unico where ``repeated``), data_nascimento (nulo when empty or blank,
+    tipo when not a real yyyy-MM-dd date, faixa outside 1900-01-01..as_of) and
+    data_cadastro (tipo when present but not a real yyyy-MM-dd HH:mm:ss).
+    """
+    email, nome, birth_text, birth = F.col("email"), F.col("nome"), F.col("data_nascimento"), _parsed_birth()
+    has_email = email.isNotNull() & (email != "")
+    birth_missing = birth_text.isNull() | (F.btrim(birth_text, F.lit(" ")) == "")
+    rules = [
+        F.when(nome.isNull(), F.lit("nome:nulo")),
+        F.when(nome.isNotNull() & (F.btrim(nome, F.lit(" ")) == ""), F.lit("nome:vazio")),
+        F.when(F.length(nome) > NAME_LIMIT, F.lit("nome:tamanho")),
+        F.when(~has_email, F.lit("email:nulo")),
+        F.when(has_email & ~email.rlike(EMAIL_PATTERN), F.lit("email:formato")),
+        F.when(has_email & repeated, F.lit("email:unico")),
+        F.when(birth_missing, F.lit("data_nascimento:nulo")),
+        F.when(~birth_missing & birth.isNull(), F.lit("data_nascimento:tipo")),
+        F.when(~birth.between(F.lit(EARLIEST_BIRTH), F.lit(as_date(as_of))), F.lit("data_nascimento:faixa")),
+        F.when(F.col("data_cadastro").isNotNull() & _parsed_signup().isNull(), F.lit("data_cadastro:tipo")),
+    ]
+    return F.array_sort(F.array_compact(F.array(*rules)))
 
 
 def screen_student_signups(raw: DataFrame, alunos: DataFrame, as_of: dt.date | str = "2024-08-31") -> DataFrame:
     """(linha, aceita, regras) for every line of a sign-up file.
 
-    regras is the ascending list of broken rules: nome (nulo, vazio, tamanho),
-    email (nulo for an empty value, then no other e-mail rule; formato;
-    unico against existing students or any earlier line, case ignored),
-    data_nascimento (nulo when empty or blank, tipo when not a real
-    yyyy-MM-dd date, faixa outside 1900-01-01..as_of) and data_cadastro
-    (tipo when present but not a real yyyy-MM-dd HH:mm:ss).
+    regras is the list that ``signup_rules`` gives; an e-mail repeats when an existing
+    student or any earlier line has it, case ignored.
     """
-    day = as_date(as_of)
-    email, nome, birth_text = F.col("email"), F.col("nome"), F.col("data_nascimento")
-    has_email = email.isNotNull() & (email != "")
+    has_email = F.col("email").isNotNull() & (F.col("email") != "")
     # One row per address, written out first: joined as a stored table, and once, an
     # address on a large share of all lines can be split over tasks.
     shared_root(raw.sparkSession)
@@ -72,32 +82,45 @@ def screen_student_signups(raw: DataFrame, alunos: DataFrame, as_of: dt.date | s
         .where("_primeira is not null")
         .checkpoint()
     )
-    lines = (
-        raw.withColumn("_email", F.lower("email"))
-        .join(addresses, "_email", "left")
-        .withColumn("_nascimento", _parsed_birth())
-    )
-    birth_missing = birth_text.isNull() | (F.btrim(birth_text, F.lit(" ")) == "")
-    rules = [
-        F.when(nome.isNull(), F.lit("nome:nulo")),
-        F.when(nome.isNotNull() & (F.btrim(nome, F.lit(" ")) == ""), F.lit("nome:vazio")),
-        F.when(F.length(nome) > NAME_LIMIT, F.lit("nome:tamanho")),
-        F.when(~has_email, F.lit("email:nulo")),
-        F.when(has_email & ~email.rlike(EMAIL_PATTERN), F.lit("email:formato")),
-        F.when(
-            has_email & (F.col("_existente").isNotNull() | (F.col("linha") > F.col("_primeira"))), F.lit("email:unico")
-        ),
-        F.when(birth_missing, F.lit("data_nascimento:nulo")),
-        F.when(~birth_missing & F.col("_nascimento").isNull(), F.lit("data_nascimento:tipo")),
-        F.when(
-            ~F.col("_nascimento").between(F.lit(EARLIEST_BIRTH), F.lit(day)), F.lit("data_nascimento:faixa")
-        ),
-        F.when(F.col("data_cadastro").isNotNull() & _parsed_signup().isNull(), F.lit("data_cadastro:tipo")),
-    ]
-    regras = F.array_sort(F.array_compact(F.array(*rules)))
+    lines = raw.withColumn("_email", F.lower("email")).join(addresses, "_email", "left")
+    repeated = F.col("_existente").isNotNull() | (F.col("linha") > F.col("_primeira"))
+    regras = signup_rules(as_of, repeated)
     return lines.select("linha", (F.size(regras) == 0).alias("aceita"), regras.alias("regras"))
 
 
+def screen_signup_files(lines: DataFrame, alunos: DataFrame, as_of: dt.date | str = "2024-08-31") -> DataFrame:
+    """Every line of sign-up files, judged in daily batches: typed text columns, aceita and regras.
+
+    ``lines`` is what :func:`lectern.sources.csv_lines.file_lines` gives, with recebido_em; the
+    batch (``lote``) is its UTC date.  A file with a wrong header has all its lines refused, and a
+    line that does not fit its header is refused alone; neither takes part in anything else.  An
+    e-mail repeats when a student has it, when a line of lower id in the same batch has it,
+    accepted or not, or when a line was accepted with it in an earlier batch.
+    """
+    shared_root(lines.sparkSession)
+    names, optional = ["nome", "email", "data_nascimento"], ["data_cadastro"]
+    fits = F.array_sort("cabecalho").isin(F.array_sort(F.array(*map(F.lit, names))), F.array_sort(F.array(*map(F.lit, names + optional))))
+    unreadable = F.when(~F.coalesce(fits, F.lit(False)), F.lit("arquivo:cabecalho")).when(F.col("campos").isNull(), F.lit("linha:campos"))
+    day = F.date_from_unix_date(F.floor(F.unix_micros("recebido_em") / 86_400_000_000).cast("int"))
+    read = lines.select("id", day.alias("lote"), unreadable.alias("_ilegivel"), *[
+        F.when(unreadable.isNull(), field(c)).alias(c) for c in names + optional])
+    read = read.withColumns({"data_cadastro": F.nullif("data_cadastro", F.lit("")), "_email": F.nullif(F.lower("email"), F.lit(""))}).checkpoint()
+    # The first line of an address in a batch is its only chance there; the first batch where that
+    # line breaks no other rule takes the address for good.
+    chance = (
+        read.where("_email is not null").withColumn("_valida", F.size(signup_rules(as_of, F.lit(False))) == 0)
+        .groupBy("_email", "lote").agg(F.min("id").alias("_primeira"), F.min_by("_valida", "id").alias("_valida"))
+    )
+    known = alunos.where(F.col("email").isNotNull()).select(F.lower("email").alias("_email")).distinct().withColumn("_existente", F.lit(True))
+    taken = chance.groupBy("_email").agg(F.min(F.when(F.col("_valida"), F.col("lote"))).alias("_tomado")).join(known, "_email", "left")
+    addresses = chance.drop("_valida").join(taken, "_email").checkpoint()
+    repeated = (F.col("_existente").isNotNull() | (F.col("id") > F.col("_primeira"))
+                | F.coalesce(F.col("lote") > F.col("_tomado"), F.lit(False)))
+    regras = F.when(F.col("_ilegivel").isNotNull(), F.array("_ilegivel")).otherwise(signup_rules(as_of, repeated))
+    return read.join(addresses, ["_email", "lote"], "left").select(
+        "id", "lote", *names, *optional, (F.size(regras) == 0).alias("aceita"), regras.alias("regras"))
+
+
 def accepted_students(
     raw: DataFrame, alunos: DataFrame, as_of: dt.date | str = "2024-08-31", next_id: int = 1
 ) -> DataFrame:
@@ -106,21 +129,23 @@ def accepted_students(
     return typed_students(raw.join(accepted, "linha", "left_semi"), as_of, next_id)
 
 
-def typed_students(accepted: DataFrame, as_of: dt.date | str = "2024-08-31", next_id: int = 1) -> DataFrame:
-    """Accepted lines as typed student rows: (linha, id, nome, email, data_nascimento, data_cadastro).
+def typed_students(
+    accepted: DataFrame, as_of: dt.date | str = "2024-08-31", next_id: int = 1, order: tuple[str, ...] = ("linha",)
+) -> DataFrame:
+    """Accepted lines as typed student rows: the ``order`` columns, id, nome, email, data_nascimento, data_cadastro.
 
-    Ids are next_id, next_id+1, ... in ascending linha; a line without a
-    sign-up time gets as_of at 00:00 UTC.
+    Ids are next_id, next_id+1, ... in ``order``; a line without a sign-up time gets as_of
+    at 00:00 UTC.
     """
     rows = accepted.select(
-        "linha",
+        *order,
         "nome",
         "email",
         _parsed_birth().alias("data_nascimento"),
         F.coalesce(_parsed_signup(), utc_instant(as_date(as_of))).alias("data_cadastro"),
     )
-    return assign_ids(rows, ["linha"], start=next_id).select(
-        "linha", "id", "nome", "email", "data_nascimento", "data_cadastro"
+    return assign_ids(rows, order, start=next_id).select(
+        *order, "id", "nome", "email", "data_nascimento", "data_cadastro"
     )
 
 

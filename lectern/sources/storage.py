@@ -38,11 +38,16 @@ def write_counted(df: DataFrame, folder: str, table: str) -> int:
 def write_dataset(spark: SparkSession, tables: Mapping[str, DataFrame], folder: str) -> dict[str, int]:
     """Write every table into a new dataset folder, then its manifest; return row counts."""
     counts = {name: write_counted(df, folder, name) for name, df in tables.items()}
-    manifest = spark.createDataFrame([(name, n) for name, n in counts.items()], "tabela string, linhas bigint")
-    manifest.coalesce(1).write.mode("errorifexists").parquet(table_path(folder, MANIFEST))
+    write_manifest(spark, counts, folder)
     return counts
 
 
+def write_manifest(spark: SparkSession, counts: Mapping[str, int], folder: str) -> None:
+    """Mark a dataset folder as complete, with the row count of each table."""
+    manifest = spark.createDataFrame(list(counts.items()), "tabela string, linhas bigint")
+    manifest.coalesce(1).write.mode("errorifexists").parquet(table_path(folder, MANIFEST))
+
+
 def dataset_is_complete(spark: SparkSession, folder: str) -> bool:
     """True when the folder's manifest was written (the load finished)."""
     return path_exists(spark, f"{table_path(folder, MANIFEST)}/_SUCCESS")
