@@ -12,14 +12,17 @@ from pyspark.sql import functions as F
 
 from lectern.llm.decontamination import find_overlaps
 from lectern.llm.dialogues import rotate_perspectives
+from lectern.llm.licenses import PHRASES, find_licenses
 from lectern.llm.near_duplicates import near_duplicates
 from lectern.llm.packing import pack_documents
 from lectern.llm.ppm import score_texts
 from lectern.llm.quality import judge_quality
 from lectern.llm.sharding import even_shards, sort_keys
+from lectern.llm.token_alignment import align_tokenizers
 from lectern.llm.toxicity import score_held_out
 from lectern.llm.vector_search import nearest_neighbours
 from lectern.llm.warc import archive_folder, read_archives, write_archives
+from lectern.llm.whitening import fit_whitening, identity_error, usable_vectors, whiten
 from lectern.session import shared_root
 
 
@@ -93,3 +96,36 @@ def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
     scored = score_held_out(docs, _table(spark, folder, "labels"), ~held_out)
     return scored.select("doc_id", held_out.alias("held_out"), F.col("toxicity").alias("score"),
                          (F.col("toxicity") >= 0.7).cast("int").alias("predicted"))
+
+
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Up to eight whitened coordinates of every vector, whose entries are first put on a grid of whole numbers."""
+    grid = F.transform("vector", lambda c: (F.floor(c * 1024) + 100_000).cast("double"))
+    vectors = usable_vectors(_table(spark, folder, "embeddings"), "vec_id", "embedding").withColumn("vector", grid)
+    fitted = fit_whitening(vectors, keep=8)
+    sums = F.array(*[F.lit(int(s)) for s in fitted.sums]).cast("array<bigint>")
+    off = F.zip_with(F.col("vector").cast("array<bigint>"), sums, lambda x, s: x * fitted.n - s)
+    deviation = F.aggregate(off, F.lit(0).cast("bigint"), lambda total, d: total + d * d)
+    explained = F.array(*[F.lit(float(v / fitted.total)) for v in fitted.variances]).cast("array<double>")
+    rows = vectors.select("id", deviation.alias("deviation")).join(whiten(vectors, fitted), "id")
+    return rows.select(F.col("id").alias("vec_id"), "deviation", F.posexplode("whitened").alias("at", "whitened")).select(
+        "vec_id", (F.col("at") + 1).alias("component"), F.lit(fitted.n).cast("long").alias("n"), "deviation", "whitened",
+        F.get(explained, "at").alias("explained"), F.lit(identity_error(vectors, fitted)).alias("identity_error"))
+
+
+def aligned_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """How a byte-level tokenizer and a piece tokenizer agree on every document."""
+    files = [os.path.join(os.environ["TOKENIZER_DIR"], name) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model")]
+    return align_tokenizers(_table(spark, folder, "documents"), *files, with_groups=False)[0]
+
+
+def licensed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Licence notices in every document; those of plain phrases are also reported on their own."""
+    docs = find_licenses(_table(spark, folder, "documents").select("doc_id", "text")).select("doc_id", "licenses.*")
+    base = F.filter("found", lambda x: x.notice < len(PHRASES))
+    starts = F.transform(base, lambda x: x.word)
+    labels = lambda found: F.array_join(F.array_sort(F.array_distinct(F.transform(found, lambda x: x.label))), ",")
+    return docs.select(
+        "doc_id", "n_words", F.size(base).cast("long").alias("n_base"), F.array_min(starts).alias("first_word"), F.array_max(starts).alias("last_word"),
+        labels(base).alias("base_labels"), labels(F.col("found")).alias("labels"),
+        F.coalesce(F.array_max(F.transform("found", lambda x: x.share)), F.lit(0.0)).alias("score"))
