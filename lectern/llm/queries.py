@@ -115,7 +115,7 @@ def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
 
 def aligned_documents(spark: SparkSession, folder: str) -> DataFrame:
     """How a byte-level tokenizer and a piece tokenizer agree on every document."""
-    files = [os.path.join(os.environ["TOKENIZER_DIR"], name) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model")]
+    files = [os.path.join(os.environ["TOKENIZER_DIR"], name) for name in ("byte_bpe_50k.tiktoken", "piece_bpe_32k.model")]
     return align_tokenizers(_table(spark, folder, "documents"), *files, with_groups=False)[0]
 
 

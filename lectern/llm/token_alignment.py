@@ -9,114 +9,84 @@ the table of pair counts is bounded by them, whatever the size of the corpus.
 
 from __future__ import annotations
 
+import base64
 import hashlib
-import json
 import re
 from collections.abc import Iterator
-from typing import NamedTuple
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lectern.llm.packing import SPLIT
+from lectern.llm.text import slices
 from lectern.session import job_folder
 
 SPACE = "▁"  # how the pieces of B write a space
-PAIR_BITS = 20  # an id of B takes so many bits of a pair
-
-
-def _byte_letters() -> dict[str, int]:
-    """The letters by which byte-level vocabularies write the 256 bytes: printable ones stand for themselves."""
-    plain = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
-    others = [b for b in range(256) if b not in plain]
-    return {chr(b): b for b in plain} | {chr(256 + k): b for k, b in enumerate(others)}
-
-
-class Aligned(NamedTuple):
-    """What a piece of text comes to: tokens of A and B, groups as text, and the linked pairs."""
-
-    fits: bool
-    n_a: int
-    n_b: int
-    groups: str
-    pairs: np.ndarray
+PAIR_BITS = 20  # an id takes so many bits of a pair
 
 
 class Aligner:
-    """Aligns texts piece by piece and remembers the pieces.
-
-    Neither tokenizer has tokens with a space inside or at the end, except for runs of spaces, so a
-    single space always starts new tokens and the pieces between can be aligned one by one.  Texts
-    with runs of white space, or a space at either end, are aligned whole.
-    """
+    """Tokenises and aligns many texts at once."""
 
-    def __init__(self, tokenizer_a: str, model_b: bytes, remember: int = 100_000) -> None:
+    def __init__(self, ranks_a: bytes, model_b: bytes) -> None:
         import sentencepiece
-        import tokenizers
+        import tiktoken
 
-        letters = _byte_letters()
-        self.a = tokenizers.Tokenizer.from_str(tokenizer_a)
-        self.a.encode_special_tokens = True
-        entries = json.loads(tokenizer_a)["model"]["vocab"]
-        self.bytes_a = {i: bytes(letters[c] for c in entry) if all(c in letters for c in entry) else entry.encode() for entry, i in entries.items()}
+        table = {base64.b64decode(a): int(b) for a, b in map(bytes.split, ranks_a.splitlines())}
+        self.a = tiktoken.Encoding("bpe", pat_str=SPLIT, mergeable_ranks=table, special_tokens={})
         self.b = sentencepiece.SentencePieceProcessor(model_proto=model_b)
         self.bytes_b = [self._piece(self.b.id_to_piece(i)) for i in range(self.b.get_piece_size())]
-        self.runs = re.compile(r"\s\s|\A\s|\s\Z|\A\Z")
-        self.known: dict[str, int] = {}
-        self.pieces: list[Aligned] = []
-        self.remember = remember
+        self.size_a, self.size_b = np.zeros(max(table.values()) + 1, np.int64), np.array([len(x) for x in self.bytes_b])
+        for token, number in table.items():
+            self.size_a[number] = len(token)
+        self.marks = [f"{i}{mark}" for mark, n in ((",", len(self.size_a)), ("|", len(self.size_a)), (",", len(self.size_b)), (";", len(self.size_b)))
+                      for i in range(n)]
 
     @staticmethod
     def _piece(piece: str) -> bytes:
         code = re.fullmatch("<0x([0-9A-F]{2})>", piece)
         return bytes([int(code[1], 16)]) if code else piece.replace(SPACE, " ").encode()
 
-    def align(self, text: str) -> Aligned:
-        """Groups and links of one text, taken whole."""
-        ids_a, ids_b = self.a.encode(" " + text, add_special_tokens=False).ids, self.b.encode(text)
-        parts_a, parts_b = [self.bytes_a[i] for i in ids_a], [self.bytes_b[i] for i in ids_b]
-        wanted = (" " + text).encode()
-        if b"".join(parts_a) != wanted or b"".join(parts_b) != wanted:
-            return Aligned(False, 0, 0, "", np.zeros(0, np.int64))
-        ends_a, ends_b = np.cumsum([len(p) for p in parts_a]), np.cumsum([len(p) for p in parts_b])
-        _, at_a, at_b = np.intersect1d(ends_a, ends_b, assume_unique=True, return_indices=True)
-        groups, a, b = [], 0, 0
-        for next_a, next_b in zip((at_a + 1).tolist(), (at_b + 1).tolist()):
-            groups.append(f"{','.join(map(str, ids_a[a:next_a]))}|{','.join(map(str, ids_b[b:next_b]))}")
-            a, b = next_a, next_b
-        pairs = np.array(ids_a, np.int64)[at_a] << PAIR_BITS | np.array(ids_b, np.int64)[at_b]
-        return Aligned(True, len(ids_a), len(ids_b), ";".join(groups), pairs)
-
-    def numbers(self, text: str) -> list[int]:
-        """The remembered pieces that make up ``text``."""
-        pieces = [text] if self.runs.search(text) else text.split(" ")
-        known = self.known
-        for piece in pieces:
-            if piece not in known:
-                known[piece] = len(self.pieces)
-                self.pieces.append(self.align(piece))
-        return [known[piece] for piece in pieces]
-
-    def forget(self) -> None:
-        """Start afresh when too many pieces are remembered."""
-        if len(self.pieces) > self.remember:
-            self.known.clear()
-            self.pieces.clear()
-
-
-def align_tokenizers(docs: DataFrame, tokenizer_a: str, model_b: str, with_groups: bool = True) -> tuple[DataFrame, DataFrame]:
+    def align(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, list[str], np.ndarray]:
+        """Per text its tokens of A and of B, its links and its groups; and all links as text and pair.
+
+        A text that is empty, or whose tokens of B don't spell it, has none.
+        """
+        tokens_a, tokens_b = [self.a.encode_ordinary(" " + t) for t in texts], self.b.encode(texts, num_threads=1)
+        for k, text in enumerate(texts):
+            if not text or b"".join(map(self.bytes_b.__getitem__, tokens_b[k])) != f" {text}".encode():
+                tokens_a[k] = tokens_b[k] = []
+        count_a, count_b = (np.array([len(x) for x in t]) for t in (tokens_a, tokens_b))
+        a, b = (np.fromiter(chain.from_iterable(t), np.int64, n.sum()) for t, n in ((tokens_a, count_a), (tokens_b, count_b)))
+        # Both spell the same bytes, so ends are comparable across all texts, and every text ends a group.
+        ends_a, ends_b = np.cumsum(self.size_a[a]), np.cumsum(self.size_b[b])
+        last_a, last_b = np.isin(ends_a, ends_b, assume_unique=True), np.isin(ends_b, ends_a, assume_unique=True)
+        at_a, at_b = np.flatnonzero(last_a), np.flatnonzero(last_b)
+        # Groups written in order: a group's tokens of A, then those of B.
+        order = np.zeros(len(a) + len(b), np.int64)
+        order[np.arange(len(a)) + np.append(0, at_b + 1)[np.cumsum(last_a) - last_a]] = a + last_a * len(self.size_a)
+        order[np.arange(len(b)) + np.append(at_a + 1, 0)[np.cumsum(last_b) - last_b]] = b + last_b * len(self.size_b) + 2 * len(self.size_a)
+        order, stops = order.tolist(), np.append(0, np.cumsum(count_a + count_b)).tolist()
+        groups = ["".join(map(self.marks.__getitem__, order[x:y]))[:-1] for x, y in zip(stops, stops[1:])]
+        text = np.repeat(np.arange(len(texts)), count_a)[at_a]
+        return count_a, count_b, np.bincount(text, minlength=len(texts)), groups, text << 2 * PAIR_BITS | a[at_a] << PAIR_BITS | b[at_b]
+
+
+def align_tokenizers(docs: DataFrame, ranks_a: str, model_b: str, with_groups: bool = True) -> tuple[DataFrame, DataFrame]:
     """Measures per document, and counts of the linked pairs over the whole corpus.
 
-    ``tokenizer_a`` is the JSON file of a byte-level BPE, ``model_b`` a SentencePiece model that puts a
-    space before the text; A reads the text with that space.  The first table has doc_id, n_a and n_b
+    ``ranks_a`` is a byte-level vocabulary in tiktoken's format, ``model_b`` a SentencePiece model that puts
+    a space before the text; A reads the text with that space.  The first table has doc_id, n_a and n_b
     (tokens), n_groups, n_links, n_best (links whose pair is the commonest of its token of B, ties
     included), count_sum (the links' corpus-wide counts), groups_sha256, and with ``with_groups`` the
     groups themselves, as ``a1,a2|b1;a3|b2``.  The second has a, b, count and best.  A text that is null or
     empty, or that a tokenizer changes, has no tokens.  Rows that repeat count each.
     """
     spark = docs.sparkSession
-    with open(tokenizer_a, encoding="utf-8") as a, open(model_b, "rb") as b:
+    with open(ranks_a, "rb") as a, open(model_b, "rb") as b:
         files = spark.sparkContext.broadcast((a.read(), b.read()))  # vocabularies, whatever the data's size
     folder = job_folder(spark, "token_alignment")
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
@@ -127,19 +97,15 @@ def align_tokenizers(docs: DataFrame, tokenizer_a: str, model_b: str, with_group
     def tokenise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         aligner = Aligner(*files.value)
         for batch in batches:
-            out: list[list] = [[] for _ in names]
-            for key, copies, text in zip(*(batch.column(k).to_pylist() for k in range(3))):
-                aligner.forget()
-                parts = [aligner.pieces[k] for k in aligner.numbers(text)] if text else []
-                parts = parts if all(p.fits for p in parts) else []
-                groups = ";".join([p.groups for p in parts])
-                pairs, times = np.unique(np.concatenate([p.pairs for p in parts]) if parts else np.zeros(0, np.int64), return_counts=True)
-                row = [key, copies, sum(p.n_a for p in parts), sum(p.n_b for p in parts), int(times.sum()),
-                       hashlib.sha256(groups.encode()).hexdigest() if parts else "", pairs, times.astype(np.int32), groups]
-                for column, value in zip(out, row):
-                    column.append(value)
-            yield pa.RecordBatch.from_arrays([pa.array(c) if not k.startswith("array") else pa.array(c, pa.list_(pa.int64() if "long" in k else pa.int32()))
-                                              for c, k in zip(out, kinds)], names)
+            for part in slices(batch.column("text"), lower=False):
+                rows = batch.slice(part.first, part.last - part.first)
+                count_a, count_b, links, groups, pairs = aligner.align(rows.column("text").to_pylist())
+                digests = [hashlib.sha256(g.encode()).hexdigest() if g else "" for g in groups]
+                pairs, times = np.unique(pairs, return_counts=True)
+                ends = np.searchsorted(pairs, np.arange(rows.num_rows + 1) << 2 * PAIR_BITS).astype(np.int32)
+                lists = [pa.ListArray.from_arrays(ends, pa.array(x)) for x in (pairs & (1 << 2 * PAIR_BITS) - 1, times.astype(np.int32))]
+                columns = [rows.column("text_key"), rows.column("copies"), *map(pa.array, (count_a, count_b, links, digests)), *lists]
+                yield pa.RecordBatch.from_arrays(columns + [pa.array(groups)] * with_groups, names)
 
     distinct = docs.select(text.alias("text")).groupBy("text").agg(F.count("*").alias("copies")).select(key.alias("text_key"), "copies", "text")
     distinct.mapInArrow(tokenise, ", ".join(map(" ".join, zip(names, kinds)))).write.parquet(f"{folder}/texts")

@@ -68,7 +68,7 @@ def test_alignment_is_that_of_whole_texts(spark, data_dir, files):
     letters = "ab \t\n.é1▁'<|>"
     texts = TEXTS + real + ["".join(draw.choices(letters, k=draw.randint(1, 40))) for _ in range(300)]
     docs = spark.createDataFrame([(k, t, k) for k, t in enumerate(texts)], "doc_id long, text string, copies int").repartition(3)
-    measures, pairs = align_tokenizers(docs, *files)
+    measures, pairs = align_tokenizers(docs, files[0].replace(".json", ".tiktoken"), files[1])
     got, expected = {r.doc_id: r for r in measures.collect()}, plain_alignment(files, texts)
     counts = Counter(pair for _, _, _, links in expected for pair in links)
     best = Counter()
@@ -86,4 +86,4 @@ def test_alignment_is_that_of_whole_texts(spark, data_dir, files):
 
 def test_no_documents(spark, files):
     docs = spark.createDataFrame([(1, "x")], "doc_id long, text string").where(F.lit(False))
-    assert [t.count() for t in align_tokenizers(docs, *files)] == [0, 0]
+    assert [t.count() for t in align_tokenizers(docs, files[0].replace(".json", ".tiktoken"), files[1])] == [0, 0]
