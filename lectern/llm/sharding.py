@@ -51,7 +51,7 @@ def find_cuts(rows: DataFrame, targets: list[float], tolerance: float) -> list[t
         finer: dict[tuple[int, int], tuple[int, int, list[int]]] = {}
         for p1, p2, digit, size, n in counted:
             start, count, waiting = below[p1, p2]
-            edge = [(p1 << DIGIT | digit + d) << down if level < LEVELS else (p2 << DIGIT | digit + d) << down for d in (0, 1)]
+            edge = [((p1 if level < LEVELS else p2) << DIGIT) + digit + d << down for d in (0, 1)]
             edge = [(e, 0) if level < LEVELS else (p1, e) for e in edge]
             inside = [t for t in waiting if targets[t] <= start + size]
             last = level == 2 * LEVELS - 1

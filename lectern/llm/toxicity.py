@@ -23,6 +23,7 @@ from lectern.llm.text import ALPHANUMERIC, find_words, hash_words, slices
 from lectern.session import shared_root
 
 STEMS = (4, 5, 6, 8)  # bytes of a word's start that count as its stem
+LEAST = 3  # toxic documents that must have a stem
 LEXICONS = 24
 TERMS = 480  # stems in all lexicons together, or more when there are many languages
 OWN_TERMS = 120  # stems that each language may have at least
@@ -141,9 +142,12 @@ def linear_classifier(features: np.ndarray, target: np.ndarray, penalty: float =
     return weights
 
 
-def train(docs: DataFrame, labels: DataFrame, sample: int = 20_000) -> tuple[np.ndarray, np.ndarray]:
+def train(docs: DataFrame, labels: DataFrame, sample: int = 20_000, terms: int = TERMS, own_terms: int = OWN_TERMS) -> tuple[np.ndarray, np.ndarray]:
     """Stems and weights of the classifier, from about ``sample`` labelled documents.
 
+    The classifier reads the most telling stems: at most ``terms``, or ``own_terms`` for each
+    language where that is more.
+
     ``labels`` has doc_id and toxic (0 or 1; other rows are ignored).  Without any toxic
     or clean label, only the general lexicon is used.  Stems are chosen within each
     language, ``lang`` of ``docs`` if it is there, so that small ones have theirs too.
@@ -162,10 +166,10 @@ def train(docs: DataFrame, labels: DataFrame, sample: int = 20_000) -> tuple[np.
     sizes = rows.groupBy("lang").agg(F.sum("toxic").alias("all_toxic"), F.sum(1 - F.col("toxic")).alias("all_clean"))
     lean = F.log((F.col("toxic") + 0.1) / (F.col("all_toxic") + 1)) - F.log((F.col("clean") + 0.1) / (F.col("all_clean") + 1))
     typical = stem_counts(rows).join(F.broadcast(sizes), "lang").where(  # a row for each language
-        (F.col("toxic") >= 3) & (F.col("toxic") >= 0.02 * F.col("all_toxic")) & (lean > 3)).withColumn("lean", lean * F.sqrt("toxic"))
-    place = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("lean"), "stem"))  # few stems are in 2 % of a language's texts
+        (F.col("toxic") >= LEAST) & (lean > 3)).withColumn("lean", lean * F.sqrt("toxic"))
+    place = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("lean"), "stem"))
     best = typical.withColumn("place", place).groupBy("stem").agg(F.min("place").alias("place"), F.max("lean").alias("lean")).orderBy(
-        "place", F.desc("lean"), "stem").limit(max(TERMS, OWN_TERMS * sizes.count()))
+        "place", F.desc("lean"), "stem").limit(max(terms, own_terms * sizes.count()))
     mined = np.array([r.stem for r in best.collect()], dtype=np.int64).view(np.uint64)
     stems = np.unique(np.concatenate([mined, general]))
     place = np.searchsorted(stems, mined)

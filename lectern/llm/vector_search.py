@@ -123,7 +123,7 @@ def nearest_neighbours(
     for i, j, n in index.groupBy("i", "j").count().collect():  # one row for each list
         sizes[i, j] = n
     pieces = (sizes.sum(1) // BLOCK + 1).tolist()
-    wanted = share * sizes.sum()
+    wanted = max(share * sizes.sum(), k + 1)  # the query itself is one
 
     def visit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -65,6 +65,9 @@ def write_archives(pages: DataFrame, folder: str, least_bytes: int = 0, level: i
                         F.sha1(payload.cast("binary")).alias("sha"))
     copies = rows.where((F.octet_length("html") >= least_bytes) & F.col("page_id").isNotNull()).groupBy("sha").agg(
         F.min("page_id").alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
+    # Written out first: joined as a stored table, a payload that very many pages share is split over tasks.
+    shared_root(pages.sparkSession)
+    copies = copies.checkpoint()
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         context = TaskContext.get()

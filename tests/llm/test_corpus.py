@@ -25,7 +25,7 @@ from lectern.llm.near_duplicates import near_duplicates
 from lectern.llm.packing import first_fit_decreasing, pack_documents
 from lectern.llm.ppm import score_texts
 from lectern.llm.quality import deal, document_trigrams, judge_quality, keep_good
-from lectern.llm.sharding import even_shards, sort_keys
+from lectern.llm.sharding import even_shards, find_cuts, sort_keys
 from lectern.llm.text import ALPHANUMERIC, hash_words
 from lectern.llm.toxicity import score_held_out, train
 from lectern.llm.vector_search import nearest_neighbours
@@ -190,6 +190,20 @@ def test_shards_are_even_and_keep_equal_texts_together(spark):
     assert even_shards(rows.limit(0), 8).count() == 0
 
 
+def test_cuts_fall_where_a_plain_sort_puts_them(spark):
+    draw = np.random.default_rng(8)
+    for heavy in ((1, 4095), (3, 4095), (7, 0)):  # the leading digits of a first key that holds most bytes
+        k1 = [*(draw.integers(0, 1 << 60, 110)).tolist(), (heavy[0] << 48) + (heavy[1] << 36) + (1 << 36) - 1]
+        rows = sorted(zip(k1, draw.integers(0, 1 << 60, 111).tolist(), [1] * 110 + [120]))
+        total = sum(size for *_, size in rows)
+        targets = [total * k / 4 for k in range(1, 4)]
+        cuts = find_cuts(spark.createDataFrame(rows, "k1 long, k2 long, size long"), targets, 2.0)
+        for target, (a, b, count) in zip(targets, cuts):
+            below = [size for x, y, size in rows if (x, y) < (a, b)]
+            nearest = min(abs(sum(size for *_, size in rows[:k]) - target) for k in range(len(rows) + 1))
+            assert len(below) == count and abs(sum(below) - target) <= max(2.0, nearest)
+
+
 def test_archives_give_every_page_back_once(spark):
     pages = [(k, f"http://site.example/{k}", "<p>" + "same" * 9 if k % 5 == 0 else os.urandom(3000).hex()) for k in range(200)]
     pages += [(500, None, None), (501, "http://a.example/\r\nX: y", "")]
@@ -286,6 +300,8 @@ def test_vector_search_finds_nearly_all_true_neighbours(spark):
         assert np.allclose(own.score, [distance[ids == v][0] for v in own.vec_id])
     assert right / total >= 0.9 and not set(got.query_id) & {k for k, _ in odd}
     assert nearest_neighbours(frame.limit(0), F.lit(True)).count() == 0
+    few = nearest_neighbours(frame.where("vec_id < 12"), F.lit(True)).groupBy("query_id").count().collect()
+    assert [r["count"] for r in few] == [10] * 12
 
 
 def test_toxicity_and_quality_on_held_out_labels(spark, data_dir):
