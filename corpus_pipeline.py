@@ -34,9 +34,18 @@ def toxicity(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def near_duplicate(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep one document of each group of near copies."""
-    copies = near_duplicates(docs).where("not kept").select(F.col("doc_id").alias("_copy"))
-    return docs.join(copies, docs["doc_id"] == F.col("_copy"), "left_anti")
+    """Keep one document of each group of near copies.
+
+    Documents are told apart by doc_id and text together, so where ids repeat every text is
+    judged on its own; of rows that agree in both, one stays.
+    """
+    key = "_" * (1 + max(map(len, docs.columns)))  # a name that no column has
+    rows = docs.withColumn(key, F.xxhash64("doc_id", F.col("text").cast("string")))
+    copies = near_duplicates(rows.select(F.col(key).alias("doc_id"), "text")).where("not kept").select(F.col("doc_id").alias(key))
+    left = rows.join(copies, key, "left_anti")
+    repeated = rows.groupBy(key).count().where(F.col("count") > 1).select(key)
+    once, again = (left.join(repeated, key, how) for how in ("left_anti", "left_semi"))
+    return once.unionByName(again.dropDuplicates([key])).select(*docs.columns)
 
 
 def decontamination(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
