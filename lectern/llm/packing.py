@@ -26,38 +26,17 @@ END_OF_TEXT = "<|endoftext|>"
 
 
 class Encoder:
-    """Byte-level BPE that remembers the tokens of space-parted pieces.
+    """Byte-level BPE from a vocabulary of ranks."""
 
-    In this vocabulary's split pattern a single space before a word always starts a
-    new piece, so the pieces can be encoded one by one.  Texts with runs of white
-    space are encoded whole.
-    """
-
-    def __init__(self, ranks: bytes, remember: int = 300_000) -> None:
-        import regex
+    def __init__(self, ranks: bytes) -> None:
         import tiktoken
 
         table = {base64.b64decode(a): int(b) for a, b in map(bytes.split, ranks.splitlines())}
         self.bpe = tiktoken.Encoding("bpe", pat_str=SPLIT, mergeable_ranks=table, special_tokens={END_OF_TEXT: len(table)})
-        self.runs = regex.compile(r"\s\s")
-        self.known: dict[str, bytes] = {}
-        self.remember = remember
-
-    def _whole(self, text: str) -> bytes:
-        return np.array(self.bpe.encode(text, allowed_special="all"), dtype="<u4").tobytes()
 
     def encode(self, text: str) -> bytes:
         """Token ids as little-endian unsigned 32-bit numbers."""
-        if self.runs.search(text):
-            return self._whole(text)
-        pieces = text.replace(" ", "\0 ").split("\0") if "\0" not in text else [text]
-        if len(self.known) > self.remember:
-            self.known.clear()
-        known = self.known
-        for piece in pieces:
-            if piece not in known:
-                known[piece] = self._whole(piece)
-        return b"".join(map(known.__getitem__, pieces))
+        return np.array(self.bpe.encode(text, allowed_special="all"), dtype="<u4").tobytes()
 
 
 def first_fit_decreasing(sizes: np.ndarray, room: int) -> tuple[np.ndarray, np.ndarray]:

@@ -1,6 +1,6 @@
 """Vectorised words of whole texts, for use inside Spark tasks.
 
-Texts arrive as Arrow batches.  They are taken in slices of about a megabyte
+Texts arrive as Arrow batches.  They are taken in slices of about 256 kilobytes
 (a longer text is a slice of its own), so memory in a task follows the
 longest text, not the number of rows.  Words are never built as Python
 strings: each becomes a 64-bit hash of its bytes after A-Z are lower-cased.
@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 18  # arrays of words and windows take many times as much
 
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32

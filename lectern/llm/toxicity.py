@@ -129,14 +129,20 @@ def label_model(votes: np.ndarray, marked: np.ndarray, rounds: int = 20) -> np.n
 
 
 def linear_classifier(features: np.ndarray, target: np.ndarray, penalty: float = 0.005, rounds: int = 1000) -> np.ndarray:
-    """Weights, the constant last, of a logistic regression on probabilities."""
-    x = np.hstack([features, np.ones((len(features), 1), np.float32)])
+    """Weights, the constant last, of a logistic regression on probabilities; ``features`` are 0 or 1.
+
+    Equal rows of features are taken together, with their mean probability.
+    """
+    n = len(features)
+    _, first, group, count = np.unique(np.packbits(features > 0, axis=1), axis=0, return_index=True, return_inverse=True, return_counts=True)
+    target = np.bincount(group.ravel(), target) / count
+    x = np.hstack([features[first], np.ones((len(first), 1))]).astype(float)
     weights, speed = np.zeros(x.shape[1]), np.zeros(x.shape[1])
-    scale = 4 / max(1.0, float((x ** 2).sum(1).mean()))
+    scale = 4 / max(1.0, float(count @ (x ** 2).sum(1)) / n)
     for _ in range(rounds):
         error = 1 / (1 + np.exp(-np.clip(x @ weights, -30, 30))) - target
-        slope = x.T @ error / len(x)
-        slope[:-1] += penalty * weights[:-1] / np.sqrt(len(x))
+        slope = x.T @ (error * count) / n
+        slope[:-1] += penalty * weights[:-1] / np.sqrt(n)
         speed = 0.9 * speed - scale * slope
         weights += speed
     return weights
