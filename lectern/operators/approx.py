@@ -48,6 +48,25 @@ def distinct_students_by_month_approx(db: Tables, lg_k: int = 16) -> DataFrame:
     )
 
 
+def student_sketches(enrollments: DataFrame, lg_k: int = 14) -> DataFrame:
+    """One sketch of the distinct students for each course and enrollment month (its first day, ``mes``)."""
+    return enrollments.groupBy("curso_id", F.trunc("data_matricula", "month").alias("mes")).agg(F.hll_sketch_agg("aluno_id", lg_k).alias("alunos"))
+
+
+def rolling_reach(sketches: DataFrame, months: int = 12) -> DataFrame:
+    """Estimated distinct students of each course over the ``months`` that end with each month.
+
+    Only the sketches are read: each is merged into the periods that hold its month, up to the latest
+    month of all.  A course has a row for every month whose period holds an enrollment of it.
+    """
+    latest = sketches.agg(F.max("mes").alias("_ultimo"))
+    until = F.least(F.add_months("mes", months - 1), F.col("_ultimo"))
+    periods = sketches.crossJoin(F.broadcast(latest)).select(  # one row
+        "curso_id", F.explode(F.sequence("mes", until, F.expr("interval 1 month"))).alias("fim"), "alunos")
+    return periods.groupBy("curso_id", month_text("fim").alias("mes")).agg(
+        F.hll_sketch_estimate(F.hll_union_agg("alunos")).cast("double").alias("alunos_aprox"))
+
+
 def lesson_watch_quantiles(db: Tables, accuracy: int = 10_000) -> DataFrame:
     """Approximate median and 90th percentile of minutes watched per progress row, per course.
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from lectern.functions.exprs import as_date
 from lectern.model import TABLES
 from lectern.operators.integrity import row_rules
+from lectern.session import shared_root
 from lectern.sources.tables import Tables
 
 VALUES = ("concluida", "data_conclusao", "tempo_assistido_minutos")
@@ -44,8 +45,10 @@ def judge_corrections(db: Tables, corrections: DataFrame, as_of: dt.date | str =
     broken += [F.when(F.col("_retimes") & F.col("_duracao").isNull(), F.lit("aula_id:inexistente")),
                F.when(F.col("_retimes") & too_long, F.lit("tempo_assistido_minutos:excede"))]
     rules = F.when(unknown, F.array(F.lit("progresso_id:inexistente"))).otherwise(F.array_sort(F.array_compact(F.array(*broken))))
-    judged = joined.withColumn("regras", rules)
-    refused = judged.where(F.size("regras") > 0).select("lote_id").distinct().withColumn("_recusado", F.lit(True))
+    # Both written out first: joined as stored tables, and once, a batch with most rows is split over tasks.
+    shared_root(corrections.sparkSession)
+    judged = joined.withColumn("regras", rules).checkpoint()
+    refused = judged.where(F.size("regras") > 0).select("lote_id").distinct().withColumn("_recusado", F.lit(True)).checkpoint()
     judged = judged.join(refused, "lote_id", "left").withColumn("aplicada", F.col("_recusado").isNull())
     after = [F.when(F.col("aplicada"), F.col(c)).otherwise(F.col(f"_{c}")).alias(c) for c in VALUES]
     return judged.select("progresso_id", "lote_id", "aplicada", "regras", *after)

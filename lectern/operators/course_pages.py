@@ -2,6 +2,11 @@
 
 from __future__ import annotations
 
+import re
+import unicodedata
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -48,6 +53,47 @@ def course_documents(db: Tables) -> DataFrame:
     )
 
 
+def recommended_courses(enrollments: DataFrame, courses: DataFrame, related: DataFrame, keep: int = 5) -> DataFrame:
+    """For each student, up to ``keep`` courses related to those they have taken, best first.
+
+    A candidate's score adds up its similarity (to 6 places) to each of the student's courses that it
+    is related to.  ``related`` has few rows for each course, so the work grows with the enrollments.
+    """
+    taken = enrollments.select("aluno_id", "curso_id").distinct()
+    value = F.round(F.col("semelhanca").cast("decimal(20,12)"), 6).alias("valor")
+    known = related.join(courses.select(F.col("id").alias("relacionado_id")), "relacionado_id", "left_semi").select("curso_id", "relacionado_id", value)
+    scored = taken.join(known, "curso_id").groupBy("aluno_id", F.col("relacionado_id").alias("curso_id")).agg(
+        F.sum("valor").cast("decimal(20,6)").alias("pontuacao"))
+    place = F.row_number().over(Window.partitionBy("aluno_id").orderBy(F.desc("pontuacao"), "curso_id"))
+    return scored.join(taken, ["aluno_id", "curso_id"], "left_anti").withColumn("posicao", place).where(F.col("posicao") <= keep).select(
+        "aluno_id", "posicao", "curso_id", "pontuacao")
+
+
+def _words(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    """Words in lower case without accents: runs of letters and digits after combining marks are gone."""
+    for part in texts:
+        plain = part.map(lambda text: "".join(c for c in unicodedata.normalize("NFD", text) if unicodedata.category(c)[0] != "M"))
+        yield plain.map(lambda text: re.findall(r"[^\W_]+", text.lower()))
+
+
+def course_search_index(db: Tables) -> DataFrame:
+    """Per word and course: how often the word occurs in the course's title, and in its other texts.
+
+    The other texts are its description, its modules' titles and descriptions, and its lessons' titles.
+    Neither case nor accents matter.
+    """
+    modules = db.modulos.join(db.cursos.select(F.col("id").alias("curso_id")), "curso_id", "left_semi")
+    lessons = db.aulas.join(modules.select(F.col("id").alias("modulo_id"), "curso_id"), "modulo_id")
+    courses = db.cursos.select(F.col("id").alias("curso_id"), "titulo", "descricao")
+    texts = courses.select("curso_id", F.lit(1).alias("_titulo"), F.col("titulo").alias("texto"))
+    for rows, column in ((courses, "descricao"), (modules, "titulo"), (modules, "descricao"), (lessons.drop("descricao"), "titulo")):
+        texts = texts.unionByName(rows.select("curso_id", F.lit(0).alias("_titulo"), F.col(column).alias("texto")))
+    split = F.pandas_udf(_words, "array<string>")
+    words = texts.where("texto is not null").select("curso_id", "_titulo", F.explode(split("texto")).alias("palavra"))
+    return words.groupBy("palavra", "curso_id").agg(
+        F.sum("_titulo").cast("bigint").alias("no_titulo"), F.sum(1 - F.col("_titulo")).cast("bigint").alias("no_conteudo"))
+
+
 def related_courses(db: Tables, keep: int = 5) -> DataFrame:
     """For each course, the ``keep`` others that share most of their students with it.
 

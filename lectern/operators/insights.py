@@ -507,11 +507,10 @@ def email_duplicate_groups(db: Tables) -> DataFrame:
     pairs = db.alunos.where(F.col("email").isNotNull()).select(
         F.lower("email").alias("email_normalizado"), "id"
     ).distinct()
-    return (
-        pairs.groupBy("email_normalizado")
-        .agg(F.count("*").alias("qtd"), F.sort_array(F.collect_list("id")).alias("ids"))
-        .where(F.col("qtd") > 1)
-    )
+    # Lists are only built for the few addresses that are shared.
+    shared = pairs.groupBy("email_normalizado").agg(F.min("id").alias("_a"), F.max("id").alias("_b")).where("_a <> _b").select("email_normalizado")
+    return pairs.join(shared, "email_normalizado", "left_semi").groupBy("email_normalizado").agg(
+        F.count("*").alias("qtd"), F.sort_array(F.collect_list("id")).alias("ids"))
 
 
 EMAIL_DUPLICATE_GROUPS_SQL = """

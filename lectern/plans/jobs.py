@@ -25,6 +25,7 @@ from lectern.operators.reports import REPORTS
 from lectern.plans import reports as standard_reports
 from lectern.plans.reports import REPORT_DATE
 from lectern.session import job_folder
+from lectern.sources import parts
 from lectern.sources.storage import dataset_is_complete, write_counted, write_dataset, write_table
 from lectern.sources.tables import Tables, read_table, table_path
 
@@ -176,7 +177,9 @@ def append_students_checked(
     New ids continue after the largest existing id, in line order, without
     gaps.  The batch is re-checked together with the existing students
     (row rules, unique ids and e-mails); any violation of a new row rejects
-    the whole batch.  Writes the new student table and the appended rows.
+    the whole batch.  Only the new rows are written; the student
+    table's new version (``<out>/alunos``, see :mod:`lectern.sources.parts`) names them
+    beside the old ones.
     """
     folder = _folder(spark, "append_students_checked", out)
     alunos = read_table(spark, root, "alunos")
@@ -185,8 +188,8 @@ def append_students_checked(
     next_id = (alunos.agg(F.max("id")).first()[0] or 0) + 1
     write_table(intake.typed_students(accepted, as_of, next_id), folder, "novos")
     new_rows = spark.read.parquet(table_path(folder, "novos"))
-    changed, _ = maintain.append_rows(Tables({"alunos": alunos}, names=["alunos"]), "alunos", new_rows.drop("linha"), as_of)
-    write_table(changed.alunos, folder, "alunos")
+    maintain.append_rows(Tables({"alunos": alunos}, names=["alunos"]), "alunos", new_rows.drop("linha"), as_of)  # raises if any row breaks a rule
+    parts.commit(spark, f"{folder}/alunos", [table_path(root, "alunos"), table_path(folder, "novos")])
     return new_rows
 
 
@@ -224,6 +227,25 @@ def related_courses(spark: SparkSession, root: str) -> DataFrame:
     return course_pages.related_courses(Tables.read(spark, root))
 
 
+def recommended_courses(spark: SparkSession, root: str) -> DataFrame:
+    """Up to five courses for each student, judged by the courses they have taken."""
+    db = Tables.read(spark, root)
+    return course_pages.recommended_courses(db.matriculas, db.cursos, course_pages.related_courses(db))
+
+
+def course_search_index(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Write the word index of the course catalog.
+
+    Rows are sorted by word over all files, so a lookup skips every block whose range of words
+    doesn't hold the one searched.
+    """
+    folder = _folder(spark, "course_search_index", out)
+    order = ["palavra", "curso_id"]
+    index = course_pages.course_search_index(Tables.read(spark, root)).repartitionByRange(*order).sortWithinPartitions(*order)
+    write_table(index, folder, "palavras")
+    return spark.read.parquet(table_path(folder, "palavras"))
+
+
 # ---------------------------------------------------------------- enrollment changes
 
 

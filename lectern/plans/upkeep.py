@@ -2,12 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import datetime as dt
+import uuid
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lectern.functions.exprs import utc_instant
+from lectern.operators import approx, lifecycle
 from lectern.operators.accounts import merge_accounts
 from lectern.session import job_folder
-from lectern.sources.published import manifest, read_published, write_published
+from lectern.sources import parts
+from lectern.sources.published import manifest, part_report, published_changes, read_published, write_published
 from lectern.sources.storage import write_table
 from lectern.sources.tables import read_table, table_path
 
@@ -20,6 +27,57 @@ def publish_enrollments(spark: SparkSession, root: str, out: str | None = None)
     return spark.read.parquet(table_path(folder, "manifesto"))
 
 
+def refresh_published_enrollments(
+    spark: SparkSession, root: str, out: str | None = None, since: dt.datetime = dt.datetime(2024, 8, 1, tzinfo=dt.timezone.utc)
+) -> DataFrame:
+    """Bring the published enrollments in ``out`` up to date with the events received ``since`` then.
+
+    Where nothing is published yet, the table is first published as the earlier events left it.  Only
+    enrollments with new events are looked at, and only the parts they leave, enter or change in are
+    written again.  Returns how many enrollments each part had and has, entered, left and changed.
+    """
+    folder = out or job_folder(spark, "refresh_published_enrollments")
+    tables = [read_table(spark, root, t) for t in ("matriculas", "mudancas_matricula", "exclusoes_matricula")]
+    recent = F.col("recebido_em") >= utc_instant(since)
+    if not parts.version(spark, folder):
+        write_published(lifecycle.remaining_enrollments(lifecycle.synced_enrollments(tables[0], *[t.where(~recent) for t in tables[1:]])), folder)
+    before = read_published(spark, folder)
+    touched = reduce(DataFrame.union, [t.where(recent).select(F.col("matricula_id").alias("id")) for t in tables[1:]]).distinct()
+    own = [tables[0].join(touched, "id", "left_semi"), *[t.join(touched, t["matricula_id"] == touched["id"], "left_semi") for t in tables[1:]]]
+    after = lifecycle.remaining_enrollments(lifecycle.synced_enrollments(*own))
+    run = f"{folder}/execucoes/{parts.version(spark, folder) + 1:08d}-{uuid.uuid4().hex}"
+    write_table(published_changes(before.join(touched, "id", "left_semi"), after), run, "alteradas")
+    changed = spark.read.parquet(table_path(run, "alteradas"))
+    write_table(part_report(before, changed), run, "resumo")
+    report = spark.read.parquet(table_path(run, "resumo"))
+    rewritten = [(r.ano, r.status) for r in report.where("reescrita").collect()]  # a row for each part
+    if rewritten:
+        inside = reduce(Column.__or__, [(F.year("data_matricula") == year) & (F.col("status") == status) for year, status in rewritten])
+        rows = read_published(spark, folder, only=rewritten).join(changed, "id", "left_anti").unionByName(changed.where("depois is not null").select("depois.*"))
+        write_published(rows.where(inside), folder, replaced=rewritten)
+    write_table(manifest(read_published(spark, folder)), run, "manifesto")
+    return report
+
+
+def course_reach(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Approximate distinct students of each course over the last twelve months, for every month.
+
+    One summary for each course and month is stored (``resumos``, in folders by month); all periods are
+    answered from these alone, and new enrollments only change the summaries of their own months.
+    """
+    folder = out or job_folder(spark, "course_reach")
+    approx.student_sketches(read_table(spark, root, "matriculas")).write.partitionBy("mes").parquet(f"{folder}/resumos")
+    return approx.rolling_reach(spark.read.schema("curso_id bigint, alunos binary, mes date").parquet(f"{folder}/resumos"))
+
+
+def enrollment_history(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Every period of every enrollment's recorded state, written as a table."""
+    folder = out or job_folder(spark, "enrollment_history")
+    tables = [read_table(spark, root, t) for t in ("matriculas", "mudancas_matricula", "exclusoes_matricula")]
+    write_table(lifecycle.enrollment_history(*tables), folder, "historico")
+    return spark.read.parquet(table_path(folder, "historico"))
+
+
 def merge_duplicate_students(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Merge accounts that share an e-mail address, and move their enrollments.
 

@@ -13,8 +13,9 @@ import pytest
 
 from lectern.model import COURSE_TABLES, TABLES
 from lectern.operators import integrity
-from lectern.plans import refresh
+from lectern.plans import refresh, upkeep
 from lectern.sources.parts import parts, read_parts
+from lectern.sources.published import part_of, read_published
 from lectern.sources.storage import dataset_is_complete
 from lectern.sources.tables import Tables, read_table, table_path
 
@@ -233,6 +234,50 @@ def test_synced_enrollments_are_those_of_a_replay(spark, root, scratch):
     assert not left & {k for k, r in got.items() if r.acao == "excluida"}
 
 
+def test_history_periods_are_those_of_a_replay(spark, root, scratch):
+    columns = TABLES["matriculas"].columns
+    events = defaultdict(dict)
+    for r in dicts(read_table(spark, root, "mudancas_matricula")):
+        own = events[r["matricula_id"]].setdefault(r["alterado_em"], (-1, None))
+        if r["id"] > own[0]:
+            events[r["matricula_id"]][r["alterado_em"]] = r["id"], {**{c: r[c] for c in columns}, "id": r["matricula_id"]}
+    for r in dicts(read_table(spark, root, "exclusoes_matricula")):
+        events[r["matricula_id"]][r["excluido_em"]] = float("inf"), None
+    base, expected = {r["id"]: r for r in dicts(read_table(spark, root, "matriculas"))}, []
+    for key in base.keys() | events.keys():
+        state, begin = base.get(key), None
+        for instant, (_, new) in sorted(events[key].items()):
+            if new != state:
+                expected += [(begin, instant, state)] if state else []
+                state, begin = new, instant
+        expected += [(begin, None, state)] if state else []
+    got = upkeep.enrollment_history(spark, root, scratch).collect()
+    flat = lambda begin, end, state: (begin, end, *(state[c] for c in columns))
+    assert sorted(map(repr, (flat(r.inicio, r.fim, r) for r in got))) == sorted(repr(flat(*e)) for e in expected)
+
+
+def test_refreshing_published_enrollments_writes_only_changed_parts(spark, root, scratch):
+    since = dt.datetime(2024, 8, 1)
+    feeds = [dicts(read_table(spark, root, t)) for t in ("mudancas_matricula", "exclusoes_matricula")]
+    *_, before = replay(spark, root, *[[r for r in f if r["recebido_em"].replace(tzinfo=None) < since] for f in feeds])
+    *_, after = replay(spark, root, *feeds)
+    place = lambda r: (r["data_matricula"].year, r["status"])
+    got = {(r.ano, r.status): r for r in upkeep.refresh_published_enrollments(spark, root, scratch).collect()}
+    assert got.keys() == {place(r) for r in [*before.values(), *after.values()]}
+    for part, row in got.items():
+        old, new = ({k: r for k, r in rows.items() if place(r) == part} for rows in (before, after))
+        changed = sum(old[k] != new[k] for k in old.keys() & new.keys())
+        assert (row.linhas_antes, row.linhas_depois, row.entraram, row.sairam, row.alteradas) == (
+            len(old), len(new), len(new.keys() - old.keys()), len(old.keys() - new.keys()), changed)
+        assert row.reescrita == (old != new)
+    assert {r["id"]: r for r in dicts(read_published(spark, scratch))} == after
+    first, second = parts(spark, scratch, 1), parts(spark, scratch)
+    assert {part_of(p) for p in set(first) - set(second)} <= {k for k, r in got.items() if r.reescrita}
+    assert all((p in first) != got[part_of(p)].reescrita for p in second)
+    again = upkeep.refresh_published_enrollments(spark, root, scratch)
+    assert again.where("reescrita").count() == 0 and parts(spark, scratch) == second
+
+
 def test_a_second_nightly_run_without_events_changes_nothing(spark, data_dir, scratch):
     root = f"{data_dir}/sf0.001"
     old = {t: read_table(spark, root, t).count() for t in COURSE_TABLES}
