@@ -24,7 +24,7 @@ from lectern.llm.fm_index import FMIndex
 from lectern.llm.near_duplicates import near_duplicates
 from lectern.llm.packing import first_fit_decreasing, pack_documents
 from lectern.llm.ppm import score_texts
-from lectern.llm.quality import deal, document_trigrams, judge_quality, keep_good
+from lectern.llm.quality import judge_quality, keep_good, perplexities
 from lectern.llm.sharding import even_shards, find_cuts, sort_keys
 from lectern.llm.text import ALPHANUMERIC, hash_words
 from lectern.llm.toxicity import score_held_out, train
@@ -314,7 +314,7 @@ def test_toxicity_and_quality_on_held_out_labels(spark, data_dir):
     assert table.get((0, True), 0) <= 0.02 * table[0, False]
     judged = judge_quality(docs, labels).join(labels, "doc_id").groupBy("quality", "kept").count().collect()
     table = {(r.quality, r.kept): r["count"] for r in judged}
-    assert table.get((1, False), 0) <= 0.01 * table[1, True] and table[0, False] >= 0.7 * (table[0, False] + table.get((0, True), 0))
+    assert table.get((1, False), 0) <= 0.01 * table[1, True] and table[0, False] >= 0.8 * (table[0, False] + table.get((0, True), 0))
 
 
 def test_small_languages_have_toxic_stems_of_their_own(spark):
@@ -326,9 +326,55 @@ def test_small_languages_have_toxic_stems_of_their_own(spark):
     assert set(hash_words(["blarg", "zurk"], ALPHANUMERIC)) <= set(stems)
 
 
-def test_copies_of_a_text_are_spread_over_the_parts(spark):
-    rows = deal(document_trigrams(make_docs(spark, ["the same text"] * 400)), 4).groupBy("part", "shard").count().collect()
-    assert {r.part for r in rows} == {0, 1, 2, 3} and max(r["count"] for r in rows) < 150
+def plain_kneser_ney(texts, asked, order=5):
+    """Perplexities under a modified Kneser-Ney model, from counts in dictionaries."""
+    symbols = lambda text: [0] * (order - 1) + [b + 1 for b in text.encode()] + [0]
+    counts = {order: {}}
+    for text in texts:
+        own = symbols(text)
+        for k in range(len(own) - order + 1):
+            gram = tuple(own[k:k + order])
+            counts[order][gram] = counts[order].get(gram, 0) + 1
+    for level in range(order - 1, 0, -1):
+        counts[level] = {}
+        for gram in counts[level + 1]:
+            counts[level][gram[1:]] = counts[level].get(gram[1:], 0) + 1
+    contexts, off = {}, {}
+    for level in range(2, order + 1):
+        n = [sum(c == k for c in counts[level].values()) + 1e-9 for k in range(1, 5)]
+        y = n[0] / (n[0] + 2 * n[1])
+        off[level] = [min(max(k - (k + 1) * y * n[k] / n[k - 1], 0.1 * k), 0.95 * k) for k in (1, 2, 3)]
+        for gram, c in counts[level].items():
+            total, less = contexts.get(gram[:-1], (0, 0))
+            contexts[gram[:-1]] = total + c, less + off[level][min(c, 3) - 1]
+    total = sum(counts[1].values()) + 0.5 * 257
+
+    def chance(gram):
+        if len(gram) == 1:
+            return (counts[1].get(gram, 0) + 0.5) / total
+        shorter, c = chance(gram[1:]), counts[len(gram)].get(gram, 0)
+        if gram[:-1] not in contexts:
+            return shorter
+        whole, less = contexts[gram[:-1]]
+        return (c - off[len(gram)][min(c, 3) - 1] if c else 0) / whole + less / whole * shorter
+
+    losses = []
+    for text in asked:
+        own = symbols(text)
+        each = [-np.log(chance(tuple(own[k:k + order]))) for k in range(len(own) - order + 1)]
+        losses.append(np.exp(sum(each) / len(each)))
+    return losses
+
+
+@pytest.mark.parametrize("rows", [1_000_000, 300])
+def test_perplexities_are_those_of_a_plain_model(spark, monkeypatch, rows):
+    monkeypatch.setattr("lectern.llm.quality.SHARD_ROWS", rows)  # one shard, or many
+    texts = [t or "" for t in some_texts(20) if len(t or "") < 5000]
+    asked = [*texts[:10], "", "quite unlike it", "aaa aaa aaa aaa", "é\x00"]
+    docs = make_docs(spark, asked + [None] + asked[:1]).repartition(2)
+    got = {r.doc_id: r.perplexity for r in perplexities(docs, make_docs(spark, texts).repartition(3)).collect()}
+    assert len(got) == len(asked) + 2
+    assert [got[k] for k in range(len(got))] == pytest.approx(plain_kneser_ney(texts, asked + ["", asked[0]]))
 
 
 def test_stages_take_odd_and_empty_tables(spark, scratch):
