@@ -2,19 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
-
 from lectern.operators import approx
-from lectern.sources.tables import Tables
-
-
-def students_per_course_approx(spark: SparkSession, root: str) -> DataFrame:
-    return approx.students_per_course_approx(Tables.read(spark, root))
-
-
-def distinct_students_by_month_approx(spark: SparkSession, root: str) -> DataFrame:
-    return approx.distinct_students_by_month_approx(Tables.read(spark, root))
-
+from lectern.plans.folder import over_folder
 
-def lesson_watch_quantiles(spark: SparkSession, root: str) -> DataFrame:
-    return approx.lesson_watch_quantiles(Tables.read(spark, root))
+students_per_course_approx = over_folder(approx.students_per_course_approx)
+distinct_students_by_month_approx = over_folder(approx.distinct_students_by_month_approx)
+lesson_watch_quantiles = over_folder(approx.lesson_watch_quantiles)

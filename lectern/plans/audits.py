@@ -5,66 +5,28 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from lectern.operators import integrity
+from lectern.plans.folder import over_folder
 from lectern.plans.reports import REPORT_DATE
 from lectern.session import job_folder
 from lectern.sources.storage import write_table
 from lectern.sources.tables import Tables, table_path
 
-
-def _db(spark: SparkSession, root: str) -> Tables:
-    return Tables.read(spark, root)
-
-
-def check_types(spark: SparkSession, root: str) -> DataFrame:
-    return integrity.check_types(_db(spark, root))
-
-
-def check_not_null(spark: SparkSession, root: str) -> DataFrame:
-    return integrity.check_not_null(_db(spark, root))
-
-
-def check_enums(spark: SparkSession, root: str) -> DataFrame:
-    return integrity.check_enums(_db(spark, root))
-
-
-def check_non_blank(spark: SparkSession, root: str) -> DataFrame:
-    return integrity.check_non_blank(_db(spark, root))
-
-
-def check_email_format(spark: SparkSession, root: str) -> DataFrame:
-    return integrity.check_email_format(_db(spark, root))
-
-
-def check_ranges(spark: SparkSession, root: str) -> DataFrame:
-    return integrity.check_ranges(_db(spark, root), REPORT_DATE)
-
-
-def check_row_consistency(spark: SparkSession, root: str) -> DataFrame:
-    return integrity.check_row_consistency(_db(spark, root))
-
-
-def check_unique_keys(spark: SparkSession, root: str) -> DataFrame:
-    return integrity.check_unique_keys(_db(spark, root))
-
-
-def check_unique_email(spark: SparkSession, root: str) -> DataFrame:
-    return integrity.check_unique_email(_db(spark, root))
-
-
-def check_foreign_keys(spark: SparkSession, root: str) -> DataFrame:
-    return integrity.check_foreign_keys(_db(spark, root))
-
-
-def check_review_course(spark: SparkSession, root: str) -> DataFrame:
-    return integrity.check_review_course(_db(spark, root))
-
-
-def check_watch_time(spark: SparkSession, root: str) -> DataFrame:
-    return integrity.check_watch_time(_db(spark, root))
+check_types = over_folder(integrity.check_types)
+check_not_null = over_folder(integrity.check_not_null)
+check_enums = over_folder(integrity.check_enums)
+check_non_blank = over_folder(integrity.check_non_blank)
+check_email_format = over_folder(integrity.check_email_format)
+check_ranges = over_folder(integrity.check_ranges, as_of=REPORT_DATE)
+check_row_consistency = over_folder(integrity.check_row_consistency)
+check_unique_keys = over_folder(integrity.check_unique_keys)
+check_unique_email = over_folder(integrity.check_unique_email)
+check_foreign_keys = over_folder(integrity.check_foreign_keys)
+check_review_course = over_folder(integrity.check_review_course)
+check_watch_time = over_folder(integrity.check_watch_time)
 
 
 def validate_all(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Write the list of all violations as the table ``violacoes`` and return it."""
     folder = out or job_folder(spark, "validate_all")
-    write_table(integrity.validate_all(_db(spark, root), REPORT_DATE), folder, "violacoes")
+    write_table(integrity.validate_all(Tables.read(spark, root), REPORT_DATE), folder, "violacoes")
     return spark.read.parquet(table_path(folder, "violacoes"))

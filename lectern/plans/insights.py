@@ -2,112 +2,32 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
-
 from lectern.operators import insights
+from lectern.plans.folder import over_folder
 from lectern.plans.reports import REPORT_DATE
-from lectern.sources.tables import Tables
-
-
-def _db(spark: SparkSession, root: str) -> Tables:
-    return Tables.read(spark, root)
-
-
-def student_transcript(spark: SparkSession, root: str) -> DataFrame:
-    return insights.student_transcript(_db(spark, root))
-
-
-def student_summary(spark: SparkSession, root: str) -> DataFrame:
-    return insights.student_summary(_db(spark, root))
-
-
-def cross_course_progress(spark: SparkSession, root: str) -> DataFrame:
-    return insights.cross_course_progress(_db(spark, root))
-
-
-def completion_over_full(spark: SparkSession, root: str) -> DataFrame:
-    return insights.completion_over_full(_db(spark, root))
-
-
-def lesson_completion_counts(spark: SparkSession, root: str) -> DataFrame:
-    return insights.lesson_completion_counts(_db(spark, root))
-
-
-def course_duration_summary(spark: SparkSession, root: str) -> DataFrame:
-    return insights.course_duration_summary(_db(spark, root))
-
-
-def monthly_revenue(spark: SparkSession, root: str) -> DataFrame:
-    return insights.monthly_revenue(_db(spark, root))
-
-
-def revenue_by_category_month(spark: SparkSession, root: str) -> DataFrame:
-    return insights.revenue_by_category_month(_db(spark, root))
-
-
-def category_overview(spark: SparkSession, root: str) -> DataFrame:
-    return insights.category_overview(_db(spark, root))
-
-
-def instructor_scorecard(spark: SparkSession, root: str) -> DataFrame:
-    return insights.instructor_scorecard(_db(spark, root))
-
-
-def course_health(spark: SparkSession, root: str) -> DataFrame:
-    return insights.course_health(_db(spark, root))
-
-
-def status_date_mismatch(spark: SparkSession, root: str) -> DataFrame:
-    return insights.status_date_mismatch(_db(spark, root))
-
-
-def payment_anomalies(spark: SparkSession, root: str) -> DataFrame:
-    return insights.payment_anomalies(_db(spark, root))
-
-
-def future_dated_rows(spark: SparkSession, root: str) -> DataFrame:
-    return insights.future_dated_rows(_db(spark, root), REPORT_DATE)
-
-
-def reviews_without_completion(spark: SparkSession, root: str) -> DataFrame:
-    return insights.reviews_without_completion(_db(spark, root))
-
-
-def email_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
-    return insights.email_duplicate_groups(_db(spark, root))
-
-
-def course_funnel(spark: SparkSession, root: str) -> DataFrame:
-    return insights.course_funnel(_db(spark, root))
-
-
-def cohort_completion(spark: SparkSession, root: str) -> DataFrame:
-    return insights.cohort_completion(_db(spark, root))
-
-
-def instructor_revenue_monthly(spark: SparkSession, root: str) -> DataFrame:
-    return insights.instructor_revenue_monthly(_db(spark, root))
-
-
-def lesson_dropoff(spark: SparkSession, root: str) -> DataFrame:
-    return insights.lesson_dropoff(_db(spark, root))
-
-
-def review_lag(spark: SparkSession, root: str) -> DataFrame:
-    return insights.review_lag(_db(spark, root))
-
-
-def category_mix_by_student(spark: SparkSession, root: str) -> DataFrame:
-    return insights.category_mix_by_student(_db(spark, root))
-
-
-def course_completion_time(spark: SparkSession, root: str) -> DataFrame:
-    return insights.course_completion_time(_db(spark, root))
-
-
-def monthly_active_students(spark: SparkSession, root: str) -> DataFrame:
-    return insights.monthly_active_students(_db(spark, root))
-
 
-def repeat_enrollments(spark: SparkSession, root: str) -> DataFrame:
-    return insights.repeat_enrollments(_db(spark, root))
+student_transcript = over_folder(insights.student_transcript)
+student_summary = over_folder(insights.student_summary)
+cross_course_progress = over_folder(insights.cross_course_progress)
+completion_over_full = over_folder(insights.completion_over_full)
+lesson_completion_counts = over_folder(insights.lesson_completion_counts)
+course_duration_summary = over_folder(insights.course_duration_summary)
+monthly_revenue = over_folder(insights.monthly_revenue)
+revenue_by_category_month = over_folder(insights.revenue_by_category_month)
+category_overview = over_folder(insights.category_overview)
+instructor_scorecard = over_folder(insights.instructor_scorecard)
+course_health = over_folder(insights.course_health)
+status_date_mismatch = over_folder(insights.status_date_mismatch)
+payment_anomalies = over_folder(insights.payment_anomalies)
+future_dated_rows = over_folder(insights.future_dated_rows, as_of=REPORT_DATE)
+reviews_without_completion = over_folder(insights.reviews_without_completion)
+email_duplicate_groups = over_folder(insights.email_duplicate_groups)
+course_funnel = over_folder(insights.course_funnel)
+cohort_completion = over_folder(insights.cohort_completion)
+instructor_revenue_monthly = over_folder(insights.instructor_revenue_monthly)
+lesson_dropoff = over_folder(insights.lesson_dropoff)
+review_lag = over_folder(insights.review_lag)
+category_mix_by_student = over_folder(insights.category_mix_by_student)
+course_completion_time = over_folder(insights.course_completion_time)
+monthly_active_students = over_folder(insights.monthly_active_students)
+repeat_enrollments = over_folder(insights.repeat_enrollments)

@@ -9,10 +9,12 @@ reporting date 2024-08-31, the last day of the dataset's regular activity.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
 from lectern.operators import reports
+from lectern.plans.folder import over_folder
 from lectern.sources.tables import Tables
 
 REPORT_DATE = dt.date(2024, 8, 31)
@@ -39,81 +41,26 @@ def standard_report(name: str, db: Tables) -> DataFrame:
     return reports.REPORTS[name](db, **STANDARD_PARAMETERS.get(name, {}))
 
 
-def _db(spark: SparkSession, root: str) -> Tables:
-    return Tables.read(spark, root)
-
-
-def course_catalog(spark: SparkSession, root: str) -> DataFrame:
-    return reports.course_catalog(_db(spark, root))
-
-
-def course_roster(spark: SparkSession, root: str) -> DataFrame:
-    return reports.course_roster(_db(spark, root), REPORT_COURSE)
-
-
-def course_roster_by_title(spark: SparkSession, root: str) -> DataFrame:
-    return reports.course_roster_by_title(_db(spark, root), REPORT_TITLE_SEARCH)
-
-
-def course_syllabus(spark: SparkSession, root: str) -> DataFrame:
-    return reports.course_syllabus(_db(spark, root), REPORT_COURSE)
-
-
-def course_ratings(spark: SparkSession, root: str) -> DataFrame:
-    return reports.course_ratings(_db(spark, root))
-
-
-def students_per_course(spark: SparkSession, root: str) -> DataFrame:
-    return reports.students_per_course(_db(spark, root))
-
-
-def revenue_by_category(spark: SparkSession, root: str) -> DataFrame:
-    return reports.revenue_by_category(_db(spark, root))
-
-
-def most_active_course(spark: SparkSession, root: str) -> DataFrame:
-    return reports.most_active_course(_db(spark, root))
-
-
-def enrollment_completion(spark: SparkSession, root: str) -> DataFrame:
-    return reports.enrollment_completion(_db(spark, root))
-
-
-def course_report(spark: SparkSession, root: str) -> DataFrame:
-    return reports.course_report(_db(spark, root), REPORT_COURSE)
-
-
-def instructor_summary(spark: SparkSession, root: str) -> DataFrame:
-    return reports.instructor_summary(_db(spark, root))
-
-
-def top_revenue_courses(spark: SparkSession, root: str) -> DataFrame:
-    return reports.top_revenue_courses(_db(spark, root), 5)
-
-
-def students_without_recent_completion(spark: SparkSession, root: str) -> DataFrame:
-    return reports.students_without_recent_completion(_db(spark, root), REPORT_DATE, 6)
-
-
-def dashboard(spark: SparkSession, root: str) -> DataFrame:
-    return reports.dashboard(_db(spark, root))
-
-
-def low_completion_courses(spark: SparkSession, root: str) -> DataFrame:
-    return reports.low_completion_courses(_db(spark, root), "0.30")
-
-
-def top_rated_instructors(spark: SparkSession, root: str) -> DataFrame:
-    return reports.top_rated_instructors(_db(spark, root), "4.5")
-
-
-def category_popularity(spark: SparkSession, root: str) -> DataFrame:
-    return reports.category_popularity(_db(spark, root))
-
-
-def monthly_enrollments(spark: SparkSession, root: str) -> DataFrame:
-    return reports.monthly_enrollments(_db(spark, root), REPORT_DATE)
-
-
-def course_report_all(spark: SparkSession, root: str) -> DataFrame:
-    return reports.course_report_all(_db(spark, root))
+def _standard(name: str) -> Callable[[SparkSession, str], DataFrame]:
+    return over_folder(reports.REPORTS[name], **STANDARD_PARAMETERS.get(name, {}))
+
+
+course_catalog = _standard("course_catalog")
+course_roster = _standard("course_roster")
+course_roster_by_title = _standard("course_roster_by_title")
+course_syllabus = _standard("course_syllabus")
+course_ratings = _standard("course_ratings")
+students_per_course = _standard("students_per_course")
+revenue_by_category = _standard("revenue_by_category")
+most_active_course = _standard("most_active_course")
+enrollment_completion = _standard("enrollment_completion")
+course_report = _standard("course_report")
+instructor_summary = _standard("instructor_summary")
+top_revenue_courses = _standard("top_revenue_courses")
+students_without_recent_completion = _standard("students_without_recent_completion")
+dashboard = _standard("dashboard")
+low_completion_courses = _standard("low_completion_courses")
+top_rated_instructors = _standard("top_rated_instructors")
+category_popularity = _standard("category_popularity")
+monthly_enrollments = _standard("monthly_enrollments")
+course_report_all = over_folder(reports.course_report_all)
