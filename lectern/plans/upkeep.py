@@ -10,13 +10,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lectern.functions.exprs import utc_instant
-from lectern.operators import approx, lifecycle
+from lectern.operators import approx, lifecycle, risk
 from lectern.operators.accounts import merge_accounts
 from lectern.session import job_folder
 from lectern.sources import parts
 from lectern.sources.published import manifest, part_report, published_changes, read_published, write_published
 from lectern.sources.storage import write_table
-from lectern.sources.tables import read_table, table_path
+from lectern.sources.tables import Tables, read_table, table_path
 
 
 def publish_enrollments(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
@@ -70,6 +70,25 @@ def course_reach(spark: SparkSession, root: str, out: str | None = None) -> Data
     return approx.rolling_reach(spark.read.schema("curso_id bigint, alunos binary, mes date").parquet(f"{folder}/resumos"))
 
 
+def cancellation_risk(
+    spark: SparkSession, root: str, out: str | None = None, fitted_before: dt.date = dt.date(2024, 1, 1)
+) -> DataFrame:
+    """The risk that each enrollment will be cancelled, from its first 30 days.
+
+    The model is fitted on enrollments from before ``fitted_before`` and saved (``modelo``), so that new
+    ones can be scored with it; its log loss on the later ones is written to ``avaliacao``.
+    """
+    folder = out or job_folder(spark, "cancellation_risk")
+    write_table(risk.early_signs(Tables.read(spark, root)), folder, "sinais")
+    signs = spark.read.parquet(table_path(folder, "sinais"))
+    model = risk.fit_risk(signs, fitted_before)
+    if model is not None:
+        model.save(f"{folder}/modelo")
+    scored = risk.score_risk(signs, model)
+    write_table(risk.log_loss(scored, fitted_before), folder, "avaliacao")
+    return scored.select("id", "risco")
+
+
 def enrollment_history(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Every period of every enrollment's recorded state, written as a table."""
     folder = out or job_folder(spark, "enrollment_history")
