@@ -94,16 +94,20 @@ def course_search_index(db: Tables) -> DataFrame:
         F.sum("_titulo").cast("bigint").alias("no_titulo"), F.sum(1 - F.col("_titulo")).cast("bigint").alias("no_conteudo"))
 
 
-def related_courses(db: Tables, keep: int = 5) -> DataFrame:
+def related_courses(db: Tables, keep: int = 5, many: int = 1000) -> DataFrame:
     """For each course, the ``keep`` others that share most of their students with it.
 
     Courses meet through their common students, so the work grows with the courses
-    of each student, not with the size of a course.
+    of each student, not with the size of a course.  The pairs of an account in more than
+    ``many`` courses are dealt over several tasks.
     """
     taken = db.matriculas.select("aluno_id", "curso_id").distinct()
+    busy = taken.groupBy("aluno_id").agg(F.count("*").alias("_n")).where(F.col("_n") > many)
+    dealt = taken.join(busy, "aluno_id", "left").withColumn("_partes", F.coalesce(F.floor(F.col("_n") / many) + 1, F.lit(1)))
+    one = dealt.select("aluno_id", "curso_id", F.pmod(F.xxhash64("curso_id"), "_partes").alias("_parte"))
     size = taken.groupBy("curso_id").agg(F.count("*").alias("n"))
-    other = taken.select("aluno_id", F.col("curso_id").alias("relacionado_id"))
-    shared = taken.join(other, "aluno_id").where("curso_id <> relacionado_id").groupBy("curso_id", "relacionado_id").agg(
+    other = dealt.select("aluno_id", F.col("curso_id").alias("relacionado_id"), F.explode(F.sequence(F.lit(0), F.col("_partes") - 1)).alias("_parte"))
+    shared = one.join(other, ["aluno_id", "_parte"]).where("curso_id <> relacionado_id").groupBy("curso_id", "relacionado_id").agg(
         F.count("*").alias("em_comum"))
     scored = (
         shared.join(size, "curso_id")

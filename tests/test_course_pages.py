@@ -9,8 +9,9 @@ from decimal import ROUND_HALF_UP, Decimal
 
 import pytest
 
+from lectern.operators.course_pages import related_courses
 from lectern.plans import jobs
-from lectern.sources.tables import read_table
+from lectern.sources.tables import Tables, read_table
 
 
 @pytest.fixture(params=["sf0.001", "odd"])
@@ -58,3 +59,17 @@ def test_recommendations_add_up_similarities(spark, root):
         expected |= {(student, k + 1): (course, value) for k, (course, value) in enumerate(best)}
     got = jobs.recommended_courses(spark, root).collect()
     assert {(r.aluno_id, r.posicao): (r.curso_id, r.pontuacao) for r in got} == expected
+
+
+@pytest.mark.parametrize("many", [1000, 2])
+def test_related_courses_share_most_students(spark, root, many):
+    students = defaultdict(set)
+    for r in read_table(spark, root, "matriculas").collect():
+        students[r.curso_id].add(r.aluno_id)
+    expected = {}
+    for course, own in students.items():
+        alike = [(len(own & s) / len(own | s), other, len(own & s)) for other, s in students.items() if other != course and own & s]
+        for k, (value, other, common) in enumerate(sorted(alike, key=lambda x: (-x[0], x[1]))[:5]):
+            expected[course, k + 1] = other, common, pytest.approx(value)
+    got = related_courses(Tables.read(spark, root), many=many).collect()
+    assert {(r.curso_id, r.posicao): (r.relacionado_id, r.em_comum, r.semelhanca) for r in got} == expected
