@@ -17,7 +17,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from lectern.llm import ppm, queries
+from lectern.llm import decontamination, ppm, queries
 from lectern.llm.decontamination import find_overlaps
 from lectern.llm.dialogues import rotate_perspectives
 from lectern.llm.fm_index import FMIndex
@@ -72,7 +72,10 @@ def test_fm_index_counts_and_locates_every_phrase():
         assert sorted(index.locate(np.arange(low, high)).tolist()) == places
 
 
-def test_overlaps_are_those_of_a_plain_search(spark, docs):
+@pytest.mark.parametrize("held", [1 << 20, 100])
+def test_overlaps_are_those_of_a_plain_search(spark, docs, monkeypatch, held):
+    monkeypatch.setattr(decontamination, "PART_BYTES", held)
+    monkeypatch.setattr(decontamination, "CHUNK", 3)
     known = dict(pairs(docs))
     items = [(1, " ".join(known[3].split(" ")[4:19])), (2, "TWO words"), (2, "TWO words"), (10, "changed"), (3, None), (4, "..."), (None, "One")]
     benchmark = spark.createDataFrame(items, "item_id long, text string")
