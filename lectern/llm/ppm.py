@@ -9,8 +9,10 @@ them out.  Half a count of each known symbol pays for the escape.
 The trie holds every byte gram of every training text, so it grows with the corpus.
 It is sharded by the two bytes before the last one: all contexts of a gram that are
 at least two bytes long lie in the gram's shard, and the shorter ones, few for any
-corpus, belong to each.  The probabilities of frequent grams are worked out once and
-sent to all tasks; the other grams of every document are looked up in their shards.
+corpus, belong to each.  A pair of bytes with more grams than a shard holds is divided
+further by the byte before the pair; each of its shards has the pair's own context.
+The probabilities of frequent grams are worked out once and sent to all tasks; the
+other grams of every document are looked up in their shards.
 """
 
 from __future__ import annotations
@@ -161,9 +163,26 @@ class Scorer:
         return out
 
 
-def _by_shard(grams: np.ndarray, doc: np.ndarray, size: int, shards: int) -> pa.ListArray:
+class Shards:
+    """The shards of the trie, from the number of grams after each pair of bytes."""
+
+    def __init__(self, pairs: np.ndarray, grams: np.ndarray) -> None:
+        order = np.argsort(pairs)
+        before = np.cumsum(grams[order]) - grams[order]
+        self.first, self.pieces = np.zeros(PAIR + 1, np.int32), np.ones(PAIR + 1, np.int32)
+        self.first[pairs[order]] = before // SHARD
+        self.pieces[pairs] = grams // SHARD + 1
+        self.count = int((self.first + self.pieces).max())
+
+    def of(self, grams: np.ndarray) -> np.ndarray:
+        pair = (grams >> np.uint64(9) & np.uint64(PAIR)).astype(np.int64)
+        return self.first[pair] + (grams >> np.uint64(27) & np.uint64(511)).astype(np.int64) % self.pieces[pair]
+
+
+def _by_shard(grams: np.ndarray, doc: np.ndarray, size: int, dealt: Shards) -> pa.ListArray:
     """For each of ``size`` documents, its grams in a list for each shard that they need."""
-    place = doc * shards + (grams >> np.uint64(9) & np.uint64(PAIR)).astype(np.int64) % shards
+    shards = dealt.count
+    place = doc * shards + dealt.of(grams)
     order = np.argsort(place, kind="stable")
     place = place[order]
     first = np.flatnonzero(np.concatenate([[True], place[1:] != place[:-1]])[:len(place)])
@@ -194,8 +213,16 @@ def score_texts(docs: DataFrame, learn: Column) -> DataFrame:
     key = words.column("key").to_numpy().view(np.uint64)
     order = np.argsort(key)
     short = counts.where("kind in (1, 2)").toArrow()  # at most one for each pair of symbols
-    shards = sum(types for kind, (_, types) in totals.items() if kind > 2) // SHARD + 3 | 1  # odd, so that both bytes of a pair count
-    long = counts.where("kind > 2").withColumn("shard", F.expr(f"cast((shiftright(key, 9) & {PAIR}) % {shards} as int)"))
+    long = counts.where("kind > 2").withColumn("pair", F.shiftright("key", 9).bitwiseAND(PAIR))
+    pairs = long.groupBy("pair").count().toArrow()  # one row for each pair of symbols
+    pair, grams = (pairs.column(c).to_numpy() for c in ("pair", "count"))
+    dealt = Shards(pair, grams)
+    places = spark.createDataFrame(pa.table({"pair": pair, "first": dealt.first[pair], "pieces": dealt.pieces[pair]}))
+    piece = F.shiftright("key", 27).bitwiseAND(511) % F.col("pieces")
+    every = F.sequence(F.lit(0).cast("long"), F.col("pieces").cast("long") - 1)
+    long = long.join(places, "pair").withColumn(
+        "piece", F.explode(F.when(F.col("kind") == 3, every).otherwise(F.array(piece)))
+    ).select("kind", "key", "n", (F.col("first") + F.col("piece")).cast("int").alias("shard"))
     least = n_bytes / GRAMS
 
     def score_frequent(shard: pa.Table) -> pa.Table:
@@ -229,7 +256,7 @@ def score_texts(docs: DataFrame, learn: Column) -> DataFrame:
                      pa.array(np.add.reduceat(~rare, starts[:-1], dtype=np.int64)), pa.array(np.add.reduceat(np.log10(n + 1.0), starts[:-1])),
                      pa.array(np.add.reduceat(score, first[:-1])),
                      pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum(rare)])[starts].astype(np.int32), pa.array(tokens[rare].view(np.int64))),
-                     _by_shard(chars[asked], np.searchsorted(first, asked, "right") - 1, size, shards),
+                     _by_shard(chars[asked], np.searchsorted(first, asked, "right") - 1, size, dealt),
                      *(batch.column(k).slice(texts.first, size) for k in (1, 2))],
                     ["row", "n_tokens", "known", "logs", "score", "rare", "asked", "doc_id", "learned"])
                 row += size
@@ -247,7 +274,7 @@ def score_texts(docs: DataFrame, learn: Column) -> DataFrame:
         return pa.table({"row": asked.column("row"), "gram_logs": np.add.reduceat(logs, first) if len(first) else logs})
 
     asked = scored.select("row", F.inline("asked"))
-    parts = (asked.agg(F.sum(F.size("grams"))).first()[0] or 0) // (shards * ASKED) + 1
+    parts = (asked.agg(F.sum(F.size("grams"))).first()[0] or 0) // (dealt.count * ASKED) + 1
     asked = asked.withColumn("part", F.pmod(F.xxhash64("row"), F.lit(parts)))
     spread = long.withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(parts - 1).cast("long"))))
     grams = spread.groupBy("shard", "part").cogroup(asked.groupBy("shard", "part")).applyInArrow(score_rest, "row long, gram_logs double")

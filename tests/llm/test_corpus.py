@@ -174,11 +174,20 @@ def test_rare_contexts_count_however_large_the_corpus_is(spark):
 def test_probabilities_do_not_depend_on_what_is_shared_or_sharded(docs, monkeypatch):
     score = lambda: {r.doc_id: r.score for r in score_texts(docs, F.col("doc_id") % 4 != 0).collect()}
     whole = score()
-    for name, value in (("GRAMS", 50), ("SHARD", 1000), ("ASKED", 100)):
+    for name, value in (("GRAMS", 50), ("SHARD", 40), ("ASKED", 100)):
         monkeypatch.setattr(ppm, name, value)
     assert score() == pytest.approx(whole)
 
 
+def test_grams_of_a_common_pair_of_bytes_are_divided(monkeypatch):
+    monkeypatch.setattr(ppm, "SHARD", 100)
+    pair = 98 << 9 | 99
+    dealt = ppm.Shards(np.array([pair, 7]), np.array([5000, 20]))
+    grams = np.array([before << 27 | pair << 9 | 5 for before in range(257)], dtype=np.uint64)
+    places, sizes = np.unique(dealt.of(grams), return_counts=True)
+    assert len(places) == 51 and sizes.max() <= 6 and places.max() < dealt.count
+
+
 def test_shards_are_even_and_keep_equal_texts_together(spark):
     texts = [f"text {k % 900}" * (1 + k % 7) for k in range(3000)] + ["copy"] * 3000 + [None]
     rows = make_docs(spark, texts).select("doc_id", F.length("text").alias("size"), "text", *sort_keys("text", "doc_id"))
