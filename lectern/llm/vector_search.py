@@ -1,14 +1,16 @@
 """Approximate nearest neighbours with an inverted multi-index.
 
 Every vector is cut into two halves, and each half is quantised to the nearest
-of ``centroids`` codewords of its own; the pair of codewords names one of
-``centroids ** 2`` lists.  A query visits the lists in order of the summed
-distance from its two halves, taken from a heap, until the visited lists hold
-the wanted share of all vectors.  Visited vectors are ranked again by their
-true Euclidean distance in double precision.
-
-Only the codewords are fitted on a sample (at most ``sample`` vectors); every
-vector is indexed.  Lists travel in blocks that share a first codeword; large
+of some codewords of its own; the pair of codewords names one list.  A query visits
+the lists in order of the summed distance from its two halves, taken from a heap,
+until the visited lists hold the wanted share of all vectors.  Visited vectors are
+ranked again by their true Euclidean distance in double precision.
+
+Codewords grow in number with the table.  How large a share a query must visit depends
+on the vectors: little where they form clusters, much where they lie at random.  It is
+measured, by comparing some vectors of a sample with all others.  Only the codewords and
+this share are fitted on the sample (about ``sample`` vectors); every vector is indexed.
+Lists travel in blocks that share a first codeword; large
 blocks are divided, so one common vector or codeword cannot fill a task.
 """
 
@@ -26,6 +28,7 @@ from pyspark.sql import functions as F
 from lectern.session import shared_root
 
 BLOCK = 4000  # vectors in a divided block, and queries that meet it at once
+TRIALS = 400  # vectors of the sample that are searched to measure the share to visit
 
 
 def usable_vectors(vectors: DataFrame) -> DataFrame:
@@ -76,8 +79,32 @@ def visited_lists(first: np.ndarray, second: np.ndarray, sizes: np.ndarray, want
     return visited
 
 
+def needed_share(points: np.ndarray, first: np.ndarray, second: np.ndarray, k: int, recall: float) -> float:
+    """Share of all vectors that a search must visit to meet ``recall`` of the true ``k`` nearest.
+
+    ``first`` and ``second`` hold the distances of the distinct ``points`` from the codewords
+    of each half.  Neighbours within a sample are farther away than those in the whole
+    table, and so are their lists: the share errs towards visiting more.
+    """
+    if len(points) <= k + 1:
+        return 1.0
+    i, j = first.argmin(1), second.argmin(1)
+    sizes = np.zeros((first.shape[1], second.shape[1]))
+    np.add.at(sizes, (i, j), 1)
+    tried = np.random.default_rng(5).permutation(len(points))[:TRIALS]
+    distance = _squared(points[tried], points)
+    distance[np.arange(len(tried)), tried] = np.inf
+    shares = []
+    for row, nearest in zip(tried, np.argpartition(distance, k, axis=1)[:, :k]):
+        far = first[row][:, None] + second[row]
+        order = np.argsort(far, axis=None)
+        place = np.searchsorted(far.ravel()[order], far[i[nearest], j[nearest]])
+        shares.append(np.cumsum(sizes.ravel()[order])[place] / len(points))
+    return float(np.quantile(shares, recall))
+
+
 def nearest_neighbours(
-    vectors: DataFrame, is_query: Column, k: int = 10, share: float = 0.6, centroids: int = 48, sample: int = 20_000
+    vectors: DataFrame, is_query: Column, k: int = 10, recall: float = 0.96, centroids: int | None = None, sample: int = 20_000
 ) -> DataFrame:
     """query_id, rank, vec_id, score: the ``k`` nearest vectors found for each query, itself left out.
 
@@ -87,6 +114,9 @@ def nearest_neighbours(
     non-finite components, or differ in length from most, take no part.  Of equal
     vectors only the k + 1 smallest ids can ever be answers, so only those are
     kept as candidates.  A row that repeats another's vec_id counts once.
+
+    ``recall`` is the part of the true neighbours to find; ``centroids`` sets the number of
+    codewords of each half, which otherwise follows the size of the table.
     """
     spark = vectors.sparkSession
     shared_root(spark)
@@ -106,11 +136,15 @@ def nearest_neighbours(
     if not fitted.num_rows:
         fitted = usable.select("embedding").limit(sample).toArrow()
     points, half = _matrix(fitted.column(0)), max(1, length // 2)
+    centroids = centroids or max(16, round(3.2 * total ** 0.25))
     words = [_codewords(points[:, :half], centroids), _codewords(points[:, half:] if length > 1 else points, centroids)]
 
     def near(m: np.ndarray) -> list[np.ndarray]:
         return [_squared(m[:, :half], words[0]), _squared(m[:, half:] if length > 1 else m, words[1])]
 
+    points = np.unique(points, axis=0)
+    share = needed_share(points, *near(points), k, recall)
+
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows:

@@ -17,7 +17,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from lectern.llm import decontamination, ppm, queries
+from lectern.llm import decontamination, ppm, queries, vector_search
 from lectern.llm.decontamination import find_overlaps
 from lectern.llm.dialogues import rotate_perspectives
 from lectern.llm.fm_index import FMIndex
@@ -316,6 +316,19 @@ def test_vector_search_finds_nearly_all_true_neighbours(spark):
     assert [r["count"] for r in few] == [10] * 12
 
 
+def test_searches_visit_little_of_clustered_vectors_and_much_of_random_ones():
+    draw = np.random.default_rng(8)
+    random_ones = draw.normal(size=(2000, 16))
+    clustered = np.repeat(draw.normal(size=(40, 16)) * 9, 50, axis=0) + draw.normal(size=(2000, 16)) / 9
+    shares = []
+    for points in (clustered, random_ones):
+        halves = points[:, :8], points[:, 8:]
+        near = [vector_search._squared(half, vector_search._codewords(half, 20)) for half in halves]
+        shares.append(vector_search.needed_share(points, *near, 10, 0.96))
+    assert shares[0] < 0.1 < shares[1] <= 1
+    assert vector_search.needed_share(points[:5], *(d[:5] for d in near), 10, 0.96) == 1
+
+
 def test_toxicity_and_quality_on_held_out_labels(spark, data_dir):
     folder = f"{data_dir}/sf0.01"
     docs, labels = (spark.read.parquet(f"{folder}/{t}.parquet") for t in ("documents", "labels"))
