@@ -17,7 +17,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from lectern.llm import decontamination, ppm, queries, vector_search
+from lectern.llm import decontamination, ppm, quality, queries, vector_search
 from lectern.llm.decontamination import find_overlaps
 from lectern.llm.dialogues import rotate_perspectives
 from lectern.llm.fm_index import FMIndex
@@ -342,6 +342,22 @@ def test_toxicity_and_quality_on_held_out_labels(spark, data_dir):
     assert table.get((1, False), 0) <= 0.01 * table[1, True] and table[0, False] >= 0.8 * (table[0, False] + table.get((0, True), 0))
 
 
+def test_every_trusted_document_is_counted_and_none_judges_itself(spark, monkeypatch):
+    docs = make_docs(spark, [f"sentence {i} about {i * 7} things" for i in range(300)])
+    labels = docs.select("doc_id", F.when(F.col("doc_id") < 240, 1).otherwise(0).alias("quality"))
+    fits = []
+
+    def noted(scored, trusted):
+        fits.append([{r.doc_id for r in rows.select("doc_id").collect()} for rows in (scored, trusted)])
+        return perplexities(scored, trusted)
+
+    monkeypatch.setattr(quality, "perplexities", noted)
+    assert judge_quality(docs, labels).count() == 300
+    assert set().union(*(trusted for _, trusted in fits)) == set(range(240))
+    assert sorted(i for scored, _ in fits for i in scored) == list(range(300))
+    assert not any(scored & trusted for scored, trusted in fits)
+
+
 def test_small_languages_have_toxic_stems_of_their_own(spark):
     # Made-up insults: "blarg" in the large language, "zurk" in the small one.
     kinds = [("en", 1, "you blarg", 300), ("en", 0, "a fine day", 300), ("es", 1, "eres zurk", 5), ("es", 0, "eres amable", 40)]
