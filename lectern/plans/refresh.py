@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from lectern.functions.texts import value_from_text
 from lectern.model import COURSE_TABLES, TABLES, load_levels
 from lectern.operators import insights, integrity, intake, lifecycle
-from lectern.operators.loading import ORDER, UNREAD, broken_rules, in_id_order, late_rows
+from lectern.operators.loading import ORDER, UNREAD, contest_keys, in_id_order, with_broken_rules
 from lectern.plans import jobs
 from lectern.plans.reports import REPORT_DATE
 from lectern.session import job_folder
@@ -41,12 +41,12 @@ def insert_rows(
 
     def load(table: str) -> tuple[str, int]:
         own = f"{refused}/tabela={table}"
-        broken_rules(rows[table], table, loaded, as_of).write.parquet(f"{own}/causa=regra")
-        broken = spark.read.parquet(f"{own}/causa=regra")
-        fit = rows[table].join(broken, ORDER, "left_anti")
-        late_rows(fit, table).write.parquet(f"{own}/causa=repetida")
+        judged = with_broken_rules(rows[table], table, loaded, as_of)
+        judged.where(F.size("regras") > 0).select(ORDER, "id", "regras").distinct().write.parquet(f"{own}/causa=regra")
+        single, several, late = contest_keys(judged.where(F.size("regras") == 0), table)
+        late.write.parquet(f"{own}/causa=repetida")
         late = spark.read.parquet(f"{own}/causa=repetida")
-        kept = fit.join(late, ORDER, "left_anti").select(ORDER, *TABLES[table].columns).distinct().drop(ORDER)
+        kept = single.unionByName(several.join(late, ORDER, "left_anti").select(*TABLES[table].columns))
         return table, write_counted(kept, data, table)
 
     counts: dict[str, int] = {}

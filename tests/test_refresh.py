@@ -12,7 +12,7 @@ from decimal import Decimal
 import pytest
 
 from lectern.model import COURSE_TABLES, TABLES
-from lectern.operators import integrity
+from lectern.operators import integrity, loading
 from lectern.plans import refresh, upkeep
 from lectern.sources.parts import parts, read_parts
 from lectern.sources.published import part_of, read_published
@@ -289,3 +289,14 @@ def test_a_second_nightly_run_without_events_changes_nothing(spark, data_dir, sc
     assert first and sorted(first) == sorted(second)
     assert {t: read_table(spark, root, t).count() for t in COURSE_TABLES} == old
     assert integrity.validate_all(Tables.read(spark, version)).count() == 0
+
+
+def test_loads_move_no_whole_rows_to_judge_them(spark, root):
+    tables = {t: read_table(spark, root, t) for t in COURSE_TABLES}
+    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        judged = loading.with_broken_rules(loading.in_id_order(tables["progresso_aulas"]), "progresso_aulas", tables)
+        assert "Exchange hashpartitioning" not in judged._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
