@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import re
 import unicodedata
 from collections.abc import Iterator
@@ -11,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lectern.functions.exprs import ratio2
+from lectern.session import shared_root
 from lectern.sources.tables import Tables
 
 
@@ -94,26 +96,38 @@ def course_search_index(db: Tables) -> DataFrame:
         F.sum("_titulo").cast("bigint").alias("no_titulo"), F.sum(1 - F.col("_titulo")).cast("bigint").alias("no_conteudo"))
 
 
-def related_courses(db: Tables, keep: int = 5, many: int = 1000) -> DataFrame:
+def related_courses(db: Tables, keep: int = 5, many: int = 100, pairs: int = 500_000) -> DataFrame:
     """For each course, the ``keep`` others that share most of their students with it.
 
-    Courses meet through their common students, so the work grows with the courses
-    of each student, not with the size of a course.  The pairs of an account in more than
-    ``many`` courses are dealt over several tasks.
+    Courses meet through their common students.  Each is in one part of the courses, and all pairs of two parts
+    are counted in one task, about ``pairs`` of them.  An account in up to ``many`` courses sends its pairs there.  One in
+    more sends only its lists of courses of the two parts, so what is sent grows with its courses, not with their pairs.
     """
-    taken = db.matriculas.select("aluno_id", "curso_id").distinct()
-    busy = taken.groupBy("aluno_id").agg(F.count("*").alias("_n")).where(F.col("_n") > many)
-    dealt = taken.join(busy, "aluno_id", "left").withColumn("_partes", F.coalesce(F.floor(F.col("_n") / many) + 1, F.lit(1)))
-    one = dealt.select("aluno_id", "curso_id", F.pmod(F.xxhash64("curso_id"), "_partes").alias("_parte"))
+    shared_root(db.matriculas.sparkSession)
+    taken = db.matriculas.select("aluno_id", "curso_id").distinct().checkpoint()
+    courses = taken.groupBy("aluno_id").agg(F.count("*").alias("_d"))
+    total = courses.agg(F.sum(F.col("_d") * (F.col("_d") - 1) / 2)).first()[0] or 0
+    parts = math.isqrt(int(2 * total / pairs)) + 1
     size = taken.groupBy("curso_id").agg(F.count("*").alias("n"))
-    other = dealt.select("aluno_id", F.col("curso_id").alias("relacionado_id"), F.explode(F.sequence(F.lit(0), F.col("_partes") - 1)).alias("_parte"))
-    shared = one.join(other, ["aluno_id", "_parte"]).where("curso_id <> relacionado_id").groupBy("curso_id", "relacionado_id").agg(
-        F.count("*").alias("em_comum"))
-    scored = (
-        shared.join(size, "curso_id")
-        .join(size.select(F.col("curso_id").alias("relacionado_id"), F.col("n").alias("m")), "relacionado_id")
-        .withColumn("semelhanca", F.col("em_comum") / (F.col("n") + F.col("m") - F.col("em_comum")))
+    course = F.struct(F.pmod(F.xxhash64("curso_id"), F.lit(parts)).alias("parte"), F.col("curso_id").alias("id"), "n")
+    member = taken.join(size, "curso_id").join(courses, "aluno_id").select("aluno_id", "_d", course.alias("a")).checkpoint()
+
+    def met(rows: DataFrame, part: str) -> DataFrame:
+        """Pairs of the rows of an account, each pair of parts once."""
+        other = rows.select("aluno_id", F.col("a").alias("b"), F.col(part).alias("_parte_b"))
+        return rows.withColumn("_parte_a", F.col(part)).join(other, "aluno_id").where("_parte_a <= _parte_b")
+
+    busy = member.where(F.col("_d") > many).groupBy("aluno_id", "a.parte").agg(F.collect_list("a").alias("a"))
+    lists = met(busy, "parte").select("_parte_a", "_parte_b", "a", "b")
+    few = met(member.where(F.col("_d") <= many), "a.parte").where("a < b").select("_parte_a", "_parte_b", F.array("a").alias("a"), F.array("b").alias("b"))
+    tasks = max(int(taken.sparkSession.conf.get("spark.sql.shuffle.partitions")), parts * (parts + 1) // 4)
+    both = few.unionByName(lists).repartition(tasks, "_parte_a", "_parte_b")
+    counted = (
+        both.select("_parte_a", "_parte_b", F.explode("a").alias("a"), "b").select("_parte_a", "_parte_b", "a", F.explode("b").alias("b")).where("a < b")
+        .groupBy("_parte_a", "_parte_b", "a.id", "a.n", F.col("b.id").alias("outro"), F.col("b.n").alias("m")).agg(F.count("*").alias("em_comum"))
     )
+    ways = [F.struct(F.col(x).alias("curso_id"), F.col(y).alias("relacionado_id")) for x, y in (("id", "outro"), ("outro", "id"))]
+    scored = counted.select(F.explode(F.array(*ways)).alias("_par"), "em_comum", (F.col("em_comum") / (F.col("n") + F.col("m") - F.col("em_comum"))).alias("semelhanca"))
     place = F.row_number().over(Window.partitionBy("curso_id").orderBy(F.desc("semelhanca"), "relacionado_id"))
-    return scored.withColumn("posicao", place).where(F.col("posicao") <= keep).select(
+    return scored.select("_par.*", "em_comum", "semelhanca").withColumn("posicao", place).where(F.col("posicao") <= keep).select(
         "curso_id", "posicao", "relacionado_id", "em_comum", "semelhanca")

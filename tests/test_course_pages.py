@@ -73,3 +73,8 @@ def test_related_courses_share_most_students(spark, root, many):
             expected[course, k + 1] = other, common, pytest.approx(value)
     got = related_courses(Tables.read(spark, root), many=many).collect()
     assert {(r.curso_id, r.posicao): (r.relacionado_id, r.em_comum, r.semelhanca) for r in got} == expected
+
+
+def test_pairs_of_courses_are_counted_in_many_parts(spark, root):
+    db = Tables.read(spark, root)
+    assert sorted(related_courses(db, many=3, pairs=5000).collect()) == sorted(related_courses(db).collect())
