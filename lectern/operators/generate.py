@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from lectern.functions.exprs import as_date, distinct_ids, draw, draw_unit, utc_midnight
 from lectern.model import NIVEIS, TIPOS_AULA
 from lectern.operators.maintain import assign_ids
+from lectern.operators.sizing import spread
 from lectern.session import shared_root
 
 # Vocabularies for names, specialties, categories, titles and comments.
@@ -209,19 +210,18 @@ def gen_enrollments(
     courses = _numbered(cursos.select("id", "preco")).select(F.col("id").alias("curso_id"), "preco", F.col("_n").alias("_c"))
     n_students, n_courses = students.count(), courses.count()
     t = F.col("id")
-    attempts = (
-        spark.range(6 * n)
-        .select(
+    for drawn in (2 * n, 6 * n):  # the later pairs matter only when the earlier ones repeat a lot
+        attempts = spark.range(drawn).select(
             t.alias("tentativa"),
             draw(seed, "aluno", t, 1, max(n_students, 1)).alias("_a"),
             draw(seed, "curso", t, 1, max(n_courses, 1)).alias("_c"),
         )
-        .join(students, "_a")
-        .join(courses, "_c")
-    )
-    first = attempts.groupBy("aluno_id", "curso_id").agg(
-        F.min("tentativa").alias("tentativa"), F.first("preco").alias("preco")
-    )
+        named = spread(spread(attempts, "_a", rows=drawn).join(students, "_a"), "_c", rows=drawn).join(courses, "_c")
+        first = spread(named, "aluno_id", "curso_id", rows=drawn).groupBy("aluno_id", "curso_id").agg(
+            F.min("tentativa").alias("tentativa"), F.first("preco").alias("preco")
+        ).checkpoint()
+        if first.count() >= n:
+            break
     kept = assign_ids(first, ["tentativa"]).where(F.col("id") <= n)
     k = F.col("id")
     u = draw_unit(seed, "status", k)

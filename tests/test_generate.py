@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from conftest import rows
-from lectern.operators import generate, integrity
+from lectern.operators import generate, integrity, sizing
 from lectern.sources.tables import Tables
 
 AS_OF = dt.date(2024, 8, 31)
@@ -83,3 +83,11 @@ def test_generation_does_not_depend_on_partitioning(spark):
     c1 = generate.gen_enrollments(a1, generate.gen_catalog(spark.range(1, 5), 30, seed=9)[1], 100, seed=9)
     c2 = generate.gen_enrollments(a2.repartition(5), generate.gen_catalog(spark.range(1, 5).repartition(3), 30, seed=9)[1], 100, seed=9)
     assert sorted(rows(c1)) == sorted(rows(c2))
+
+
+def test_enrollments_do_not_depend_on_the_number_of_tasks(spark, monkeypatch):
+    students = generate.gen_people(spark.range(1, 40), spark.range(1, 5), seed=3)[0]
+    courses = generate.gen_catalog(spark.range(1, 5), 6, seed=3)[1]
+    few = generate.gen_enrollments(students, courses, 200, seed=3).collect()  # of 234 pairs, so that many draws repeat
+    monkeypatch.setattr(sizing, "EACH", 50)
+    assert len(few) == 200 and sorted(generate.gen_enrollments(students, courses, 200, seed=3).collect(), key=str) == sorted(few, key=str)
