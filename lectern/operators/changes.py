@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from lectern.functions.exprs import distinct_ids, utc_instant
 from lectern.model import ENROLLMENT_COLUMNS
 from lectern.operators.ordered import min_after_in_group, previous_in_group
+from lectern.operators.sizing import spread
 
 STATE_COLUMNS = ENROLLMENT_COLUMNS[1:]
 
@@ -49,7 +50,7 @@ def versioned(base: DataFrame, changes: DataFrame) -> DataFrame:
 
 def latest_versions(rows: DataFrame) -> DataFrame:
     """One row per id: the highest (source, alterado_em, change id) version, version kept."""
-    top = rows.groupBy("id").agg(
+    top = spread(rows, "id", "alterado_em").groupBy("id").agg(
         F.max(F.struct("_fonte", "alterado_em", "_mudanca_id", *STATE_COLUMNS)).alias("_v")
     )
     return top.select("id", *[F.col(f"_v.{c}").alias(c) for c in ["_fonte", "alterado_em", "_mudanca_id", *STATE_COLUMNS]])

@@ -18,6 +18,7 @@ reference rules are anti- or left joins planned by Spark.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -25,6 +26,8 @@ from pyspark.sql import functions as F
 
 from lectern.functions.exprs import as_date
 from lectern.model import COURSE_TABLES, TABLES, TableSpec
+from lectern.operators.sizing import FEW, settled
+from lectern.session import shared_root
 from lectern.sources.tables import Tables
 
 VIOLATION_COLUMNS = ("tabela", "id", "regra")
@@ -153,15 +156,17 @@ def check_row_consistency(db: Tables) -> DataFrame:
 # ---------------------------------------------------------------- keys
 
 
-def _shared_key(df: DataFrame, table: str, key: list[Column], label: str) -> DataFrame:
-    """Every id whose key value is also held by another id (NULL keys skipped)."""
+def _shared_key(
+    df: DataFrame, table: str, key: list[Column], label: str, kept: Callable[[DataFrame], DataFrame] = lambda shared: shared
+) -> DataFrame:
+    """Every id whose key value is also held by another id (NULL keys skipped); ``kept`` may store the shared values."""
     names = [f"_k{i}" for i in range(len(key))]
     held = df.select(*[k.alias(n) for k, n in zip(key, names)], "id").where(
         reduce(lambda a, b: a & b, [F.col(n).isNotNull() for n in [*names, "id"]])
     )
     # One grouping finds the few shared keys; only their rows are then looked up.
     shared = held.groupBy(*names).agg(F.min("id").alias("_a"), F.max("id").alias("_b")).where("_a <> _b").select(*names)
-    return held.join(shared, names, "left_semi").select(
+    return held.join(kept(shared), names, "left_semi").select(
         F.lit(table).alias("tabela"), "id", F.lit(label).alias("regra")
     ).distinct()
 
@@ -460,23 +465,22 @@ def reference_violations(df: DataFrame, table: str, db: Tables) -> DataFrame:
 def batch_violations(table_df: DataFrame, table: str, batch: DataFrame, as_of: dt.date | str = "2024-08-31") -> DataFrame:
     """Single-table rule violations of the ``batch`` rows inside the table version ``table_df``.
 
-    Row rules run on the batch only.  Key rules look only at table rows that
-    share an id or a key value with the batch (semi-joins on the batch's
-    keys, which Spark can broadcast when the batch is small), so checking a
-    batch costs in proportion to the batch and its matches, not the table.
+    Row rules run on the batch only.  For a small batch, key rules look only at table rows that
+    share an id or a key value with it.  For a large one they group the whole table by each key,
+    which takes less memory than joining the two.
     """
     spec = TABLES[table]
     ids = batch.select("id").distinct()
-    parts = [
-        _scan(batch, table, row_rules(spec, ROW_FAMILIES, as_date(as_of))),
-        _repeated_ids(table_df.join(ids, "id", "left_semi"), table),
-    ]
-    for key in spec.unique_keys:
-        cols = list(key)
-        near = table_df.join(batch.select(*cols).distinct(), cols, "left_semi")
-        parts.append(_shared_key(near, table, [F.col(k) for k in cols], "+".join(key) + ":unico"))
-    for k in spec.emails:
-        lowered = batch.select(F.lower(k).alias("_email")).distinct()
-        near = table_df.join(lowered, F.lower(table_df[k]) == lowered["_email"], "left_semi")
-        parts.append(_shared_key(near, table, [F.lower(F.col(k))], f"{k}:unico"))
+
+    def near(*keys: Column) -> DataFrame:
+        names = [f"_perto{i}" for i in range(len(keys))]
+        shared_root(batch.sparkSession)
+        held = batch.select(*[k.alias(n) for k, n in zip(keys, names)]).distinct().checkpoint()
+        if held.count() > FEW:
+            return table_df
+        return table_df.select("*", *[k.alias(n) for k, n in zip(keys, names)]).join(F.broadcast(held), names, "left_semi").drop(*names)
+
+    parts = [_scan(batch, table, row_rules(spec, ROW_FAMILIES, as_date(as_of))), _repeated_ids(near(F.col("id")), table)]
+    keys = {"+".join(key): [F.col(k) for k in key] for key in spec.unique_keys} | {k: [F.lower(k)] for k in spec.emails}
+    parts += [_shared_key(near(*key), table, key, f"{label}:unico", settled) for label, key in keys.items()]
     return _distinct(parts).join(ids, "id", "left_semi")
