@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from lectern.model import ENROLLMENT_COLUMNS
 from lectern.operators.changes import STATE_COLUMNS, versioned
 from lectern.operators.ordered import previous_in_group
+from lectern.operators.sizing import spread
 
 EVENT = ["_fonte", "alterado_em", "_excluida", "_mudanca_id"]  # from weakest to strongest
 BEFORE_ALL = -1 << 62  # stands for the time of a state without an event
@@ -31,7 +32,7 @@ def synced_enrollments(matriculas: DataFrame, mudancas: DataFrame, exclusoes: Da
 
     acao is ``excluida`` (gone; the state is NULL), ``inserida``, ``alterada`` or ``mantida``.
     """
-    latest = enrollment_events(matriculas, mudancas, exclusoes).groupBy("id").agg(
+    latest = spread(enrollment_events(matriculas, mudancas, exclusoes), "id", "alterado_em").groupBy("id").agg(
         F.max(F.struct(*EVENT, *STATE_COLUMNS)).alias("_v"), (F.min("_fonte") == 0).alias("existia"))
     action = (
         F.when(F.col("_v._excluida"), F.lit("excluida")).when(~F.col("existia"), F.lit("inserida"))
@@ -45,9 +46,8 @@ def remaining_enrollments(synced: DataFrame) -> DataFrame:
     return synced.where("acao <> 'excluida'").select(*ENROLLMENT_COLUMNS)
 
 
-def removed_dependants(synced: DataFrame, progress: DataFrame, reviews: DataFrame) -> DataFrame:
-    """Per deleted enrollment that had any: how many progress rows and reviews go with it."""
-    gone = synced.where("acao = 'excluida'").select(F.col("id").alias("matricula_id"))
+def removed_dependants(gone: DataFrame, progress: DataFrame, reviews: DataFrame) -> DataFrame:
+    """Per deleted enrollment (``gone``: matricula_id) that had any: how many progress rows and reviews go with it."""
     rows = progress.select("matricula_id", F.col("id").alias("_progresso"), F.lit(None).cast("long").alias("_avaliacao")).unionByName(
         reviews.select("matricula_id", F.lit(None).cast("long").alias("_progresso"), F.col("id").alias("_avaliacao")))
     return rows.join(gone, "matricula_id", "left_semi").groupBy(F.col("matricula_id").alias("id")).agg(

@@ -17,6 +17,7 @@ from lectern.functions.texts import value_from_text
 from lectern.model import COURSE_TABLES, TABLES, load_levels
 from lectern.operators import insights, integrity, intake, lifecycle
 from lectern.operators.loading import ORDER, UNREAD, contest_keys, in_id_order, with_broken_rules
+from lectern.operators.sizing import settled
 from lectern.plans import jobs
 from lectern.plans.reports import REPORT_DATE
 from lectern.session import job_folder
@@ -151,14 +152,14 @@ def _sync(spark: SparkSession, db: Tables, feeds: str, folder: str) -> DataFrame
     write_table(synced, folder, "situacao")
     synced = spark.read.parquet(table_path(folder, "situacao"))
     write_table(lifecycle.remaining_enrollments(synced), folder, "matriculas")
-    gone = synced.where("acao = 'excluida'").select(F.col("id").alias("matricula_id"))
+    gone = settled(synced.where("acao = 'excluida'").select(F.col("id").alias("matricula_id")))
     for table in ("progresso_aulas", "avaliacoes"):
         write_table(db[table].join(gone, "matricula_id", "left_anti").select(*TABLES[table].columns), folder, table)
     table = read_table(spark, folder, "matriculas")
     changed = table.join(synced.where("acao in ('alterada', 'inserida')").select("id"), "id", "left_semi")
     write_table(integrity.batch_violations(table, "matriculas", changed).unionByName(
         integrity.reference_violations(changed, "matriculas", db)), folder, "violacoes")
-    counts = lifecycle.removed_dependants(synced, db.progresso_aulas, db.avaliacoes)
+    counts = lifecycle.removed_dependants(gone, db.progresso_aulas, db.avaliacoes)
     removed = [F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("progresso_removido", "avaliacoes_removidas")]
     report = synced.where("existia or acao <> 'excluida'").join(counts, "id", "left")
     write_table(report.select("id", "acao", "curso_id", "status", "valor_pago", *removed), folder, "resumo")

@@ -12,7 +12,7 @@ from decimal import Decimal
 import pytest
 
 from lectern.model import COURSE_TABLES, TABLES
-from lectern.operators import integrity, loading
+from lectern.operators import changes, integrity, lifecycle, loading, sizing
 from lectern.plans import refresh, upkeep
 from lectern.sources.parts import parts, read_parts
 from lectern.sources.published import part_of, read_published
@@ -300,3 +300,13 @@ def test_loads_move_no_whole_rows_to_judge_them(spark, root):
         assert "Exchange hashpartitioning" not in judged._jdf.queryExecution().executedPlan().toString()
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
+
+
+def test_large_tables_are_dealt_over_more_tasks_with_the_same_result(spark, root, monkeypatch):
+    matriculas, mudancas, exclusoes = (read_table(spark, root, t) for t in ("matriculas", "mudancas_matricula", "exclusoes_matricula"))
+    results = lambda: [changes.apply_enrollment_changes(matriculas, mudancas), lifecycle.synced_enrollments(matriculas, mudancas, exclusoes)]
+    whole = results()
+    monkeypatch.setattr(sizing, "EACH", 200)
+    for before, after in zip(whole, results()):
+        assert "RepartitionByExpression" in after._jdf.queryExecution().optimizedPlan().toString()
+        assert before.exceptAll(after).isEmpty() and before.count() == after.count()
