@@ -64,11 +64,13 @@ def recommended_courses(enrollments: DataFrame, courses: DataFrame, related: Dat
     taken = enrollments.select("aluno_id", "curso_id").distinct()
     value = F.round(F.col("semelhanca").cast("decimal(20,12)"), 6).alias("valor")
     known = related.join(courses.select(F.col("id").alias("relacionado_id")), "relacionado_id", "left_semi").select("curso_id", "relacionado_id", value)
-    scored = taken.join(known, "curso_id").groupBy("aluno_id", F.col("relacionado_id").alias("curso_id")).agg(
-        F.sum("valor").cast("decimal(20,6)").alias("pontuacao"))
+    own = taken.where("aluno_id is not null").select("aluno_id", "curso_id", F.lit(None).cast("decimal(12,6)").alias("valor"), F.lit(True).alias("_tem"))
+    offered = taken.join(known, "curso_id").select("aluno_id", F.col("relacionado_id").alias("curso_id"), F.col("valor").cast("decimal(12,6)").alias("valor"), F.lit(False).alias("_tem"))
+    # Dealt by student once, for the sums, the courses to leave out and the order.
+    scored = offered.unionByName(own).repartition("aluno_id").groupBy("aluno_id", "curso_id").agg(
+        F.sum("valor").cast("decimal(20,6)").alias("pontuacao"), F.max("_tem").alias("_tem")).where("not _tem")
     place = F.row_number().over(Window.partitionBy("aluno_id").orderBy(F.desc("pontuacao"), "curso_id"))
-    return scored.join(taken, ["aluno_id", "curso_id"], "left_anti").withColumn("posicao", place).where(F.col("posicao") <= keep).select(
-        "aluno_id", "posicao", "curso_id", "pontuacao")
+    return scored.withColumn("posicao", place).where(F.col("posicao") <= keep).select("aluno_id", "posicao", "curso_id", "pontuacao")
 
 
 def _words(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:

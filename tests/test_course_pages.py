@@ -78,3 +78,8 @@ def test_related_courses_share_most_students(spark, root, many):
 def test_pairs_of_courses_are_counted_in_many_parts(spark, root):
     db = Tables.read(spark, root)
     assert sorted(related_courses(db, many=3, pairs=5000).collect()) == sorted(related_courses(db).collect())
+
+
+def test_recommendations_move_each_student_once(spark, root):
+    plan = jobs.recommended_courses(spark, root)._jdf.queryExecution().optimizedPlan().toString()
+    assert "LeftAnti" not in plan
