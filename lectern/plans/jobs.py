@@ -125,21 +125,23 @@ def quarantine_invalid_rows(
 # ---------------------------------------------------------------- nightly reports
 
 
-def reporting_batch(spark: SparkSession, root: str, out: str | None = None, parallel: int = 4) -> DataFrame:
+def reporting_batch(spark: SparkSession, root: str, out: str | None = None, parallel: int = 4, copies: bool = True) -> DataFrame:
     """Run the eighteen standard reports, write each as a table, and summarize row counts.
 
     Enrollments and progress are reduced to one row per id once and written
     to the batch folder; every report then reads those tables, marked as
     unique, so none repeats the de-duplication shuffle.  Reports are
     submitted from ``parallel`` threads so independent jobs share the
-    cluster, and row counts are measured while each report is written.
+    cluster, and row counts are measured while each report is written.  Tables known to hold no
+    copies (``copies`` false) are read where they are.
     """
     folder = _folder(spark, "reporting_batch", out)
     raw = Tables.read(spark, root)
     staged = {}
     for t in ("matriculas", "progresso_aulas"):
-        write_table(raw[t].distinct(), f"{folder}/_base", t)
-        staged[t] = spark.read.parquet(table_path(f"{folder}/_base", t))
+        if copies:
+            write_table(raw[t].distinct(), f"{folder}/_base", t)
+        staged[t] = read_table(spark, f"{folder}/_base" if copies else root, t)
     db = raw.with_unique(**staged)
 
     def run(name: str) -> tuple[str, int]:

@@ -184,6 +184,6 @@ def nightly_refresh(spark: SparkSession, root: str, out: str | None = None, as_o
     synced = {t: read_table(spark, f"{folder}/sincronia", t) for t in ("matriculas", "progresso_aulas", "avaliacoes")}
     _load_valid(spark, db.replace(**synced), f"{folder}/carga", as_of)
     version = f"{folder}/carga/dados"
-    jobs.reporting_batch(spark, version, f"{folder}/relatorios")
-    write_table(insights.course_health(Tables.read(spark, version)), folder, "saude_dos_cursos")
+    jobs.reporting_batch(spark, version, f"{folder}/relatorios", copies=False)
+    write_table(insights.course_health(Tables.read(spark, version).with_unique(**{t: read_table(spark, version, t) for t in ("matriculas", "progresso_aulas")})), folder, "saude_dos_cursos")
     return spark.read.parquet(table_path(folder, "saude_dos_cursos"))

@@ -13,7 +13,7 @@ import pytest
 
 from lectern.model import COURSE_TABLES, TABLES
 from lectern.operators import changes, integrity, lifecycle, loading, sizing
-from lectern.plans import refresh, upkeep
+from lectern.plans import jobs, refresh, upkeep
 from lectern.sources.parts import parts, read_parts
 from lectern.sources.published import part_of, read_published
 from lectern.sources.storage import dataset_is_complete
@@ -302,6 +302,13 @@ def test_loads_move_no_whole_rows_to_judge_them(spark, root):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
 
 
+def test_reports_read_tables_without_copies_where_they_are(spark, root, scratch):
+    refresh.load_valid_rows(spark, root, f"{scratch}/carga")
+    version = f"{scratch}/carga/dados"
+    counts = [sorted(jobs.reporting_batch(spark, version, f"{scratch}/{c}", copies=c).collect()) for c in (True, False)]
+    assert counts[0] == counts[1] and not os.path.exists(f"{scratch}/False/_base")
+
+
 def test_large_tables_are_dealt_over_more_tasks_with_the_same_result(spark, root, monkeypatch):
     matriculas, mudancas, exclusoes = (read_table(spark, root, t) for t in ("matriculas", "mudancas_matricula", "exclusoes_matricula"))
     results = lambda: [changes.apply_enrollment_changes(matriculas, mudancas), lifecycle.synced_enrollments(matriculas, mudancas, exclusoes)]
