@@ -18,6 +18,7 @@ from functools import lru_cache, reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.dataset as ds
 from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame
@@ -31,6 +32,36 @@ SYMBOL = 9  # bits of a symbol: a byte, or a text's start or end
 SHARD_ROWS = 1_000_000  # counts in a shard, about
 SLICE_BYTES = 1 << 20
 LEAST = 50  # trusted documents that a threshold of its own needs
+HELD_IDS = 8_000_000  # ids that a task may hold, 64 MB
+
+
+def _stored(folder: str) -> ds.Dataset:
+    """The Parquet files in a folder that Spark wrote, for reading inside a task."""
+    store, path = FileSystem.from_uri(folder if "://" in folder or folder.startswith("file:") else f"file://{folder}")
+    return ds.dataset(path, format="parquet", filesystem=store)
+
+
+def documents_of(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose doc_id is among ``ids`` (doc_id, a long and never null).
+
+    Texts are hundreds of times larger than ids, so they stay where they are read, and every task looks
+    their ids up.  Only ids too many for a task to hold are joined, which shuffles the texts once.
+    """
+    ids = ids.select("doc_id").distinct()
+    if ids.count() > HELD_IDS:
+        return docs.join(ids, "doc_id", "left_semi")
+    folder = f"{job_folder(docs.sparkSession, 'quality')}/ids"
+    ids.write.parquet(folder)
+
+    @F.arrow_udf("boolean")
+    def listed(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        held = np.sort(_stored(folder).to_table().column("doc_id").to_numpy())
+        for batch in batches:
+            asked = pc.fill_null(batch, 0).to_numpy()
+            found = held[np.minimum(np.searchsorted(held, asked), len(held) - 1)] == asked if len(held) else np.zeros(len(asked), bool)
+            yield pc.and_(pa.array(found), batch.is_valid())
+
+    return docs.where(listed(F.col("doc_id").cast("long")))
 
 
 def gram_counts(docs: DataFrame) -> DataFrame:
@@ -99,8 +130,7 @@ def perplexities(docs: DataFrame, trusted: DataFrame) -> DataFrame:
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         @lru_cache(maxsize=1)
         def levels(shard: int) -> list[_Level]:
-            store, path = FileSystem.from_uri(folder) if "://" in folder or folder.startswith("file:") else FileSystem.from_uri(f"file://{folder}")
-            counts = ds.dataset(f"{path}/shard={shard}", format="parquet", filesystem=store).to_table()
+            counts = _stored(f"{folder}/shard={shard}").to_table()
             level, gram, n = (counts.column(c).to_numpy() for c in ("level", "gram", "n"))
             return [_Level(gram[level == k], n[level == k], off[k]) for k in range(2, ORDER + 1)]
 
@@ -142,12 +172,12 @@ def judge_quality(
     """
     good = labels.where("quality = 1 and doc_id is not null").select(F.col("doc_id").cast("long")).distinct()
     size = F.floor(F.log2("n")).alias("size")
-    known = docs.join(good, "doc_id", "left_semi")
     if good.count() < 2 * LEAST:
-        scored = perplexities(docs, known)
+        scored = perplexities(docs, documents_of(docs, good))
     else:
         half = F.pmod(F.xxhash64(F.col("doc_id").cast("long")), F.lit(2))
-        scored = perplexities(docs.where(half == 0), known.where(half == 1)).unionByName(perplexities(docs.where(half == 1), known.where(half == 0)))
+        halves = [(docs.where(half == k), good.where(half == k)) for k in range(2)]
+        scored = reduce(DataFrame.unionByName, [perplexities(own, documents_of(*other)) for (own, _), other in zip(halves, halves[::-1])])
     scored = scored.select("*", size).checkpoint()
     trusted = scored.join(good, "doc_id", "left_semi")
     limit = (F.percentile_approx("perplexity", quantile, 10_000) * margin).alias("own")

@@ -24,7 +24,7 @@ from lectern.llm.fm_index import FMIndex
 from lectern.llm.near_duplicates import near_duplicates
 from lectern.llm.packing import first_fit_decreasing, pack_documents
 from lectern.llm.ppm import score_texts
-from lectern.llm.quality import judge_quality, keep_good, perplexities
+from lectern.llm.quality import documents_of, judge_quality, keep_good, perplexities
 from lectern.llm.sharding import even_shards, find_cuts, sort_keys
 from lectern.llm.text import ALPHANUMERIC, hash_words
 from lectern.llm.toxicity import score_held_out, train
@@ -358,6 +358,28 @@ def test_every_trusted_document_is_counted_and_none_judges_itself(spark, monkeyp
     assert not any(scored & trusted for scored, trusted in fits)
 
 
+@pytest.mark.parametrize("held", [100, 2])
+def test_documents_are_picked_by_id(spark, monkeypatch, held):
+    monkeypatch.setattr(quality, "HELD_IDS", held)  # looked up in the tasks, or joined
+    docs = spark.createDataFrame([(i, f"text {i}") for i in (5, None, 0, 7, 5, -3, 9)], "doc_id long, text string")
+    ids = lambda *x: spark.createDataFrame([(i,) for i in x], "doc_id long")
+    picked = lambda ids: sorted(tuple(r) for r in documents_of(docs, ids).select("doc_id", "text").collect())
+    assert picked(ids(5, -3, 8, 5, 9)) == [(-3, "text -3"), (5, "text 5"), (5, "text 5"), (9, "text 9")]
+    assert picked(ids(0)) == [(0, "text 0")] and picked(ids()) == []
+
+
+def test_trusted_texts_are_not_shuffled_to_find_them(spark, scratch):
+    make_docs(spark, [f"sentence {i}" for i in range(300)]).write.parquet(f"{scratch}/documents")
+    docs = spark.read.parquet(f"{scratch}/documents")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as where the ids are too many to broadcast
+    try:
+        plan = documents_of(docs, docs.select("doc_id"))._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert "Exchange" not in plan
+
+
 def test_small_languages_have_toxic_stems_of_their_own(spark):
     # Made-up insults: "blarg" in the large language, "zurk" in the small one.
     kinds = [("en", 1, "you blarg", 300), ("en", 0, "a fine day", 300), ("es", 1, "eres zurk", 5), ("es", 0, "eres amable", 40)]
