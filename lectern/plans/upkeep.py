@@ -6,6 +6,7 @@ import datetime as dt
 import uuid
 from functools import reduce
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -84,6 +85,7 @@ def cancellation_risk(
     model = risk.fit_risk(signs, fitted_before)
     if model is not None:
         model.save(f"{folder}/modelo")
+        model = PipelineModel.load(f"{folder}/modelo")  # a fitted model refers to its session, which can't be sent to tasks
     scored = risk.score_risk(signs, model)
     write_table(risk.log_loss(scored, fitted_before), folder, "avaliacao")
     return scored.select("id", "risco")

@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 
 from pyspark.ml import PipelineModel
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from lectern.model import COURSE_TABLES
@@ -36,6 +37,14 @@ def test_risk_beats_the_plain_share_and_reads_nothing_later(spark, data_dir, scr
     assert {r.id: r.risco for r in again} == risk
 
 
+def test_risk_after_rows_were_observed_in_the_session(spark, data_dir, scratch):
+    seen = Observation()
+    spark.range(3).observe(seen, F.count("*").alias("n")).collect()
+    assert seen.get == {"n": 3}
+    root = f"{data_dir}/sf0.001"
+    assert upkeep.cancellation_risk(spark, root, scratch).count() == read_table(spark, root, "matriculas").distinct().count()
+
+
 def test_no_enrollments_have_no_risk(spark, data_dir, scratch):
     for table in COURSE_TABLES:
         read_table(spark, f"{data_dir}/sf0.001", table).limit(0).write.parquet(table_path(f"{scratch}/in", table))
