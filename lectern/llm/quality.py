@@ -81,6 +81,21 @@ def gram_counts(docs: DataFrame) -> DataFrame:
     return reduce(DataFrame.unionByName, [x.select(F.lit(ORDER - k).alias("level"), "gram", "n") for k, x in enumerate(levels)])
 
 
+def distinct_grams(column: pa.Array) -> tuple[np.ndarray, list[tuple[np.ndarray, np.ndarray, np.ndarray]]]:
+    """The distinct grams of some texts, and for each part of these texts: which of them it has, which of those each of its grams is,
+    and where each text starts.
+
+    Only one part's grams are held at once; a text repeats most of them.
+    """
+    parts = []
+    for texts in slices(column, lower=False):
+        grams, starts = byte_grams(texts, ORDER)
+        grams, place = np.unique(grams.view(np.int64), return_inverse=True)
+        parts.append((grams, place.astype(np.int32), starts))
+    known = np.unique(np.concatenate([grams for grams, _, _ in parts]))
+    return known, [(np.searchsorted(known, grams), place, starts) for grams, place, starts in parts]
+
+
 def _discounts(counted: dict[int, int]) -> np.ndarray:
     """Amounts taken off counts of 1, 2 and 3 or more, from how many n-grams have counts 1 to 4."""
     n = [counted.get(k, 0) + 1e-9 for k in range(1, 5)]
@@ -136,8 +151,8 @@ def perplexities(docs: DataFrame, trusted: DataFrame) -> DataFrame:
 
         for batch in batches:
             for texts in slices(batch.column(0), lower=False, limit=SLICE_BYTES):
-                grams, starts = byte_grams(texts, ORDER)
-                grams, place = np.unique(grams.astype(np.int64), return_inverse=True)
+                rows = batch.slice(texts.first, texts.last - texts.first)
+                grams, parts = distinct_grams(rows.column(0))
                 chance = ones[grams & (1 << SYMBOL) - 1]
                 shard = (grams >> SYMBOL & (1 << SYMBOL) - 1) % shards
                 for one in np.unique(shard):
@@ -145,9 +160,9 @@ def perplexities(docs: DataFrame, trusted: DataFrame) -> DataFrame:
                         own = np.flatnonzero(shard == one)
                         for k, level in enumerate(levels(int(one)), 2):
                             chance[own] = level.probability(grams[own] & (1 << SYMBOL * k) - 1, chance[own])
-                loss = np.add.reduceat(-np.log(chance)[place], starts[:-1])
-                size = np.diff(starts)
-                rows = batch.slice(texts.first, texts.last - texts.first)
+                cost = -np.log(chance)
+                loss = np.concatenate([np.add.reduceat(cost[known][place], starts[:-1]) for known, place, starts in parts])
+                size = np.concatenate([np.diff(starts) for _, _, starts in parts])
                 yield pa.RecordBatch.from_arrays([*rows.columns[1:], pa.array(size), pa.array(np.exp(loss / size))],
                                                  ["doc_id", "text_key", "lang", "n", "perplexity"])
 

@@ -10,9 +10,11 @@ import hashlib
 import os
 import random
 import re
+import tracemalloc
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -26,7 +28,7 @@ from lectern.llm.packing import first_fit_decreasing, pack_documents
 from lectern.llm.ppm import score_texts
 from lectern.llm.quality import documents_of, judge_quality, keep_good, perplexities
 from lectern.llm.sharding import even_shards, find_cuts, sort_keys
-from lectern.llm.text import ALPHANUMERIC, hash_words
+from lectern.llm.text import ALPHANUMERIC, byte_grams, hash_words, slices
 from lectern.llm.toxicity import score_held_out, train
 from lectern.llm.vector_search import nearest_neighbours
 from lectern.llm.warc import archive_folder, read_archives, write_archives
@@ -440,6 +442,20 @@ def test_perplexities_are_those_of_a_plain_model(spark, monkeypatch, rows):
     assert [got[k] for k in range(len(got))] == pytest.approx(plain_kneser_ney(texts, asked + ["", asked[0]]))
 
 
+def test_grams_of_many_texts_take_little_memory():
+    draw = random.Random(3)
+    texts = [" ".join(draw.choices(["some", "words", "over", "and", "again"], k=400)) for _ in range(500)] + [None, ""]
+    column = pa.array(texts)
+    tracemalloc.start()
+    known, parts = quality.distinct_grams(column)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert len(parts) > 1 and peak < 25 * column.nbytes
+    found = np.concatenate([known[own][place] for own, place, _ in parts])
+    assert (found == np.concatenate([byte_grams(x, quality.ORDER)[0] for x in slices(column, lower=False)]).view(np.int64)).all()
+    assert sum(len(starts) - 1 for _, _, starts in parts) == len(texts)
+
+
 def test_stages_take_odd_and_empty_tables(spark, scratch):
     rows = [(1, "One text of good words, twice.", "en", "a", 5), (1, "One text of good words, twice.", "en", "a", 5), (2, None, None, None, None),
             (3, "", "en", None, 0), (None, "no id", "xx", None, None), (4, "y" * 200_000, "en", None, None)]
